@@ -1,0 +1,69 @@
+"""Commit history of an append-only table.
+
+Each append is a commit: its rows go to a new ``batch_id`` partition and a
+record ``(commit_id, committed_at, rows)`` is then added to the table's commit
+log.  Readers see only committed partitions, so an append that failed half
+way is invisible and is simply retried under the same id.
+"""
+
+from __future__ import annotations
+
+import time
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+from forumlake.sources.tables import read_or_empty, write_batch
+
+COMMIT_SCHEMA = T.StructType(
+    [
+        T.StructField("commit_id", T.LongType()),
+        T.StructField("committed_at", T.DoubleType()),
+        T.StructField("rows", T.LongType()),
+    ]
+)
+
+
+def commits(spark: SparkSession, table_root: str) -> DataFrame:
+    return read_or_empty(spark, f"{table_root}/_commits", COMMIT_SCHEMA)
+
+
+def append_commit(df: DataFrame, table_root: str, commit_id: int) -> int:
+    """Append ``df`` as commit ``commit_id`` (ids must increase); returns its row count."""
+    spark = df.sparkSession
+    write_batch(df, f"{table_root}/data", commit_id)
+    rows = spark.read.parquet(f"{table_root}/data/batch_id={commit_id}").count()
+    record = spark.createDataFrame([(commit_id, time.time(), rows)], COMMIT_SCHEMA)
+    record.write.mode("append").parquet(f"{table_root}/_commits")
+    return rows
+
+
+def latest_commits(spark: SparkSession, table_root: str) -> DataFrame:
+    """One row: the previous and the newest commit id, nulls where there are fewer."""
+    last_two = commits(spark, table_root).select("commit_id").distinct().orderBy(F.col("commit_id").desc()).limit(2)
+    return last_two.agg(
+        F.when(F.count(F.lit(1)) == 2, F.min("commit_id")).alias("previous_commit"),
+        F.max("commit_id").alias("newest_commit"),
+    )
+
+
+def scan_increment(
+    spark: SparkSession, table_root: str, start: int | None = None, end: int | None = None
+) -> DataFrame:
+    """Rows appended after commit ``start`` up to and including commit ``end``.
+
+    Either bound may be omitted.  The bounds prune partitions, so only the
+    increment's files are read.
+    """
+    committed = commits(spark, table_root).select("commit_id")
+    data = spark.read.parquet(f"{table_root}/data")
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col("batch_id") > F.lit(start))
+    if end is not None:
+        cond = cond & (F.col("batch_id") <= F.lit(end))
+    rows = data.where(cond)
+    # Only committed batches: the commit log is one row per commit, small next to the data.
+    visible = rows.join(F.broadcast(committed.distinct()), rows["batch_id"] == committed["commit_id"], "left_semi")
+    return visible

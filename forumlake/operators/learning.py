@@ -29,7 +29,7 @@ N_TOPICS = 19
 TOPIC_THRESHOLD = 0.3
 HOLDOUT_SEED = 42
 TEST_FRACTION = 0.2
-_HASH_SPACE = 1 << 20
+_HASH_SPACE = 1 << 16
 
 
 # ---------------------------------------------------------------- preparation
@@ -178,7 +178,7 @@ def f1_scores(predicted: DataFrame, n: int = N_TOPICS) -> DataFrame:
     )
 
 
-def train_topics(texts: DataFrame, model_path: str, reg_params=(0.003, 0.03), max_iter: int = 40,
+def train_topics(texts: DataFrame, model_path: str, reg_params=(0.003, 0.03), max_iter: int = 25,
                  parallelism: int = 4):
     """Fit one binary model per topic for each candidate regularisation, keep the
     candidate with the best held-out micro-F1, save it and reload it.

@@ -16,12 +16,22 @@ def _row(df: DataFrame):
     return F.struct(*[F.col(c) for c in df.columns]).alias("row")
 
 
-def first_delivery(df: DataFrame, key: str = "id", order: str = "retrieved_on") -> DataFrame:
+def _keep(df: DataFrame, key: str, order: str, columns: list[str] | None) -> DataFrame:
+    if columns is None:
+        return df
+    wanted = {key, order, *columns}
+    return df.select(*[c for c in df.columns if c in wanted])
+
+
+def first_delivery(df: DataFrame, key: str = "id", order: str = "retrieved_on",
+                   columns: list[str] | None = None) -> DataFrame:
     """One row per non-null ``key``: the row with the smallest ``order`` (nulls last).
 
     This is the row the gold layer describes a post or comment by: the first
-    crawl of it.
+    crawl of it.  Pass ``columns`` when only some columns are needed: the scan
+    then reads only those, and rows that tie on ``order`` are told apart by them.
     """
+    df = _keep(df, key, order, columns)
     pick = F.min(F.struct(F.col(order).isNull().alias("late"), F.col(order).alias("ord"), _row(df)))
     return df.where(F.col(key).isNotNull()).groupBy(key).agg(pick.alias("_pick")).select("_pick.row.*")
 

@@ -1,4 +1,4 @@
-WITH fp AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY retrieved_on ASC NULLS LAST, id ASC NULLS FIRST, title ASC NULLS FIRST, selftext ASC NULLS FIRST, url ASC NULLS FIRST, permalink ASC NULLS FIRST, domain ASC NULLS FIRST, post_hint ASC NULLS FIRST, author ASC NULLS FIRST, author_fullname ASC NULLS FIRST, created_utc ASC NULLS FIRST, subreddit ASC NULLS FIRST, subreddit_id ASC NULLS FIRST, subreddit_name_prefixed ASC NULLS FIRST, subreddit_type ASC NULLS FIRST, subreddit_subscribers ASC NULLS FIRST, score ASC NULLS FIRST, num_comments ASC NULLS FIRST, total_awards_received ASC NULLS FIRST, edited ASC NULLS FIRST, locked ASC NULLS FIRST, spoiler ASC NULLS FIRST, over_18 ASC NULLS FIRST, stickied ASC NULLS FIRST, retrieved_on ASC NULLS FIRST, is_original_content ASC NULLS FIRST, link_flair_text ASC NULLS FIRST) AS rn FROM posts WHERE id IS NOT NULL) WHERE rn = 1), fc AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY retrieved_on ASC NULLS LAST, id ASC NULLS FIRST, body ASC NULLS FIRST, created_utc ASC NULLS FIRST, edited ASC NULLS FIRST, score ASC NULLS FIRST, author ASC NULLS FIRST, author_fullname ASC NULLS FIRST, author_created_utc ASC NULLS FIRST, parent_id ASC NULLS FIRST, link_id ASC NULLS FIRST, is_submitter ASC NULLS FIRST, permalink ASC NULLS FIRST, subreddit ASC NULLS FIRST, subreddit_id ASC NULLS FIRST, subreddit_name_prefixed ASC NULLS FIRST, subreddit_type ASC NULLS FIRST, total_awards_received ASC NULLS FIRST, controversiality ASC NULLS FIRST, retrieved_on ASC NULLS FIRST, stickied ASC NULLS FIRST) AS rn FROM comments WHERE id IS NOT NULL) WHERE rn = 1)
+WITH fp AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY retrieved_on ASC NULLS LAST, id ASC NULLS FIRST, author_fullname ASC NULLS FIRST, score ASC NULLS FIRST, retrieved_on ASC NULLS FIRST) AS rn FROM posts WHERE id IS NOT NULL) WHERE rn = 1), fc AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY id ORDER BY retrieved_on ASC NULLS LAST, id ASC NULLS FIRST, score ASC NULLS FIRST, author_fullname ASC NULLS FIRST, retrieved_on ASC NULLS FIRST) AS rn FROM comments WHERE id IS NOT NULL) WHERE rn = 1)
 SELECT (SELECT count(*) FROM fp) AS posts, (SELECT count(*) FROM fc) AS comments,
        (SELECT count(DISTINCT author_fullname) FROM fp) AS post_authors,
        (SELECT count(DISTINCT author_fullname) FROM fc) AS comment_authors,

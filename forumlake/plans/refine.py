@@ -161,21 +161,24 @@ def fact_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def orphan_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.orphan_comments(first_delivery(read_comments(spark, data_dir)), read_posts(spark, data_dir))
+    chosen = first_delivery(read_comments(spark, data_dir), columns=["link_id", "subreddit"])
+    return reports.orphan_comments(chosen, read_posts(spark, data_dir))
 
 
 # ---------------------------------------------------------------- threads
 
+THREAD_COLUMNS = ["author_fullname", "parent_id", "link_id"]
+
 def thread_depth(spark: SparkSession, data_dir: str) -> DataFrame:
-    return threads.thread_depth(first_delivery(read_comments(spark, data_dir)))
+    return threads.thread_depth(first_delivery(read_comments(spark, data_dir), columns=THREAD_COLUMNS))
 
 
 def thread_stats(spark: SparkSession, data_dir: str) -> DataFrame:
-    return threads.thread_stats(first_delivery(read_comments(spark, data_dir)))
+    return threads.thread_stats(first_delivery(read_comments(spark, data_dir), columns=THREAD_COLUMNS))
 
 
 def top_level_comments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return threads.top_level_comments(first_delivery(read_comments(spark, data_dir)))
+    return threads.top_level_comments(first_delivery(read_comments(spark, data_dir), columns=THREAD_COLUMNS))
 
 
 # ---------------------------------------------------------------- sentiment

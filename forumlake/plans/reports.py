@@ -30,23 +30,23 @@ def subreddit_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def activity_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = first_delivery(read_posts(spark, data_dir))
-    comments = first_delivery(read_comments(spark, data_dir))
+    posts = first_delivery(read_posts(spark, data_dir), columns=["author_fullname", "score"])
+    comments = first_delivery(read_comments(spark, data_dir), columns=["author_fullname", "score"])
     return reports.activity_totals(posts, comments)
 
 
 def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = first_delivery(read_posts(spark, data_dir))
-    comments = first_delivery(read_comments(spark, data_dir))
+    posts = first_delivery(read_posts(spark, data_dir), columns=["subreddit", "created_utc"])
+    comments = first_delivery(read_comments(spark, data_dir), columns=["subreddit", "created_utc"])
     return reports.hourly_activity(posts, comments)
 
 
 def sentiment_trend(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
     scorer = scorer or DEFAULT_SCORER
-    posts = first_delivery(read_posts(spark, data_dir)).select(
+    posts = first_delivery(read_posts(spark, data_dir), columns=["title", "selftext", "subreddit", "created_utc"]).select(
         "subreddit", "created_utc", post_text(F.col("title"), F.col("selftext")).alias("text")
     )
-    comments = first_delivery(read_comments(spark, data_dir)).select(
+    comments = first_delivery(read_comments(spark, data_dir), columns=["body", "subreddit", "created_utc"]).select(
         "subreddit", "created_utc", F.col("body").alias("text")
     )
     scored = scorer.score(posts.unionByName(comments), "text")
@@ -58,17 +58,18 @@ def top_domains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def weekday_hour_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = first_delivery(read_posts(spark, data_dir))
-    comments = first_delivery(read_comments(spark, data_dir))
+    posts = first_delivery(read_posts(spark, data_dir), columns=["created_utc"])
+    comments = first_delivery(read_comments(spark, data_dir), columns=["created_utc"])
     return reports.weekday_hour_heatmap(posts, comments)
 
 
 def subreddit_type_treemap(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.subreddit_type_treemap(first_delivery(read_posts(spark, data_dir)))
+    return reports.subreddit_type_treemap(first_delivery(read_posts(spark, data_dir), columns=["post_hint", "subreddit"]))
 
 
 def subreddit_bubbles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.subreddit_bubbles(first_delivery(read_posts(spark, data_dir)))
+    columns = ["subreddit", "subreddit_subscribers", "score", "num_comments"]
+    return reports.subreddit_bubbles(first_delivery(read_posts(spark, data_dir), columns=columns))
 
 
 def spam_domains(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,13 +85,14 @@ def moderation_by_subreddit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = first_delivery(read_posts(spark, data_dir))
-    comments = first_delivery(read_comments(spark, data_dir))
+    columns = ["author_fullname", "score", "created_utc"]
+    posts = first_delivery(read_posts(spark, data_dir), columns=columns)
+    comments = first_delivery(read_comments(spark, data_dir), columns=columns)
     return reports.author_activity(posts, comments)
 
 
 def post_listings(spark: SparkSession, data_dir: str, n: int = 10) -> DataFrame:
-    return reports.post_listings(first_delivery(read_posts(spark, data_dir)), n)
+    return reports.post_listings(first_delivery(read_posts(spark, data_dir), columns=["subreddit", "created_utc", "score"]), n)
 
 
 def approx_daily_authors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -98,4 +100,4 @@ def approx_daily_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return approx.approx_score_quantiles(first_delivery(read_comments(spark, data_dir)))
+    return approx.approx_score_quantiles(first_delivery(read_comments(spark, data_dir), columns=["subreddit", "score"]))

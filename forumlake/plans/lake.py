@@ -54,12 +54,12 @@ class Lake:
     def extend(self, table: str, rows: DataFrame, key: str, batch_id: int, origin: str = "batch") -> None:
         """Append to a gold dimension only the rows whose key it does not hold yet.
 
-        The rows are checkpointed first, so the anti-join is evaluated once and
-        the write does not read the table it writes.
+        The anti-join reads only partitions written before this batch (partition
+        pruning), so rewriting this batch's own partition never reads from it.
         """
         stored = self.stored("gold", table)
         new = rows if stored is None else only_new(rows, earlier_batches(stored, batch_id, origin).select(key), key)
-        self.write_batch("gold", table, new.checkpoint(), batch_id, origin)
+        self.write_batch("gold", table, new, batch_id, origin)
 
     def append_new(self, table: str, rows: DataFrame, key: str, batch_id: int, origin: str = "batch") -> None:
         """Append fact rows whose key is not yet in the fact table (one row per key ever)."""

@@ -16,6 +16,7 @@ def _post(**kw):
 
 
 def test_title_url_overlap_and_spam(spark):
+    # Titles, URLs and domains below are made up for the test.
     rows = [
         _post(id="a", title="Big Cat Runs Far Away", url="http://n.io/big-cat-runs", domain="n.io", subreddit="x"),
         _post(id="b", title="Big Cat Runs Far Away", url="http://n.io/big-cat-runs", domain="self.x", subreddit="x"),
@@ -37,6 +38,7 @@ def test_title_url_overlap_and_spam(spark):
 
 
 def test_deleted_author_and_removed_body(spark):
+    # Author names and fullnames below are made up for the test.
     rows = [
         _post(id="1", author="[deleted]", author_fullname=None, selftext="[removed]"),
         _post(id="2", author="[deleted]", author_fullname="t2_x", selftext="[deleted]"),
@@ -49,6 +51,7 @@ def test_deleted_author_and_removed_body(spark):
 
 def test_comment_ids_and_moderators(spark):
     row = {name: None for name in COMMENT_SCHEMA.names}
+    # Moderator accounts and ids below are made up for the test.
     rows = [
         dict(row, id="1", parent_id="t1_t3_a", link_id="t3_a", author="Cats-ModTeam"),
         dict(row, id="2", parent_id="t2_a", link_id="t3_t3_b", author="AutoModerator"),

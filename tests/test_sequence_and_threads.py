@@ -24,6 +24,7 @@ def test_number_rows_matches_a_plain_sort(spark):
 
 
 def _comments(spark, edges):
+    # Reply trees built here are made up for the test.
     base = {name: None for name in COMMENT_SCHEMA.names}
     rows = [dict(base, id=i, parent_id=p, link_id="t3_P", author_fullname=f"t2_{i[-1]}") for i, p in edges]
     return spark.createDataFrame(rows, COMMENT_SCHEMA)

@@ -43,10 +43,10 @@ def quarantine(messages: DataFrame) -> DataFrame:
         rows = messages.where(F.col("topic") == F.lit(topic)).withColumn("_v", parse_variant(value))
         whole = is_json_object(value, F.col("_v"))
         mistyped = first_mistyped_field(value, fields, F.col("_v"))
-        judged = rows.select(
+        classified = rows.select(
             "topic", "partition", "offset",
             F.when(~whole, F.lit("malformed")).when(mistyped.isNotNull(), F.lit("mistyped")).alias("reason"),
             F.when(whole, mistyped).alias("field"),
         ).where(F.col("reason").isNotNull())
-        out = judged if out is None else out.unionByName(judged)
+        out = classified if out is None else out.unionByName(classified)
     return out

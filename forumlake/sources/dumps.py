@@ -58,18 +58,29 @@ def scan_dump(lines: DataFrame, kind: str) -> DataFrame:
     return decoded.select("line_id", *[F.col(f"_r.{name}").alias(name) for name, _ in fields], "corrupt")
 
 
-def new_object_ids(load_started: int):
-    """Increasing 24-hex-digit document ids: the load's start second, then a
-    per-row id that grows with partition and position (sortable like load order)."""
+def new_object_ids(load_started_ns: int):
+    """Increasing 24-hex-digit document ids, sortable like load order.
+
+    8 digits of the load's start second, 5 of its microsecond, then 11 of a
+    per-row number that grows with partition (up to 65,536) and position in
+    the partition (up to 2^28 rows), so loads started at different moments
+    never share an id.
+    """
+    seconds = load_started_ns // 1_000_000_000
+    micros = (load_started_ns // 1_000) % 1_000_000
+    part = F.spark_partition_id().cast("long")
+    position = F.monotonically_increasing_id() - F.shiftleft(part, 33)
+    row = F.shiftleft(part, 28) + position
     return F.concat(
-        F.lpad(F.lower(F.hex(F.lit(load_started))), 8, "0"),
-        F.lpad(F.lower(F.hex(F.monotonically_increasing_id())), 16, "0"),
+        F.lpad(F.lower(F.hex(F.lit(seconds))), 8, "0"),
+        F.lpad(F.lower(F.hex(F.lit(micros))), 5, "0"),
+        F.lpad(F.lower(F.hex(row)), 11, "0"),
     )
 
 
-def stage_documents(lines: DataFrame, load_started: int | None = None) -> DataFrame:
+def stage_documents(lines: DataFrame, load_started_ns: int | None = None) -> DataFrame:
     """Trimmed documents of both kinds as staging rows ``(oid, coll, doc)``."""
-    started = int(time.time()) if load_started is None else load_started
+    started = time.time_ns() if load_started_ns is None else load_started_ns
     docs = None
     for kind in FILE_PREFIX:
         part = trim_dump(lines, kind).where(~F.col("record").isNull()).select(
@@ -85,7 +96,7 @@ def bulk_load(lines: DataFrame, staging_root: str, load_id: int | None = None) -
     The run writes its own ``load_id`` partition, so the count reads exactly
     what this run appended; loading the same lines again appends again.
     """
-    started = int(time.time())
+    started = time.time_ns()
     load = started if load_id is None else load_id
     staged = stage_documents(lines, started)
     target = f"{staging_root}/load_id={load}"

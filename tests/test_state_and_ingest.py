@@ -53,6 +53,10 @@ def test_bulk_load_counts_each_run(spark, data_root, tmp_path):
     staged = spark.read.parquet(root)
     assert staged.count() == 2 * sum(first.values())
     assert staged.select("oid").distinct().count() == staged.count()
+    assert all(len(r[0]) == 24 for r in staged.select("oid").collect())
+    first_ids = [r[0] for r in staged.where("load_id = 1").select("oid").collect()]
+    second_ids = [r[0] for r in staged.where("load_id = 2").select("oid").collect()]
+    assert max(first_ids) < min(second_ids)
 
 
 def test_replay_continues_counts_and_second_run_sends_nothing(spark, data_root, tmp_path):

@@ -121,7 +121,7 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, bits: int = 64, tab
     distinct.write.parquet(f"{folder}/distinct")
     distinct = spark.read.parquet(f"{folder}/distinct")
 
-    seen = distinct.select("v", "size").orderBy(F.xxhash64("v")).limit(FIT_SAMPLE).toPandas()
+    seen = distinct.select("v", "size").orderBy(F.xxhash64("v")).limit(FIT_SAMPLE).toArrow().to_pandas()
     links = spark.createDataFrame([], "rep_id long, links long, nearest long")
     if len(seen):
         links = _links(distinct, seen, least, bits, tables)

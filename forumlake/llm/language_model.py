@@ -30,7 +30,7 @@ BITS_PER_KEY = 12
 LEAST_PAIR_COUNT = 2
 PAIR_WEIGHT = 0.2
 #: Words whose exact counts are broadcast at most; the others' counts are joined.
-FREQUENT_WORDS = 1 << 20
+FREQUENT_WORDS = 1 << 19
 #: Tokens whose counts a task combines before it passes them on.
 TOKENS_AT_A_TIME = 4_000_000
 
@@ -189,8 +189,8 @@ def learn(docs: DataFrame) -> tuple[Model, DataFrame]:
     frequent = 0
     while words["types"][words["level"] >= frequent].sum() > FREQUENT_WORDS:
         frequent += 1
-    top = exact.where(F.col("level") >= frequent).select("h", "n").toPandas()
-    h, n = top["h"].to_numpy(np.int64).view(np.uint64), top["n"].to_numpy(np.int64)
+    top = exact.where(F.col("level") >= frequent).select("h", "n").toArrow()
+    h, n = top["h"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(h)
     model = Model(CountFilter(cells, means[False], means[True]), h[order], n[order], total, types, discount, float(unseen))
     return model, exact.where(F.col("level") < frequent).select("h", "n")

@@ -140,7 +140,7 @@ def judge(docs: DataFrame, labels: DataFrame, least_words: int = 20, most_repeat
     )
     measured = stats.select("*", *(F.expr(e).cast("double").alias(name) for name, e in MEASURES.items()))
     sample = measured.join(labels, "doc_id").orderBy(F.xxhash64("doc_id"), *MEASURES).limit(FIT_SAMPLE)
-    rows = sample.select("label", *MEASURES).toPandas()
+    rows = sample.select("label", *MEASURES).toArrow().to_pandas()
     rules = learn_rules(rows[list(MEASURES)].to_numpy(np.float64), rows["label"].to_numpy() == 0)
     failed = (F.col("n_words") < least_words) | (100 * F.col("n_repeat_words") > most_repeated_percent * F.col("n_words"))
     return measured.select(

@@ -131,7 +131,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Classifier:
             held = [np.flatnonzero(np.isin(chosen, features(ngrams(bytes(x))))).astype(np.int16) for x in part["text"]]
             yield pd.DataFrame({"label": part["label"], "held": held})
 
-    table = seen.mapInPandas(present, "label int, held array<smallint>").toPandas()
+    table = seen.mapInPandas(present, "label int, held array<smallint>").toArrow().to_pandas()
     lengths = table["held"].map(len).to_numpy()
     columns = np.concatenate(table["held"].to_numpy()).astype(np.int64)
     rows = np.repeat(np.arange(len(table)), lengths)

@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forumlake.llm.words import from_texts, hash_words
+from forumlake.llm.words import ROWS_AT_A_TIME, from_texts, hash_all_words
 from forumlake.session import new_workspace
 
 #: Counts of one level differ by less than this factor.
@@ -38,9 +38,31 @@ END, START = np.uint64(0x2545F4914F6CDD1C), np.uint64(0x9E6C63D0876A9A62)
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
 
 
-def tokens(text: bytes) -> np.ndarray:
-    """Hashes of the lower-cased words and one end token.  The last bit tells words (0) from pairs (1)."""
-    return np.append(hash_words(text.lower().split()), END) & ~np.uint64(1)
+@dataclass
+class Tokens:
+    """The tokens of some texts: hashes of the lower-cased words, and one end for each text.
+
+    ``each`` holds every different hash in order, and ``at`` its index for each token; ``text``
+    is the number of the token's text.  The last bit of a hash tells words (0) from pairs (1).
+    """
+
+    each: np.ndarray
+    at: np.ndarray
+    text: np.ndarray
+
+    @classmethod
+    def of(cls, texts: list[bytes]) -> Tokens:
+        words, text = word_tokens(texts)
+        each, at = np.unique(words, return_inverse=True)
+        return cls(each, at, text)
+
+
+def word_tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all tokens in order, and the number of the text that each is from."""
+    words, text = hash_all_words([x.lower() for x in texts])
+    out = np.full(len(words) + len(texts), END)
+    out[np.arange(len(words)) + text] = words & ~np.uint64(1)
+    return out, np.repeat(np.arange(len(texts)), np.bincount(text, minlength=len(texts)) + 1)
 
 
 def pairs(words: np.ndarray, before: np.ndarray) -> np.ndarray:
@@ -65,8 +87,9 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
         for batch in batches:
-            for text in batch.column("text"):
-                waiting.append(tokens((text.as_py() or "").encode()))
+            for start in range(0, batch.num_rows, ROWS_AT_A_TIME):
+                texts = batch.column("text").slice(start, ROWS_AT_A_TIME).cast(pa.binary()).to_pylist()
+                waiting.append(word_tokens([x or b"" for x in texts])[0])
                 size += len(waiting[-1])
                 if size >= TOKENS_AT_A_TIME:
                     yield combine(waiting)
@@ -123,14 +146,21 @@ class Model:
     discount: float
     unseen: float
 
-    def token_scores(self, words: np.ndarray) -> np.ndarray:
+    def exact_counts(self, each: np.ndarray) -> np.ndarray:
+        """Training counts of the most frequent words, 0 for others."""
+        if not len(self.frequent):
+            return np.zeros(len(each), np.int64)
+        place = np.minimum(np.searchsorted(self.frequent, each), len(self.frequent) - 1)
+        return np.where(self.frequent[place] == each, self.frequent_counts[place], 0)
+
+    def token_scores(self, found: Tokens) -> np.ndarray:
         """log10 of each token's probability after the token before it."""
-        each, at = np.unique(words, return_inverse=True)
-        level = self.filter.levels(each)
+        at, words = found.at, found.each[found.at]
+        level = self.filter.levels(found.each)
         counts = np.where(level < 0, 0.0, self.filter.word_counts[np.clip(level, 0, len(self.filter.word_counts) - 1)])
         alone = np.where(counts > 0, np.maximum(counts - self.discount, 1e-3) / self.train_tokens, self.unseen)
         before = _previous(words)
-        texts = counts[np.searchsorted(each, END)]  # as many texts start as end
+        texts = counts[np.searchsorted(found.each, END)]  # as many texts start as end
         context = np.where(before == START, texts, np.roll(counts[at], 1))
         level = self.filter.levels(pairs(words, before))
         seen = np.where(level < 0, 0.0, self.filter.pair_counts[np.clip(level, 0, len(self.filter.pair_counts) - 1)])
@@ -220,19 +250,15 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
 
     def work(part: pa.RecordBatch, texts: list[bytes]) -> list:
         """A row of sums for each text, and a row for each of its words that isn't among the frequent ones."""
-        m = shared.value
-        split = [tokens(x) for x in texts]
-        words = np.concatenate(split)
-        text = np.repeat(np.arange(len(split)), [len(x) for x in split])
-        at = np.minimum(np.searchsorted(m.frequent, words), max(0, len(m.frequent) - 1))
-        known = m.frequent[at] == words if len(m.frequent) else np.zeros(len(words), bool)
-        logs = np.where(known, np.log10(m.frequent_counts[at] + 1.0), 0.0) if len(m.frequent) else np.zeros(len(words))
-        sums = [np.bincount(text, x, len(split)) for x in (np.ones(len(words)), known, logs, m.token_scores(words))]
-        each, place = np.unique(words[~known], return_inverse=True)
-        rare, times = np.unique(text[~known] * max(1, len(each)) + place, return_counts=True)
-        owner = np.concatenate([np.arange(len(split)), rare // max(1, len(each))])
+        m, found, n = shared.value, Tokens.of(texts), len(texts)
+        exact = m.exact_counts(found.each)
+        known, logs = exact[found.at] > 0, np.log10(exact + 1.0)[found.at]
+        sums = [np.bincount(found.text, x, n) for x in (np.ones(len(known)), known, logs, m.token_scores(found))]
+        width = len(found.each)
+        rare, times = np.unique(found.text[~known] * width + found.at[~known], return_counts=True)
+        owner = np.concatenate([np.arange(n), rare // width])
         none = np.zeros(len(rare))
-        hashes = pa.array(np.concatenate([np.zeros(len(split), np.int64), each[rare % max(1, len(each))].view(np.int64)]), mask=np.arange(len(owner)) < len(split))
+        hashes = pa.array(np.concatenate([np.zeros(n, np.int64), found.each[rare % width].view(np.int64)]), mask=np.arange(len(owner)) < n)
         take = pa.array(owner)
         return [
             *(part.column(x).take(take) for x in ("doc_id", "held_out", "row")), hashes,

@@ -64,3 +64,24 @@ def from_texts(docs: DataFrame, keep: list[str], work: Callable[[pa.RecordBatch,
 def hash_words(words: list[bytes]) -> np.ndarray:
     """A 64-bit hash of each word, the same in every process."""
     return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words))
+
+
+_SPACE = np.zeros(256, bool)
+_SPACE[list(b" \t\n\x0b\x0c\r")] = True
+#: A random number for each byte at each of 64 places in a word; a word's hash is their sum.
+_BYTE_VALUES = np.random.default_rng(11).integers(0, 2**64, (64, 256), np.uint64)
+
+
+def hash_all_words(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The 64-bit hashes of the words of all texts, and the number of the text that each is from."""
+    data = np.frombuffer(b" ".join(texts) + b" ", np.uint8)
+    at = np.flatnonzero(~_SPACE[data])
+    if not len(at):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    first = np.flatnonzero(np.diff(at, prepend=-2) > 1)
+    place = np.arange(len(at)) - np.repeat(first, np.diff(first, append=len(at)))
+    values = _BYTE_VALUES.ravel()[(place & 63) << 8 | data[at]]
+    if place.max() > 63:  # later stretches of a long word count by other factors
+        values *= (place >> 6).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C16) + np.uint64(1)
+    ends = np.cumsum([len(x) + 1 for x in texts])
+    return np.add.reduceat(values, first), np.searchsorted(ends, at[first], side="right")

@@ -7,13 +7,11 @@ lengths.  Candidates are verified with a banded bit-parallel edit distance.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -26,6 +24,8 @@ LEAST_CHARS = 20
 MAX_EDITS = 2
 #: Ids sent to every task at most (8 bytes each); more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
+#: Lines that share a segment are compared in blocks of about this many.
+BLOCK_LINES = 1000
 SEED = 42  # of Spark's xxhash64
 
 
@@ -56,6 +56,14 @@ def probes(length: int, max_edits: int) -> list[tuple[int, int, int, int]]:
     return out
 
 
+def _shared_start(a: str, b: str) -> int:
+    low, high = 0, min(len(a), len(b))
+    while low < high:
+        middle = (low + high + 1) // 2
+        low, high = (middle, high) if a[low:middle] == b[low:middle] else (low, middle - 1)
+    return low
+
+
 def within_edits(a: str, b: str, most: int) -> bool:
     """Whether two strings are at most ``most`` insertions, deletions and replacements apart.
 
@@ -66,12 +74,16 @@ def within_edits(a: str, b: str, most: int) -> bool:
     gap = len(a) - len(b)
     if gap > most:
         return False
+    start = _shared_start(a, b)
+    a, b = a[start:], b[start:]
     where: dict[str, int] = {}
-    for i, c in enumerate(a):
+    for i, c in enumerate(a[:most]):
         where[c] = where.get(c, 0) | 1 << i
     band = (1 << (2 * most + 1)) - 1
     rising, falling, distance = band & (band << most), 0, gap
     for j, c in enumerate(b):
+        if j + most < len(a):
+            where[a[j + most]] = where.get(a[j + most], 0) | 1 << (j + most)
         equal = where.get(c, 0)
         equal = (equal >> (j - most) if j >= most else equal << (most - j)) & band
         same = ((((equal & rising) + rising) ^ rising) | equal | falling) & band
@@ -86,60 +98,80 @@ def within_edits(a: str, b: str, most: int) -> bool:
 
 
 def _keys(max_edits: int):
-    own: dict[int, tuple[list, list]] = {}
+    """Keys of every substring a line looks up; its own segments are among them, so similar lines share a key."""
+    places: dict[int, list] = {}
 
     def work(_: pa.RecordBatch, texts: list[bytes]) -> list:
-        keys, lines, looked_up = [], [], []
+        keys, lines = [], []
         for line in {line for text in texts for line in text.split(b"\n") if len(line) >= LEAST_CHARS}:
             chars = line if line.isascii() else line.decode("utf-8", "replace")
-            if len(chars) < LEAST_CHARS:
+            length = len(chars)
+            if length < LEAST_CHARS:
                 continue
-            length, name = len(chars), xxhash.xxh64_intdigest(line, SEED)
-            if length not in own:
-                if len(own) > 20_000:
-                    own.clear()
-                own[length] = ([(length, i, s, n) for i, (s, n) in enumerate(segments(length, max_edits))], probes(length, max_edits))
-            for probe, places in enumerate(own[length]):
-                for other, i, start, size in places:
-                    part = chars[start : start + size]
-                    part = part if isinstance(part, bytes) else part.encode("utf-8", "replace")
-                    keys.append(xxhash.xxh3_64_intdigest(part, other * 8 + i))
-                lines.extend([name] * len(places))
-                looked_up.extend([bool(probe)] * len(places))
-        return [np.array(keys, np.uint64).view(np.int64), np.array(lines, np.uint64).view(np.int64), np.array(looked_up, bool)]
+            if length not in places:
+                if len(places) > 20_000:
+                    places.clear()
+                places[length] = probes(length, max_edits)
+            for other, i, start, size in places[length]:
+                part = chars[start : start + size]
+                part = part if isinstance(part, bytes) else part.encode("utf-8", "replace")
+                keys.append(xxhash.xxh3_64_intdigest(part, other * 8 + i))
+            lines.extend([xxhash.xxh64_intdigest(line, SEED)] * len(places[length]))
+        return [np.array(keys, np.uint64).view(np.int64), np.array(lines, np.uint64).view(np.int64)]
+
+    return work
+
+
+def _link_blocks(max_edits: int):
+    """Pairs that connect the similar lines of each block; lines that hang together already aren't compared again."""
+
+    def work(rows: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for (_, low, high), block in rows.groupby(["key", "lo", "hi"], sort=False):
+            names, texts, chunk = block["line"].to_numpy(), block["chars"].to_list(), block["chunk"].to_numpy()
+            group = np.arange(len(block))
+            for i in range(1, len(block)):
+                apart = np.flatnonzero(group[:i] != group[i])
+                for j in apart if low == high else apart[chunk[apart] != chunk[i]]:
+                    if group[j] != group[i] and within_edits(texts[i], texts[j], max_edits):
+                        found.append((names[i], names[j]))
+                        group[group == group[i]] = group[j]
+        return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
     return work
 
 
 def similar_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """``(a, b)``: hashes of every two different lines of ``docs(text)`` at most ``max_edits`` edits apart."""
+    """``(a, b)``: hashes of lines of ``docs(text)`` at most ``max_edits`` edits apart, enough of them to
+    connect all lines that are linked by such steps."""
     if max_edits > 7:
         raise ValueError("at most 7 edits")
     spark = docs.sparkSession
     folder = new_workspace(spark, "lines")
-    schema = T.StructType([T.StructField("key", T.LongType()), T.StructField("line", T.LongType()), T.StructField("looked_up", T.BooleanType())])
-    keys = from_texts(docs, [], _keys(max_edits), schema).repartition("key").distinct()
-    index = keys.where("not looked_up").select("key", F.col("line").alias("a"))
-    probe = keys.where("looked_up").select("key", F.col("line").alias("b"))
-    pairs = index.join(probe, "key").where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    pairs.distinct().write.parquet(f"{folder}/candidates")
-    pairs = spark.read.parquet(f"{folder}/candidates")
-
-    wanted = pairs.select(F.col("a").alias("line")).union(pairs.select("b")).distinct()
-    if pairs.count() * 2 <= BROADCAST_IDS:
+    schema = T.StructType([T.StructField("key", T.LongType()), T.StructField("line", T.LongType())])
+    keys = from_texts(docs, [], _keys(max_edits), schema)
+    beside = Window.partitionBy("key").orderBy("line")
+    shared = keys.withColumn("before", F.lag("line").over(beside)).withColumn("after", F.lead("line").over(beside))
+    shared.where("line != before or line != after").select("key", "line").distinct().write.parquet(f"{folder}/shared")
+    shared = spark.read.parquet(f"{folder}/shared")
+
+    sizes = shared.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK_LINES).cast("int").alias("chunks"))
+    members = shared.join(sizes, "key")
+    members = members.withColumn("chunk", F.pmod(F.hash("line"), F.col("chunks")))
+    members.write.parquet(f"{folder}/members")
+    members = spark.read.parquet(f"{folder}/members")
+
+    wanted = members.select("line").distinct()
+    if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
     lines = docs.select(F.explode(F.split("text", "\n")).alias("chars")).select(F.xxhash64("chars").alias("line"), "chars")
-    lines.join(wanted, "line", "left_semi").dropDuplicates(["line"]).write.parquet(f"{folder}/texts")
-    lines = spark.read.parquet(f"{folder}/texts")
-
-    def verify(rows: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for part in rows:
-            near = [within_edits(x, y, max_edits) for x, y in zip(part["x"], part["y"], strict=True)]
-            yield part.loc[near, ["a", "b"]]
-
-    both = pairs.join(lines.select(F.col("line").alias("a"), F.col("chars").alias("x")), "a")
-    both = both.join(lines.select(F.col("line").alias("b"), F.col("chars").alias("y")), "b")
-    return both.select("a", "b", "x", "y").mapInPandas(verify, "a long, b long")
+    lines = lines.join(wanted, "line", "left_semi").dropDuplicates(["line"])
+    blocks = members.join(lines, "line").select("*", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other")).select(
+        "key", "line", "chars", "chunk", F.least("chunk", "other").alias("lo"), F.greatest("chunk", "other").alias("hi")
+    )
+    groups = max(1, members.count() // BLOCK_LINES)
+    group = F.pmod(F.xxhash64("key", "lo", "hi"), F.lit(groups))
+    return blocks.groupBy(group.alias("g")).applyInPandas(lambda _, rows: _link_blocks(max_edits)(rows), "a long, b long")
 
 
 def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, removed: str = "n_removed_lines") -> DataFrame:

@@ -9,7 +9,7 @@ value exactly as sent, whatever its kind, and drops every other field.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -19,6 +19,11 @@ from forumlake.schemas import struct_of
 _OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
 
 
+def accept_repeated_keys(spark: SparkSession) -> None:
+    """Let objects that name a key twice be parsed; the last value counts, as in most JSON readers."""
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+
+
 def parse_variant(text: Column) -> Column:
     """The text as a VARIANT, or null when it is not valid JSON."""
     return F.try_parse_json(text)
@@ -27,7 +32,8 @@ def parse_variant(text: Column) -> Column:
 def is_json_object(text: Column, parsed: Column | None = None) -> Column:
     """True when the text is exactly one JSON object; false otherwise (also for null)."""
     parsed = parse_variant(text) if parsed is None else parsed
-    return F.coalesce(text.rlike(_OBJECT_SHAPE) & parsed.isNotNull(), F.lit(False))
+    alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(text.rlike(_OBJECT_SHAPE) & parsed.isNotNull() & alone, F.lit(False))
 
 
 def decode_record(text: Column, fields: list[tuple[str, T.DataType]], parsed: Column | None = None) -> Column:
@@ -51,8 +57,14 @@ def trim_record(parsed: Column, names: list[str]) -> Column:
 
     A missing field is written as null.
     """
-    kept = F.struct(*[raw_field(parsed, name).alias(name) for name in names])
-    return F.to_json(kept, {"ignoreNullFields": "false"})
+    fields = []
+    for name in names:
+        value = raw_field(parsed, name)
+        text = F.to_json(value)
+        # A fraction such as 1.0 would be written as an integer; integers too large for BIGINT are as they were.
+        whole = F.schema_of_variant(value).startswith("DECIMAL") & ~text.contains(".") & text.try_cast("bigint").isNotNull()
+        fields.append(F.concat(F.lit(f'"{name}":'), F.coalesce(F.when(whole, F.concat(text, F.lit(".0"))), text, F.lit("null"))))
+    return F.when(parsed.isNotNull(), F.concat(F.lit("{"), F.concat_ws(",", *fields), F.lit("}")))
 
 
 def first_mistyped_field(text: Column, fields: list[tuple[str, T.DataType]], parsed: Column) -> Column:

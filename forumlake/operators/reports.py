@@ -269,3 +269,40 @@ def orphan_comments(chosen_comments: DataFrame, posts: DataFrame) -> DataFrame:
         F.col("id").alias("comment_key"), flags.strip_link_prefix(F.col("link_id")).alias("link_clean"), "subreddit"
     )
     return rows.join(known, rows["link_clean"] == known["_post"], "left_anti")
+
+
+def comment_delay(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per subreddit: median and 90th percentile of the seconds between a post and its comments.
+
+    Takes one row per post and comment.  Both figures are delays that occur; a comment dated before
+    its post has a negative one.  Equal delays are counted per task before they are shuffled.
+    """
+    made = posts.select(F.col("id").alias("_post"), F.col("created_utc").alias("_made"))
+    linked = comments.where("subreddit is not null").withColumn("_link", flags.strip_link_prefix(F.col("link_id")))
+    delays = linked.join(made, F.col("_link") == F.col("_post")).select("subreddit", (F.col("created_utc") - F.col("_made")).alias("delay"))
+    return delays.where("delay is not null").groupBy("subreddit").agg(
+        F.count(F.lit(1)).alias("comments"),
+        F.expr("percentile_disc(0.5) within group (order by delay)").cast("bigint").alias("median_seconds"),
+        F.expr("percentile_disc(0.9) within group (order by delay)").cast("bigint").alias("p90_seconds"),
+    )
+
+
+def author_first_activity(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per subreddit and week (its Monday): authors whose first post or comment there falls in it."""
+    rows = _kind_rows(posts, comments, "subreddit", "author_fullname", "created_utc").dropna(subset=["subreddit", "author_fullname", "created_utc"])
+    first = rows.groupBy("subreddit", "author_fullname").agg(F.min("created_utc").alias("first"))
+    monday = F.date_sub(F.next_day(timeparts.utc_date(F.col("first")), "Mon"), 7)
+    return first.groupBy("subreddit", monday.alias("week")).agg(F.count(F.lit(1)).alias("new_authors"))
+
+
+def subreddit_daily_rollup(posts_with_status: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per subreddit and UTC day: posts by status, comments, distinct authors of both, and the share of spam posts."""
+    kinds = posts_with_status.select("subreddit", "created_utc", "author_fullname", "postStatus", "isPostSpam", F.lit(True).alias("is_post"))
+    rows = kinds.unionByName(comments.select("subreddit", "created_utc", "author_fullname", F.lit(False).alias("is_post")), allowMissingColumns=True)
+    statuses = {"active": "Active", "author_deleted": "AuthorDeleted", "self_deleted": "SelfDeleted", "mod_deleted": "ModDeleted", "auto_deleted": "AutoDeleted"}
+    posts = F.count_if("is_post")
+    return rows.where("subreddit is not null and created_utc is not null").groupBy("subreddit", timeparts.utc_date(F.col("created_utc")).alias("day")).agg(
+        posts.alias("posts"), F.count_if(~F.col("is_post")).alias("comments"), F.count_distinct("author_fullname").alias("authors"),
+        *(F.count_if(F.col("postStatus") == status).alias(name) for name, status in statuses.items()),
+        F.try_divide(F.count_if(F.coalesce("isPostSpam", F.lit(False))), posts).alias("spam_share"),
+    )

@@ -36,30 +36,25 @@ def _jump(state: DataFrame) -> DataFrame:
         F.col("node").alias("t_node"), F.col("next").alias("t_next"), F.col("hops").alias("t_hops"),
         F.col("state").alias("t_state"),
     )
-    joined = state.join(target, (state["state"] == F.lit(_OPEN)) & (state["next"] == target["t_node"]), "left")
-    is_open = F.col("state") == F.lit(_OPEN)
+    # Only open rows join: resolved ones have no pointer and would all meet in one task.
+    joined = state.where(F.col("state") == F.lit(_OPEN)).join(target, F.col("next") == F.col("t_node"), "left")
     found = F.col("t_node").isNotNull()
-    new_state = (
-        F.when(~is_open, F.col("state"))
-        .when(~found, F.lit(_BAD))
-        .otherwise(F.col("t_state"))
-    )
-    new_next = F.when(is_open & found & (F.col("t_state") == F.lit(_OPEN)), F.col("t_next"))
-    new_hops = F.when(is_open & found, F.col("hops") + F.col("t_hops")).otherwise(F.col("hops"))
-    return joined.select("node", new_next.alias("next"), new_hops.alias("hops"), new_state.alias("state"))
+    new_state = F.when(found, F.col("t_state")).otherwise(F.lit(_BAD))
+    new_next = F.when(found & (F.col("t_state") == F.lit(_OPEN)), F.col("t_next"))
+    new_hops = F.when(found, F.col("hops") + F.col("t_hops")).otherwise(F.col("hops"))
+    moved = joined.select("node", new_next.alias("next"), new_hops.alias("hops"), new_state.alias("state"))
+    return moved.unionByName(state.where(F.col("state") != F.lit(_OPEN)))
 
 
-def comment_depths(chosen_comments: DataFrame, max_rounds: int = 64) -> DataFrame:
+def comment_depths(chosen_comments: DataFrame) -> DataFrame:
     """``(node, depth)`` for one-row-per-comment input; depth null when the chain
     breaks (unknown parent, no prefix) or loops."""
     shared_root(chosen_comments.sparkSession)
     state = _initial_pointers(chosen_comments).checkpoint()
     open_count = state.where(F.col("state") == F.lit(_OPEN)).count()
-    rounds = 0
-    while open_count and rounds < max_rounds:
+    while open_count:
         state = _jump(state).checkpoint()
         remaining = state.where(F.col("state") == F.lit(_OPEN)).count()
-        rounds += 1
         if remaining == open_count:
             # Nothing resolved this round: every open row lies on or leads into a loop.
             break

@@ -9,13 +9,11 @@ written before the batch.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from forumlake.operators.dimensions import only_new
 from forumlake.session import new_workspace
-from forumlake.sources.tables import earlier_batches, partition_path
+from forumlake.sources.tables import other_batches, partition_path, read_if_written
 
 PARTITION_COLUMNS = ["origin", "batch_id"]
 
@@ -36,10 +34,7 @@ class Lake:
 
     def stored(self, layer: str, table: str) -> DataFrame | None:
         """The table with its partition columns, or None before its first write."""
-        try:
-            return self.spark.read.parquet(self.path(layer, table))
-        except AnalysisException:
-            return None
+        return read_if_written(self.spark, self.path(layer, table))
 
     def read(self, layer: str, table: str) -> DataFrame:
         stored = self.stored(layer, table)
@@ -54,27 +49,13 @@ class Lake:
     def extend(self, table: str, rows: DataFrame, key: str, batch_id: int, origin: str = "batch") -> None:
         """Append to a gold dimension only the rows whose key it does not hold yet.
 
-        The anti-join reads only partitions written before this batch (partition
+        The anti-join reads only the partitions of other batches (partition
         pruning), so rewriting this batch's own partition never reads from it.
         """
         stored = self.stored("gold", table)
-        new = rows if stored is None else only_new(rows, earlier_batches(stored, batch_id, origin).select(key), key)
+        new = rows if stored is None else only_new(rows, other_batches(stored, batch_id, origin).select(key), key)
         self.write_batch("gold", table, new, batch_id, origin)
 
     def append_new(self, table: str, rows: DataFrame, key: str, batch_id: int, origin: str = "batch") -> None:
         """Append fact rows whose key is not yet in the fact table (one row per key ever)."""
         self.extend(table, rows, key, batch_id, origin)
-
-    def keys(self, table: str, key: str) -> DataFrame:
-        stored = self.stored("gold", table)
-        if stored is None:
-            return self.spark.createDataFrame([], f"{key} string")
-        return stored.select(key)
-
-
-def drop_partitions(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in PARTITION_COLUMNS if c in df.columns])
-
-
-def with_batch(df: DataFrame, batch_id: int) -> DataFrame:
-    return df.withColumn("batch_id", F.lit(batch_id))

@@ -76,7 +76,7 @@ def _topic_names(spark: SparkSession, data_dir: str) -> list[str]:
 
 
 def _post_texts(spark: SparkSession, data_dir: str) -> DataFrame:
-    posts = first_delivery(read_posts(spark, data_dir))
+    posts = first_delivery(read_posts(spark, data_dir), columns=["title", "selftext"])
     return posts.select(F.col("id").alias("post_key"), post_text(F.col("title"), F.col("selftext")).alias("text"))
 
 

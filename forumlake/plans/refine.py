@@ -26,14 +26,21 @@ def silver_comment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return enrich_comments(read_comments(spark, data_dir))
 
 
-def fact_post_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One silver row per post id: its first delivery."""
-    return first_delivery(silver_post_rows(spark, data_dir))
+def fact_post_rows(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """One silver row per post id: its first delivery, with the needed columns."""
+    return first_delivery(silver_post_rows(spark, data_dir), columns=columns)
 
 
-def fact_comment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One silver row per comment id: its first delivery."""
-    return first_delivery(silver_comment_rows(spark, data_dir))
+def fact_comment_rows(spark: SparkSession, data_dir: str, columns: list[str] | None = None) -> DataFrame:
+    """One silver row per comment id: its first delivery, with the needed columns."""
+    return first_delivery(silver_comment_rows(spark, data_dir), columns=columns)
+
+
+STATUS_FLAGS = ["accDeleted", "postDeleted"]
+POST_FACT_INPUT = [*STATUS_FLAGS, "title", "selftext", "subreddit", "created_utc", "author_fullname", "post_hint", "score",
+                   "num_comments", "total_awards_received", "subreddit_subscribers"]
+COMMENT_FACT_INPUT = ["body", "subreddit", "link_clean", "created_utc", "author_fullname", "score", "controversiality",
+                      "total_awards_received"]
 
 
 # ---------------------------------------------------------------- silver
@@ -107,13 +114,13 @@ def moderated_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     return moderation.moderated_posts(silver_comment_rows(spark, data_dir))
 
 
-def _posts_with_status(spark: SparkSession, data_dir: str) -> DataFrame:
+def posts_with_status(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     moderated = moderation.moderated_posts(silver_comment_rows(spark, data_dir))
-    return moderation.with_status(fact_post_rows(spark, data_dir), moderated, key="id")
+    return moderation.with_status(fact_post_rows(spark, data_dir, [*STATUS_FLAGS, *columns]), moderated, key="id")
 
 
 def post_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _posts_with_status(spark, data_dir).select(F.col("id").alias("post_key"), "postStatus")
+    return posts_with_status(spark, data_dir).select(F.col("id").alias("post_key"), "postStatus")
 
 
 def refresh_post_status(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +128,7 @@ def refresh_post_status(spark: SparkSession, data_dir: str) -> DataFrame:
     to the status table as a new batch, leaving every other post's row alone
     (readers take each post's newest batch)."""
     lake = Lake.fresh(spark, "post-status")
-    chosen = fact_post_rows(spark, data_dir)
+    chosen = fact_post_rows(spark, data_dir, STATUS_FLAGS)
     comments = silver_comment_rows(spark, data_dir)
     changed = moderation.refresh_post_status(chosen, comments).checkpoint()
     lake.write_batch("gold", "post_status", changed.select("post_key", F.col("new_status").alias("postStatus")), 1)
@@ -130,7 +137,7 @@ def refresh_post_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def status_by_subreddit_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Posts per subreddit, UTC hour and status: bronze to dashboard in one job."""
-    return reports.status_by_subreddit_hour(_posts_with_status(spark, data_dir))
+    return reports.status_by_subreddit_hour(posts_with_status(spark, data_dir, "subreddit", "created_utc"))
 
 
 # ---------------------------------------------------------------- facts
@@ -138,13 +145,13 @@ def status_by_subreddit_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fact_posts_rows(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
     posts = read_posts(spark, data_dir)
     moderated = moderation.moderated_posts(silver_comment_rows(spark, data_dir))
-    return facts.fact_posts(fact_post_rows(spark, data_dir), dims.dim_subreddit(posts), moderated, scorer)
+    return facts.fact_posts(fact_post_rows(spark, data_dir, POST_FACT_INPUT), dims.dim_subreddit(posts), moderated, scorer)
 
 
 def _fact_comments_rows(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
     posts = read_posts(spark, data_dir)
     post_keys = posts.select(F.col("id").alias("post_key"))
-    return facts.fact_comments(fact_comment_rows(spark, data_dir), dims.dim_subreddit(posts), post_keys, scorer)
+    return facts.fact_comments(fact_comment_rows(spark, data_dir, COMMENT_FACT_INPUT), dims.dim_subreddit(posts), post_keys, scorer)
 
 
 def fact_posts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -186,9 +193,9 @@ def top_level_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_sentiment(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
     """Sentiment of every post (title and body) and comment (body) fact row."""
     scorer = scorer or DEFAULT_SCORER
-    posts = fact_post_rows(spark, data_dir).select(
+    posts = fact_post_rows(spark, data_dir, ["title", "selftext"]).select(
         F.lit("post").alias("kind"), F.col("id"), post_text(F.col("title"), F.col("selftext")).alias("text")
     )
-    comments = fact_comment_rows(spark, data_dir).select(F.lit("comment").alias("kind"), F.col("id"), F.col("body").alias("text"))
+    comments = fact_comment_rows(spark, data_dir, ["body"]).select(F.lit("comment").alias("kind"), F.col("id"), F.col("body").alias("text"))
     scored = scorer.score(posts.unionByName(comments), "text")
     return scored.select("kind", "id", "sentiment_label", "sentiment_error")

@@ -9,7 +9,7 @@ from forumlake.functions.flags import post_text
 from forumlake.functions.sentiment import DEFAULT_SCORER
 from forumlake.operators import approx, reports
 from forumlake.operators.dedup import first_delivery
-from forumlake.plans.refine import fact_comment_rows, fact_post_rows, silver_post_rows
+from forumlake.plans.refine import fact_comment_rows, fact_post_rows, posts_with_status, silver_post_rows
 from forumlake.sources.tables import read_comments, read_posts
 
 
@@ -73,7 +73,7 @@ def subreddit_bubbles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spam_domains(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.spam_domains(fact_post_rows(spark, data_dir))
+    return reports.spam_domains(fact_post_rows(spark, data_dir, ["domain", "isPostSpam"]))
 
 
 def spam_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +81,8 @@ def spam_threshold_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def moderation_by_subreddit(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.moderation_by_subreddit(fact_comment_rows(spark, data_dir))
+    columns = ["subreddit", "created_utc", "deleted_by_mod", "deleted_by_auto", "cmtDeleted"]
+    return reports.moderation_by_subreddit(fact_comment_rows(spark, data_dir, columns))
 
 
 def author_activity(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -101,3 +102,20 @@ def approx_daily_authors(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_score_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     return approx.approx_score_quantiles(first_delivery(read_comments(spark, data_dir), columns=["subreddit", "score"]))
+
+
+def comment_delay(spark: SparkSession, data_dir: str) -> DataFrame:
+    posts = first_delivery(read_posts(spark, data_dir), columns=["created_utc"])
+    comments = first_delivery(read_comments(spark, data_dir), columns=["created_utc", "link_id", "subreddit"])
+    return reports.comment_delay(posts, comments)
+
+
+def author_first_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.author_first_activity(read_posts(spark, data_dir), read_comments(spark, data_dir))
+
+
+def subreddit_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily figures of each subreddit, from all rows of the folder: the same whatever batches they came in."""
+    columns = ["subreddit", "created_utc", "author_fullname"]
+    comments = first_delivery(read_comments(spark, data_dir), columns=columns)
+    return reports.subreddit_daily_rollup(posts_with_status(spark, data_dir, *columns, "isPostSpam"), comments)

@@ -14,13 +14,10 @@ from forumlake.functions.timeparts import utc_text
 from forumlake.operators.silver import silver_comments as enrich_comments
 from forumlake.plans.lake import Lake
 from forumlake.schemas import COMMENT_SCHEMA, COMMENT_TOPIC, POST_SCHEMA, POST_TOPIC
-from forumlake.sources.tables import read_comments
+from forumlake.sources.tables import read_comments, table_path
 from forumlake.streaming import jobs
 from forumlake.streaming.sources import TopicSource, table_stream
 
-# Files per micro-batch when a table folder is read as a stream.
-FILES_PER_TRIGGER = 1
-
 
 def _run(query) -> None:
     query.awaitTermination()
@@ -28,30 +25,33 @@ def _run(query) -> None:
         raise query.exception()
 
 
-def _bronze(spark: SparkSession, data_dir: str, topic: str, name: str) -> DataFrame:
+def _bronze(spark: SparkSession, data_dir: str, topic: str, name: str, source: TopicSource | None) -> DataFrame:
     lake = Lake.fresh(spark, name)
-    source = TopicSource(path=data_dir, file_glob="topic_log.parquet", max_files_per_trigger=FILES_PER_TRIGGER)
+    source = source or TopicSource(path=table_path(data_dir, "topic_log"))
     target = lake.path("bronze", name)
     _run(jobs.start_bronze(source.stream(spark, topic), topic, target, f"{lake.root}/_checkpoints/{name}"))
     return spark.read.parquet(target)
 
 
-def stream_bronze_posts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Post topic to the bronze post table, one typed row per message."""
-    return _bronze(spark, data_dir, POST_TOPIC, "posts")
+def stream_bronze_posts(spark: SparkSession, data_dir: str, source: TopicSource | None = None) -> DataFrame:
+    """Post topic to the bronze post table, one typed row per message.
+
+    ``source`` names a live topic and its cap of messages per trigger; by default the folder's message log is read.
+    """
+    return _bronze(spark, data_dir, POST_TOPIC, "posts", source)
 
 
-def stream_bronze_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def stream_bronze_comments(spark: SparkSession, data_dir: str, source: TopicSource | None = None) -> DataFrame:
     """Comment topic to the bronze comment table, one typed row per message."""
-    return _bronze(spark, data_dir, COMMENT_TOPIC, "comments")
+    return _bronze(spark, data_dir, COMMENT_TOPIC, "comments", source)
 
 
 def _posts_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_stream(spark, data_dir, POST_SCHEMA, FILES_PER_TRIGGER, file_glob="posts.parquet")
+    return table_stream(spark, table_path(data_dir, "posts"), POST_SCHEMA)
 
 
 def _comments_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    return table_stream(spark, data_dir, COMMENT_SCHEMA, FILES_PER_TRIGGER, file_glob="comments.parquet")
+    return table_stream(spark, table_path(data_dir, "comments"), COMMENT_SCHEMA)
 
 
 def stream_silver_posts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,10 +9,10 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.functions.json_fields import decode_record, is_json_object, parse_variant, trim_record
+from forumlake.functions.json_fields import accept_repeated_keys, decode_record, is_json_object, parse_variant, trim_record
 from forumlake.schemas import FIELDS_BY_KIND
 
 FILE_PREFIX = {"posts": "RS_", "comments": "RC_"}
@@ -30,6 +30,7 @@ def trim_dump(lines: DataFrame, kind: str) -> DataFrame:
     unchanged (mistyped values included; a missing field is null).  Empty,
     blank, truncated and non-object lines are skipped.
     """
+    accept_repeated_keys(lines.sparkSession)
     names = [name for name, _ in FIELDS_BY_KIND[kind]]
     rows = _of_kind(lines, kind).withColumn("_v", parse_variant(F.col("line")))
     return rows.where(is_json_object(F.col("line"), F.col("_v"))).select(
@@ -48,6 +49,7 @@ def scan_dump(lines: DataFrame, kind: str) -> DataFrame:
     Empty and blank lines give no row; a broken line gives a row of nulls
     whose ``corrupt`` column holds the line.
     """
+    accept_repeated_keys(lines.sparkSession)
     fields = FIELDS_BY_KIND[kind]
     rows = _of_kind(lines, kind).where(~F.col("line").rlike(r"^\s*$")).withColumn("_v", parse_variant(F.col("line")))
     decoded = rows.select(
@@ -61,21 +63,19 @@ def scan_dump(lines: DataFrame, kind: str) -> DataFrame:
 def new_object_ids(load_started_ns: int):
     """Increasing 24-hex-digit document ids, sortable like load order.
 
-    8 digits of the load's start second, 5 of its microsecond, then 11 of a
-    per-row number that grows with partition (up to 65,536) and position in
-    the partition (up to 2^28 rows), so loads started at different moments
-    never share an id.
+    10 digits of the moment the load started, then 14 of a per-row number.
     """
-    seconds = load_started_ns // 1_000_000_000
-    micros = (load_started_ns // 1_000) % 1_000_000
     part = F.spark_partition_id().cast("long")
     position = F.monotonically_increasing_id() - F.shiftleft(part, 33)
-    row = F.shiftleft(part, 28) + position
-    return F.concat(
-        F.lpad(F.lower(F.hex(F.lit(seconds))), 8, "0"),
-        F.lpad(F.lower(F.hex(F.lit(micros))), 5, "0"),
-        F.lpad(F.lower(F.hex(row)), 11, "0"),
-    )
+    return object_id(load_started_ns, part, position)
+
+
+def object_id(load_started_ns: int, part: Column, position: Column) -> Column:
+    """The id of a row: the load's start in steps of 2 ms (room until the year 2039), its partition
+    (24 bits: 16.7 million) and its position there (32 bits)."""
+    moment = load_started_ns // 2_000_000
+    row = F.shiftleft(part.cast("long"), 32) + position
+    return F.concat(F.lit(f"{moment:010x}"), F.lpad(F.lower(F.hex(row)), 14, "0"))
 
 
 def stage_documents(lines: DataFrame, load_started_ns: int | None = None) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.functions.json_fields import decode_record, first_mistyped_field, is_json_object, parse_variant
+from forumlake.functions.json_fields import accept_repeated_keys, decode_record, first_mistyped_field, is_json_object, parse_variant
 from forumlake.schemas import COMMENT_FIELDS, COMMENT_TOPIC, POST_FIELDS, POST_TOPIC
 
 FIELDS_BY_TOPIC = {POST_TOPIC: POST_FIELDS, COMMENT_TOPIC: COMMENT_FIELDS}
@@ -22,6 +22,7 @@ def decode_messages(messages: DataFrame, topic: str) -> DataFrame:
     A mistyped field is null in its column only; a value that is null or not
     one JSON object gives a row of nulls.
     """
+    accept_repeated_keys(messages.sparkSession)
     fields = FIELDS_BY_TOPIC[topic]
     value = F.col("value").cast("string")
     rows = messages.where(F.col("topic") == F.lit(topic))
@@ -37,6 +38,7 @@ def quarantine(messages: DataFrame) -> DataFrame:
     schema field holds a value its column cannot take; ``field`` names the
     first such field in schema order.
     """
+    accept_repeated_keys(messages.sparkSession)
     out = None
     for topic, fields in FIELDS_BY_TOPIC.items():
         value = F.col("value").cast("string")

@@ -13,7 +13,7 @@ import time
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forumlake.functions.json_fields import is_json_object
+from forumlake.functions.json_fields import accept_repeated_keys, is_json_object
 from forumlake.operators.sequence import number_rows
 from forumlake.schemas import TOPIC_BY_KIND
 
@@ -75,6 +75,7 @@ def encode_messages(staged: DataFrame) -> DataFrame:
 
 def merge_timeline(staged: DataFrame) -> DataFrame:
     """Staged posts and comments interleaved into one send order."""
+    accept_repeated_keys(staged.sparkSession)
     docs = of_sources(staged).withColumn("created_utc", doc_created_utc(F.col("doc")))
     order = merge_order(F.col("created_utc"), F.col("coll"), F.col("oid"))
     numbered = number_rows(docs, order)
@@ -84,6 +85,7 @@ def merge_timeline(staged: DataFrame) -> DataFrame:
 def replay_batch(staged: DataFrame, marks: DataFrame) -> DataFrame:
     """The messages one replay run sends: unsent documents in merge order, keys
     continuing each source's count.  Columns: seq, oid, coll, topic, key, value."""
+    accept_repeated_keys(staged.sparkSession)
     unsent = resume_scan(staged, marks).withColumn("created_utc", doc_created_utc(F.col("doc")))
     order = merge_order(F.col("created_utc"), F.col("coll"), F.col("oid"))
     numbered = number_rows(unsent, order, seq_col="seq")
@@ -99,12 +101,13 @@ def replay_to_topics(staged: DataFrame, marks_path: str, topics_path: str, run_i
 
     Messages are appended to the run's own partition of each topic folder,
     then one mark per source (last oid, running count, time) is appended to
-    the marks table.  A run that stops before its marks are saved is repeated
-    whole by the next run, overwriting its own partition.
+    the marks table.  Runs are named by the messages sent before them, so one that
+    stops before its marks are saved is repeated whole and overwritten by the next.
     """
     spark = staged.sparkSession
-    run = run_id if run_id is not None else time.time_ns()
     marks = spark.read.parquet(marks_path)
+    sent = newest_marks(marks).agg(F.sum("cnt")).first()[0] or 0
+    run = run_id if run_id is not None else sent
     batch = replay_batch(staged, marks).checkpoint()
     batch.write.mode("overwrite").partitionBy("topic").parquet(f"{topics_path}/run={run}")
     now = time.time()

@@ -9,12 +9,12 @@ partitions are overwritten.
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forumlake.operators.dedup import latest_version
 from forumlake.session import shared_root
+from forumlake.sources.tables import read_if_written
 
 DEFAULT_BUCKETS = 64
 
@@ -31,10 +31,7 @@ def merge_latest(
     shared_root(spark)
     columns = batch.columns
     incoming = batch.where(F.col(key).isNotNull()).withColumn("bucket", bucket_of(F.col(key), buckets))
-    try:
-        stored = spark.read.parquet(state_path)
-    except AnalysisException:
-        stored = None
+    stored = read_if_written(spark, state_path)
     if stored is None:
         merged = latest_version(incoming, key, order)
     else:

@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from forumlake.schemas import COMMENT_COLUMNS, POST_COLUMNS
 
@@ -35,12 +34,14 @@ def read_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "comments").select(*COMMENT_COLUMNS)
 
 
-def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """The Parquet table at ``path``, or an empty frame of ``schema`` when it does not exist yet."""
+def read_if_written(spark: SparkSession, path: str) -> DataFrame | None:
+    """The Parquet table at ``path``, or None before its first write; any other error is raised."""
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        return spark.createDataFrame([], schema)
+    except AnalysisException as error:
+        if error.getCondition() in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            return None
+        raise
 
 
 def partition_path(root: str, batch_id: int, **parts: str) -> str:
@@ -53,14 +54,15 @@ def write_batch(df: DataFrame, root: str, batch_id: int, **parts: str) -> None:
     df.write.mode("overwrite").parquet(partition_path(root, batch_id, **parts))
 
 
-def earlier_batches(stored: DataFrame, batch_id: int, origin: str | None = None) -> DataFrame:
-    """Stored rows written before ``batch_id`` by its job (and all rows of other origins).
+def other_batches(stored: DataFrame, batch_id: int, origin: str | None = None) -> DataFrame:
+    """Stored rows of every other batch (and all rows of other origins).
 
-    Excluding the current batch keeps a retry from seeing its own first attempt.
+    Excluding only the batch being written keeps a retry from seeing its own first attempt, and
+    an old batch that is repeated from storing again what later ones hold.
     """
     if "batch_id" not in stored.columns:
         return stored
-    mine = F.col("batch_id") >= F.lit(batch_id)
+    mine = F.col("batch_id") == F.lit(batch_id)
     if origin is not None and "origin" in stored.columns:
         mine = mine & (F.col("origin") == F.lit(origin))
     return stored.where(~mine)

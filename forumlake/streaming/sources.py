@@ -28,12 +28,11 @@ class TopicSource:
     With ``bootstrap_servers`` the topic is read from Kafka from the earliest
     offset, at most ``max_per_trigger`` messages per micro-batch.  Otherwise
     ``path`` names a folder of Parquet files of messages (one message per
-    row; ``file_glob`` selects file names), read at most
-    ``max_files_per_trigger`` files per micro-batch.
+    row), or one such file, read at most ``max_files_per_trigger`` files per
+    micro-batch (1000 by default).
     """
 
     path: str | None = None
-    file_glob: str | None = None
     bootstrap_servers: str | None = None
     max_per_trigger: int | None = None
     max_files_per_trigger: int | None = None
@@ -53,23 +52,15 @@ class TopicSource:
                 "topic", "partition", "offset", F.col("key").cast("string").alias("key"),
                 F.col("value").cast("string").alias("value"), "timestamp",
             )
-        reader = spark.readStream.schema(MESSAGE_LOG_SCHEMA)
-        if self.file_glob:
-            reader = reader.option("pathGlobFilter", self.file_glob)
-        if self.max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", str(self.max_files_per_trigger))
-        return reader.parquet(self.path).where(F.col("topic") == F.lit(topic))
+        return table_stream(spark, self.path, MESSAGE_LOG_SCHEMA, self.max_files_per_trigger).where(F.col("topic") == F.lit(topic))
 
 
-def table_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None,
-                 file_glob: str | None = None) -> DataFrame:
+def table_stream(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None) -> DataFrame:
     """Rows appended to a Parquet table (files added to its folder) as a stream.
 
-    ``file_glob`` keeps only matching file names of the folder.
+    ``path`` may also be a single file: as a pattern that matches itself, either is accepted.
     """
     reader = spark.readStream.schema(schema)
-    if file_glob:
-        reader = reader.option("pathGlobFilter", file_glob)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    return reader.parquet(path)
+    return reader.parquet(f"{path[:-1]}[{path[-1]}]")

@@ -63,10 +63,18 @@ def train_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     return predictions.select("text_id", "probs", "topics")
 
 
-def multilabel_f1(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Micro and macro F1 of the kept topic model on the test split."""
-    predictions, _ = _topic_fit(spark, data_dir)
-    return ml.f1_scores(predictions)
+def multilabel_f1(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Micro and macro F1 on the test split, of the model saved at ``model_path`` or else of one fitted now."""
+    if model_path is None:
+        predictions, _ = _topic_fit(spark, data_dir)
+        return ml.f1_scores(predictions)
+    test = ml.split_holdout(read_table(spark, data_dir, "topic_texts")).where("split = 'test'")
+    scored = ml.TopicModel.load(model_path).probabilities(test.withColumn("target", ml.multi_hot(F.col("label"))))
+    return ml.f1_scores(scored.withColumn("topics", ml.selected_topics(F.col("probs"))))
+
+
+def _topic_model(spark: SparkSession, data_dir: str, model_path: str | None) -> ml.TopicModel:
+    return ml.TopicModel.load(model_path) if model_path else _topic_fit(spark, data_dir)[1]
 
 
 def _topic_names(spark: SparkSession, data_dir: str) -> list[str]:
@@ -80,9 +88,9 @@ def _post_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     return posts.select(F.col("id").alias("post_key"), post_text(F.col("title"), F.col("selftext")).alias("text"))
 
 
-def predict_topics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Topic names at or above 0.3 and all topic probabilities for every post."""
-    _, model = _topic_fit(spark, data_dir)
+def predict_topics(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Topic names at or above 0.3 and all topic probabilities for every post, by a saved model if one is given."""
+    model = _topic_model(spark, data_dir, model_path)
     names = _topic_names(spark, data_dir)
     scored = model.probabilities(_post_texts(spark, data_dir))
     return scored.select(
@@ -90,10 +98,10 @@ def predict_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def label_posts(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
+def label_posts(spark: SparkSession, data_dir: str, scorer=None, model_path: str | None = None) -> DataFrame:
     """Sentiment label and topic names for every post, written as the labelled post table."""
     scorer = scorer or DEFAULT_SCORER
-    _, model = _topic_fit(spark, data_dir)
+    model = _topic_model(spark, data_dir, model_path)
     names = _topic_names(spark, data_dir)
     scored = scorer.score(model.probabilities(_post_texts(spark, data_dir)), "text")
     labelled = scored.select(

@@ -124,13 +124,27 @@ def post_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refresh_post_status(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Posts whose status changed after they arrived; their new status is written
-    to the status table as a new batch, leaving every other post's row alone
-    (readers take each post's newest batch)."""
-    lake = Lake.fresh(spark, "post-status")
+    """Posts whose status changed after they arrived.
+
+    The status table first holds every post's status on arrival; the changes are then added as a
+    new batch, which leaves all other rows alone (see ``stored_post_status``).
+    """
+    return refresh_stored_status(spark, data_dir, Lake.fresh(spark, "post-status"))
+
+
+def stored_post_status(lake: Lake) -> DataFrame:
+    """The status of each post as the table has it now: that of its newest batch."""
+    stored = lake.stored("gold", "post_status")
+    return stored.groupBy("post_key").agg(F.max_by("postStatus", "batch_id").alias("postStatus"))
+
+
+def refresh_stored_status(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:
     chosen = fact_post_rows(spark, data_dir, STATUS_FLAGS)
     comments = silver_comment_rows(spark, data_dir)
     changed = moderation.refresh_post_status(chosen, comments).checkpoint()
+    now = post_status(spark, data_dir).join(changed.select("post_key", "old_status"), "post_key", "left")
+    arrived = now.select("post_key", F.coalesce("old_status", "postStatus").alias("postStatus"))
+    lake.write_batch("gold", "post_status", arrived, 0)
     lake.write_batch("gold", "post_status", changed.select("post_key", F.col("new_status").alias("postStatus")), 1)
     return changed
 

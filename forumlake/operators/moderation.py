@@ -55,6 +55,29 @@ def post_status(dim_post_rows: DataFrame, moderated: DataFrame) -> DataFrame:
     return with_status(dim_post_rows, moderated, key="post_key").select("post_key", "postStatus")
 
 
+def status_evidence(silver_posts: DataFrame, silver_comments: DataFrame) -> DataFrame:
+    """Per post id, what its status rests on: the deletion flags of its first delivery and its moderators' comments.
+
+    ``first`` is null while only comments are known.  All parts are minima and ORs, so rows may
+    come in any order, in any batches and repeatedly; the inputs may be streams.
+    """
+    delivery = F.struct(F.col("retrieved_on").isNull().alias("late"), "retrieved_on", "accDeleted", "postDeleted")
+    posts = silver_posts.where(F.col("id").isNotNull()).select(F.col("id").alias("post_key"), delivery.alias("first"))
+    mod = F.coalesce(F.col("deleted_by_mod"), F.lit(False))
+    auto = F.coalesce(F.col("deleted_by_auto"), F.lit(False))
+    marks = silver_comments.where((mod | auto) & F.col("link_clean").isNotNull()).select(
+        F.col("link_clean").alias("post_key"), mod.alias("by_mod"), auto.alias("by_auto")
+    )
+    return posts.unionByName(marks, allowMissingColumns=True).groupBy("post_key").agg(
+        F.min("first").alias("first"), F.bool_or("by_mod").alias("by_mod"), F.bool_or("by_auto").alias("by_auto")
+    )
+
+
+def newest_status(stored: DataFrame) -> DataFrame:
+    """One status per post from a table that adds a row, in a later batch, whenever a status changes."""
+    return stored.groupBy("post_key").agg(F.max_by("postStatus", "batch_id").alias("postStatus"))
+
+
 def refresh_post_status(chosen_posts: DataFrame, silver_comments: DataFrame) -> DataFrame:
     """Posts whose status changed because moderation comments arrived after the post.
 

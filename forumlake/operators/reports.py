@@ -306,3 +306,31 @@ def subreddit_daily_rollup(posts_with_status: DataFrame, comments: DataFrame) ->
         *(F.count_if(F.col("postStatus") == status).alias(name) for name, status in statuses.items()),
         F.try_divide(F.count_if(F.coalesce("isPostSpam", F.lit(False))), posts).alias("spam_share"),
     )
+
+
+def subreddit_overlap(posts: DataFrame, comments: DataFrame) -> DataFrame:
+    """Per pair of subreddits with a common author: members of each, of both, and the share of both in either.
+
+    Moderator accounts are left out, as they write in many places by duty.  Authors with the same
+    set of subreddits are counted together first, so pairs are formed once per set and not per author.
+    """
+    columns = ["subreddit", "author", "author_fullname"]
+    moderator = F.coalesce(flags.by_auto_moderator(F.col("author")) | flags.by_mod_team(F.col("author")), F.lit(False))
+    members = posts.select(*columns).unionByName(comments.select(*columns)).where(
+        F.col("subreddit").isNotNull() & F.col("author_fullname").isNotNull() & ~moderator
+    )
+    places = members.groupBy("author_fullname").agg(F.sort_array(F.collect_set("subreddit")).alias("places"))
+    sets = places.groupBy("places").agg(F.count(F.lit(1)).alias("authors"))
+    later = F.expr("slice(places, position + 2, size(places))")
+    pairs = (
+        sets.select("places", "authors", F.posexplode("places").alias("position", "subreddit_a"))
+        .select("authors", "subreddit_a", F.explode(F.concat(F.array("subreddit_a"), later)).alias("subreddit_b"))
+        .groupBy("subreddit_a", "subreddit_b").agg(F.sum("authors").alias("shared"))
+    )
+    # A subreddit paired with itself counts its members.
+    sizes = pairs.where("subreddit_a = subreddit_b")
+    size_a = sizes.select("subreddit_a", F.col("shared").alias("authors_a"))
+    size_b = sizes.select("subreddit_b", F.col("shared").alias("authors_b"))
+    both = pairs.where("subreddit_a <> subreddit_b").join(size_a, "subreddit_a").join(size_b, "subreddit_b")
+    either = F.col("authors_a") + F.col("authors_b") - F.col("shared")
+    return both.select("subreddit_a", "subreddit_b", "authors_a", "authors_b", "shared", (F.col("shared") / either).alias("similarity"))

@@ -10,6 +10,7 @@ written before the batch.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forumlake.operators.dimensions import only_new
 from forumlake.session import new_workspace
@@ -42,19 +43,24 @@ class Lake:
             raise FileNotFoundError(self.path(layer, table))
         return stored.drop(*PARTITION_COLUMNS)
 
+    def batch(self, layer: str, table: str, batch_id: int, origin: str = "batch") -> DataFrame:
+        """The rows that one batch wrote."""
+        mine = (F.col("origin") == F.lit(origin)) & (F.col("batch_id") == F.lit(batch_id))
+        return self.stored(layer, table).where(mine).drop(*PARTITION_COLUMNS)
+
     def write_batch(self, layer: str, table: str, df: DataFrame, batch_id: int, origin: str = "batch") -> None:
         """Write (or rewrite) one batch's partition of a table."""
         df.write.mode("overwrite").parquet(partition_path(self.path(layer, table), batch_id, origin=origin))
 
-    def extend(self, table: str, rows: DataFrame, key: str, batch_id: int, origin: str = "batch") -> None:
-        """Append to a gold dimension only the rows whose key it does not hold yet.
+    def extend(self, table: str, rows: DataFrame, key: str, batch_id: int, origin: str = "batch", layer: str = "gold") -> None:
+        """Append to a table, such as a gold dimension, only the rows whose key it does not hold yet.
 
         The anti-join reads only the partitions of other batches (partition
         pruning), so rewriting this batch's own partition never reads from it.
         """
-        stored = self.stored("gold", table)
+        stored = self.stored(layer, table)
         new = rows if stored is None else only_new(rows, other_batches(stored, batch_id, origin).select(key), key)
-        self.write_batch("gold", table, new, batch_id, origin)
+        self.write_batch(layer, table, new, batch_id, origin)
 
     def append_new(self, table: str, rows: DataFrame, key: str, batch_id: int, origin: str = "batch") -> None:
         """Append fact rows whose key is not yet in the fact table (one row per key ever)."""

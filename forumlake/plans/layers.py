@@ -7,6 +7,8 @@ Spark SQL by name.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -17,7 +19,7 @@ from forumlake.operators import facts, moderation
 from forumlake.operators.dedup import first_delivery
 from forumlake.operators.silver import silver_comments, silver_posts
 from forumlake.plans.lake import Lake
-from forumlake.sources.tables import read_comments, read_posts
+from forumlake.sources.tables import read_comments, read_posts, table_path
 
 LAYERS = ["bronze", "silver", "gold"]
 
@@ -80,8 +82,9 @@ def refresh_catalog(lake: Lake) -> None:
 
 
 def refresh(lake: Lake, posts: DataFrame, comments: DataFrame, batch_id: int = 0, scorer=None) -> DataFrame:
-    """Build silver, then the seven dimensions, then both facts, from bronze rows.
+    """Build silver, then the seven dimensions, then both facts, from a batch of bronze rows.
 
+    Only the batch's own rows are worked through; what earlier batches stored is looked up by key.
     Every table is written as partition ``batch_id``; running the same load
     again (or after a stop) rewrites the same partitions, so counts stay the
     same and nothing is duplicated.  Returns rows written per table.
@@ -90,8 +93,8 @@ def refresh(lake: Lake, posts: DataFrame, comments: DataFrame, batch_id: int = 0
     create_layers(lake)
     lake.write_batch("silver", "posts", silver_posts(posts), batch_id)
     lake.write_batch("silver", "comments", silver_comments(comments), batch_id)
-    sp = lake.read("silver", "posts")
-    sc = lake.read("silver", "comments")
+    sp = lake.batch("silver", "posts", batch_id)
+    sc = lake.batch("silver", "comments", batch_id)
     chosen_posts = first_delivery(sp).checkpoint()
     chosen_comments = first_delivery(sc).checkpoint()
 
@@ -104,7 +107,7 @@ def refresh(lake: Lake, posts: DataFrame, comments: DataFrame, batch_id: int = 0
     lake.extend("dim_comment", dims.dim_comment(chosen_comments, chosen=True), "comment_key", batch_id)
 
     subreddits = lake.read("gold", "dim_subreddit")
-    moderated = moderation.moderated_posts(sc)
+    moderated = moderation.moderated_posts(lake.read("silver", "comments"))
     lake.append_new("fact_posts", facts.fact_posts(chosen_posts, subreddits, moderated, scorer), "post_key", batch_id)
     post_keys = lake.read("gold", "dim_post").select("post_key")
     lake.append_new(
@@ -153,11 +156,12 @@ def publish_views(lake: Lake) -> DataFrame:
 
 def gold_sql(lake: Lake, sql: str) -> DataFrame:
     """Run analyst SQL with every lake table available by its plain name
-    (``posts``/``comments`` for silver, gold tables and ``<table>_view``)."""
+    (``bronze_posts``, ``silver_comments`` and so on, gold tables and ``<table>_view``)."""
     spark = lake.spark
-    for layer, table in [("silver", "posts"), ("silver", "comments")]:
-        if lake.stored(layer, table) is not None:
-            lake.read(layer, table).createOrReplaceTempView(f"silver_{table}")
+    for layer in ("bronze", "silver"):
+        for table in ("posts", "comments"):
+            if lake.stored(layer, table) is not None:
+                lake.read(layer, table).createOrReplaceTempView(f"{layer}_{table}")
     for table in GOLD_TABLES:
         if lake.stored("gold", table) is not None:
             view = lake.read("gold", table)
@@ -166,30 +170,35 @@ def gold_sql(lake: Lake, sql: str) -> DataFrame:
     return spark.sql(sql)
 
 
-def _lake_with_catalog(spark: SparkSession, name: str) -> Lake:
+def lake_with_catalog(spark: SparkSession, name: str) -> Lake:
     lake = Lake.fresh(spark, name)
     lake.database_prefix = "fl_" + lake.root.rsplit("-", 1)[-1] + "_"
     return lake
 
 
 def create_layers_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Create the databases and typed tables in a fresh lake; list the gold tables."""
-    lake = _lake_with_catalog(spark, "layers")
+    """Create the databases and typed tables, with the folder's records as bronze; rows per table of each layer."""
+    lake = lake_with_catalog(spark, "layers")
     create_layers(lake)
-    return spark.sql(f"SHOW TABLES IN {database(lake, 'gold')}").select("namespace", "tableName")
+    for table in ("posts", "comments"):
+        spark.sql(f"CREATE OR REPLACE VIEW {database(lake, 'bronze')}.{table} AS SELECT * FROM parquet.`{table_path(data_dir, table)}`")
+    names = [("bronze", "posts"), ("bronze", "comments"), *(("gold", table) for table in GOLD_TABLES)]
+    counts = [spark.table(f"{database(lake, layer)}.{table}").agg(F.count(F.lit(1)).alias("row_count"))
+              .select(F.lit(layer).alias("layer"), F.lit(table).alias("table_name"), "row_count") for layer, table in names]
+    return reduce(DataFrame.unionByName, counts)
 
 
 def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry point: set up a fresh lake and build silver, dimensions and facts
     from the bronze tables; rows per written table."""
-    lake = _lake_with_catalog(spark, "refresh")
+    lake = lake_with_catalog(spark, "refresh")
     return refresh(lake, read_posts(spark, data_dir), read_comments(spark, data_dir))
 
 
 def publish_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Set up the gold tables and publish one view per gold table with its column listing."""
-    lake = _lake_with_catalog(spark, "views")
-    create_layers(lake)
+    """Fill a lake and publish one view per gold table with its column listing."""
+    lake = lake_with_catalog(spark, "views")
+    refresh(lake, read_posts(spark, data_dir), read_comments(spark, data_dir))
     return publish_views(lake)
 
 
@@ -203,6 +212,6 @@ GROUP BY s.subreddit, f.postStatus
 
 def gold_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the lake, then answer an analyst question with SQL over the gold views."""
-    lake = _lake_with_catalog(spark, "gold-sql")
+    lake = lake_with_catalog(spark, "gold-sql")
     refresh(lake, read_posts(spark, data_dir), read_comments(spark, data_dir))
     return gold_sql(lake, STATUS_BY_SUBREDDIT_SQL)

@@ -134,8 +134,7 @@ def refresh_post_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stored_post_status(lake: Lake) -> DataFrame:
     """The status of each post as the table has it now: that of its newest batch."""
-    stored = lake.stored("gold", "post_status")
-    return stored.groupBy("post_key").agg(F.max_by("postStatus", "batch_id").alias("postStatus"))
+    return moderation.newest_status(lake.stored("gold", "post_status"))
 
 
 def refresh_stored_status(spark: SparkSession, data_dir: str, lake: Lake) -> DataFrame:

@@ -119,3 +119,7 @@ def subreddit_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     columns = ["subreddit", "created_utc", "author_fullname"]
     comments = first_delivery(read_comments(spark, data_dir), columns=columns)
     return reports.subreddit_daily_rollup(posts_with_status(spark, data_dir, *columns, "isPostSpam"), comments)
+
+
+def subreddit_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.subreddit_overlap(read_posts(spark, data_dir), read_comments(spark, data_dir))

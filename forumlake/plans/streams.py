@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlake.functions.timeparts import utc_text
+from forumlake.operators.moderation import newest_status
 from forumlake.operators.silver import silver_comments as enrich_comments
 from forumlake.plans.lake import Lake
 from forumlake.schemas import COMMENT_SCHEMA, COMMENT_TOPIC, POST_SCHEMA, POST_TOPIC
@@ -145,3 +146,11 @@ def stream_fact_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     run_post_gold(spark, data_dir, lake, with_facts=False)
     run_comment_gold(spark, data_dir, lake, with_facts=True)
     return lake.read("gold", "fact_comments")
+
+
+def maintain_post_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The status of every post, kept current while posts and comments stream in, whichever comes first."""
+    lake = Lake.fresh(spark, "live-post-status")
+    _run(jobs.start_post_status(_posts_stream(spark, data_dir), _comments_stream(spark, data_dir), lake,
+                                f"{lake.root}/_checkpoints/post_status"))
+    return newest_status(lake.stored("gold", "post_status"))

@@ -60,6 +60,11 @@ def scan_dump(lines: DataFrame, kind: str) -> DataFrame:
     return decoded.select("line_id", *[F.col(f"_r.{name}").alias(name) for name, _ in fields], "corrupt")
 
 
+def typed_records(lines: DataFrame, kind: str) -> DataFrame:
+    """The kind's records with the typed columns of bronze, without broken lines."""
+    return scan_dump(lines, kind).where(F.col("corrupt").isNull()).drop("line_id", "corrupt")
+
+
 def new_object_ids(load_started_ns: int):
     """Increasing 24-hex-digit document ids, sortable like load order.
 

@@ -97,6 +97,35 @@ def comment_gold_writer(lake: Lake, with_facts: bool = True, scorer=None) -> Cal
     return write
 
 
+def post_status_writer(lake: Lake) -> Callable[[DataFrame, int], None]:
+    """Batch function for updated ``status_evidence``: stores the statuses that are new or have changed.
+
+    A retried batch is compared with earlier batches only and replaces its first attempt.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        status = moderation.status(F.col("first.accDeleted"), F.col("first.postDeleted"), F.col("by_mod"), F.col("by_auto"))
+        now = batch.where(F.col("first").isNotNull()).select("post_key", status.alias("postStatus"))
+        stored = lake.stored("gold", "post_status")
+        if stored is not None:
+            earlier = moderation.newest_status(stored.where(F.col("batch_id") < F.lit(batch_id)))
+            now = now.join(earlier, ["post_key", "postStatus"], "left_anti")
+        lake.write_batch("gold", "post_status", now, batch_id, "stream")
+
+    return write
+
+
+def start_post_status(posts: DataFrame, comments: DataFrame, lake: Lake, checkpoint: str,
+                      available_now: bool = True, interval: str = "5 seconds"):
+    """Keep the lake's post statuses current from streams of bronze posts and comments.
+
+    The state holds a few flags per post.  For more posts than executors can hold in memory, set
+    ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB store.
+    """
+    evidence = moderation.status_evidence(silver_posts(posts), silver_comments(comments))
+    writer = evidence.writeStream.outputMode("update").foreachBatch(post_status_writer(lake)).option("checkpointLocation", checkpoint)
+    return _trigger(writer, available_now, interval).start()
+
+
 def _stored_or_empty(lake: Lake, table: str, schema: str) -> DataFrame:
     stored = lake.stored("gold", table)
     if stored is None:

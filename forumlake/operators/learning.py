@@ -29,7 +29,8 @@ N_TOPICS = 19
 TOPIC_THRESHOLD = 0.3
 HOLDOUT_SEED = 42
 TEST_FRACTION = 0.2
-_HASH_SPACE = 1 << 16
+#: Slots that words are hashed to.  Fitting keeps a few dozen vectors of this length on the driver per model.
+FEATURES = 1 << 16
 
 
 # ---------------------------------------------------------------- preparation
@@ -77,17 +78,18 @@ def encode_text(df: DataFrame, text_col: str = "text", length: int = textfn.DEFA
 MODEL_TEXT = "_model_text"
 
 
-def _features() -> list:
+def _features(size: int) -> list:
     return [
         RegexTokenizer(inputCol=MODEL_TEXT, outputCol="_tokens", pattern=r"[\p{L}\p{N}']+", gaps=False),
-        HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=_HASH_SPACE),
+        HashingTF(inputCol="_tokens", outputCol="_tf", numFeatures=size),
         IDF(inputCol="_tf", outputCol="features", minDocFreq=2),
     ]
 
 
 # ---------------------------------------------------------------- sentiment
 
-def train_sentiment(labelled: DataFrame, model_path: str, reg_param: float = 0.01, max_iter: int = 60):
+def train_sentiment(labelled: DataFrame, model_path: str, reg_param: float = 0.01, max_iter: int = 60,
+                    features: int = FEATURES):
     """Fit a 3-class model on the train rows of ``(text_id, text, sentiment)``.
 
     Returns ``(test_predictions, training_loss)``; the fitted pipeline is saved
@@ -98,7 +100,7 @@ def train_sentiment(labelled: DataFrame, model_path: str, reg_param: float = 0.0
     )
     train = rows.where(F.col("split") == "train")
     lr = LogisticRegression(family="multinomial", regParam=reg_param, maxIter=max_iter, elasticNetParam=0.0)
-    model = Pipeline(stages=[*_features(), lr]).fit(train)
+    model = Pipeline(stages=[*_features(features), lr]).fit(train)
     history = model.stages[-1].summary.objectiveHistory
     model.write().overwrite().save(model_path)
     reloaded = PipelineModel.load(model_path)
@@ -179,7 +181,7 @@ def f1_scores(predicted: DataFrame, n: int = N_TOPICS) -> DataFrame:
 
 
 def train_topics(texts: DataFrame, model_path: str, reg_params=(0.003, 0.03), max_iter: int = 25,
-                 parallelism: int = 4):
+                 parallelism: int = 4, features: int = FEATURES):
     """Fit one binary model per topic for each candidate regularisation, keep the
     candidate with the best held-out micro-F1, save it and reload it.
 
@@ -191,8 +193,8 @@ def train_topics(texts: DataFrame, model_path: str, reg_params=(0.003, 0.03), ma
     )
     train = rows.where(F.col("split") == "train")
     test = rows.where(F.col("split") == "test")
-    features = Pipeline(stages=_features()).fit(train)
-    train_features = features.transform(train).select("features", "target").persist()
+    extractor = Pipeline(stages=_features(features)).fit(train)
+    train_features = extractor.transform(train).select("features", "target").persist()
     best = None
     try:
         for reg in reg_params:
@@ -202,7 +204,7 @@ def train_topics(texts: DataFrame, model_path: str, reg_params=(0.003, 0.03), ma
 
             with ThreadPoolExecutor(max_workers=parallelism) as pool:
                 models = list(pool.map(fit, range(N_TOPICS)))
-            candidate = TopicModel(features, models, reg)
+            candidate = TopicModel(extractor, models, reg)
             scored = candidate.probabilities(test).withColumn("topics", selected_topics(F.col("probs")))
             micro = f1_scores(scored).first()["micro_f1"]
             if best is None or micro > best[0]:

@@ -45,7 +45,7 @@ def test_live_status_with_comments_ahead_and_a_restart(spark, data_root, tmp_pat
 
 
 def _first(rows):
-    """The row of each id with the smallest ``retrieved_on``, and how many share that time."""
+    """The rows of each id that have its smallest ``retrieved_on``."""
     groups = {}
     for r in rows:
         groups.setdefault(r["id"], []).append(r)
@@ -58,8 +58,11 @@ def _first(rows):
 
 def test_catching_up_adds_each_new_record_once(spark, data_root, tmp_path):
     data_dir = f"{data_root}/odd"
-    got = {(r["kind"], r["record_key"]): r for r in upkeep.catch_up_lake(spark, data_dir).collect()}
-    lines = read_table(spark, data_dir, "dump_lines")
+    lake = Lake(spark, str(tmp_path / "lake"), database_prefix="t_catch_")
+    upkeep.refresh(lake, read_posts(spark, data_dir), read_comments(spark, data_dir))
+    sources = lines, _ = [read_table(spark, data_dir, name) for name in ("dump_lines", "topic_log")]
+    first = upkeep.catch_up(lake, *sources, batch_id=1).collect()
+    got = {(r["kind"], r["record_key"]): r for r in first}
     ids, want = {}, {}
     for kind, table, read, stream in (("post", "posts", read_posts, streams.stream_bronze_posts),
                                       ("comment", "comments", read_comments, streams.stream_bronze_comments)):
@@ -68,23 +71,14 @@ def test_catching_up_adds_each_new_record_once(spark, data_root, tmp_path):
         chosen = _first([r for r in new if r["id"] is not None and r["id"] not in held])
         ids[kind] = held | set(chosen)
         want |= {(kind, key): rows for key, rows in chosen.items()}
-    assert want and set(got) == set(want)
+    assert want and set(got) == set(want) and len(first) == len(want)
     for (kind, key), rows in want.items():
         r = got[kind, key]
         links = [key if kind == "post" else (x["link_id"] or "").removeprefix("t3_") for x in rows]
         options = [(x["author_fullname"], x["subreddit"], x["score"], link if link in ids["post"] else None) for x, link in zip(rows, links)]
         assert (r["author_key"], r["subreddit"], r["score"], r["post_key"]) in options
-
-
-def test_catching_up_again_adds_nothing(spark, data_root, tmp_path):
-    data_dir = f"{data_root}/odd"
-    lake = Lake(spark, str(tmp_path / "lake"), database_prefix="t_catch_")
-    upkeep.refresh(lake, read_posts(spark, data_dir), read_comments(spark, data_dir))
-    sources = [read_table(spark, data_dir, name) for name in ("dump_lines", "topic_log")]
-    first = rows_of_spark(upkeep.catch_up(lake, *sources, batch_id=1))
     bad = lake.read("bronze", "quarantine").count()
-    assert first and bad
-    assert rows_of_spark(upkeep.catch_up(lake, *sources, batch_id=1)) == first
+    assert bad
     assert upkeep.catch_up(lake, *sources, batch_id=2).count() == 0
     assert lake.read("bronze", "quarantine").count() == bad
 

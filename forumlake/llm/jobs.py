@@ -52,7 +52,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the lines that an earlier line repeats up to two edits."""
+    """Every document without the lines that an earlier line repeats up to a few edits."""
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     return line_dedup.remove_repeated_lines(docs)
 

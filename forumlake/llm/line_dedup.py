@@ -1,12 +1,18 @@
 """Removing lines that repeat, exactly or up to a few edits, across all documents.
 
-Lines within ``max_edits`` edits share one of ``max_edits + 1`` segments: each line is indexed by
+Two lines are similar if at most ``max_edits`` characters differ, or at most one word in ten.
+
+Short lines within ``max_edits`` edits share one of ``max_edits + 1`` segments: each is indexed by
 its segments and looks up the substrings that a partner's segments could equal, given both
-lengths.  Candidates are verified with a banded bit-parallel edit distance.
+lengths.  Lines with one edited word in ten share a run of unedited words, and in each run of that
+length both choose the same phrase as a key.  Candidates are verified with a banded bit-parallel
+edit distance, over characters or over words.
 """
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -16,17 +22,24 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forumlake.llm.components import connected_components
-from forumlake.llm.words import from_texts
+from forumlake.llm.words import from_texts, hash_all_words
 from forumlake.session import new_workspace
 
 #: Shorter lines (list marks, brackets, single words) repeat by nature and stay.
 LEAST_CHARS = 20
 MAX_EDITS = 2
+#: One edited word is allowed for so many words of the shorter line.
+WORDS_AN_EDIT = 10
+#: Words in a phrase that serves as a key.
+PHRASE = 5
 #: Ids sent to every task at most (8 bytes each); more are joined by a shuffle.
 BROADCAST_IDS = 2_000_000
 #: Lines that share a segment are compared in blocks of about this many.
 BLOCK_LINES = 1000
 SEED = 42  # of Spark's xxhash64
+#: Characters of scripts written without spaces (Thai, Lao, Burmese, Khmer, kana, Han) in UTF-8: each is a word.
+UNSPACED = re.compile(rb"(?:\xe0[\xb8-\xbb]|\xe1[\x80\x81\x9e\x9f]|[\xe3-\xe9][\x80-\xbf])[\x80-\xbf]")
+BAGS = 32
 
 
 def segments(length: int, max_edits: int) -> list[tuple[int, int]]:
@@ -97,17 +110,67 @@ def within_edits(a: str, b: str, most: int) -> bool:
     return True
 
 
+def _shared_run(words: int) -> int:
+    """Words that a line of so many words has in a row with every similar line that isn't longer."""
+    shortest = max(WORDS_AN_EDIT, words - words // WORDS_AN_EDIT)
+    return min(-(-(n - n // WORDS_AN_EDIT) // (n // WORDS_AN_EDIT + 1)) for n in range(shortest, max(words, shortest) + 1))
+
+
+#: Phrases in a row of which one becomes a key, by the number of words; all longer lines are as the last.
+_WINDOWS = np.array([_shared_run(n) - PHRASE + 1 for n in range(20 * WORDS_AN_EDIT)])
+
+
+def _words(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all lines, and the number of the line that each is from."""
+    return hash_all_words([x if x.isascii() else UNSPACED.sub(rb" \g<0> ", x) for x in lines])
+
+
+def phrase_keys(words: np.ndarray, line: np.ndarray, lines: int) -> tuple[np.ndarray, np.ndarray]:
+    """Keys of lines of WORDS_AN_EDIT words or more, and each key's line: the least phrase of every window.
+
+    A key holds for lines of about one length; a line near the next class of lengths has the keys of both.
+    """
+    if len(words) < PHRASE:
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    phrases = np.zeros(len(words) - PHRASE + 1, np.uint64)
+    for i in range(PHRASE):
+        phrases = (phrases ^ words[i : i + len(phrases)]) * np.uint64(0x9E3779B97F4A7C15)
+        phrases ^= phrases >> np.uint64(31)
+    length = np.bincount(line, minlength=lines)
+    window = np.where(length < WORDS_AN_EDIT, 0, _WINDOWS[np.minimum(length, len(_WINDOWS) - 1)])[line]
+    keys, owners, least = [], [], phrases
+    for size in range(1, int(_WINDOWS.max()) + 1):
+        if size > 1:
+            least = np.minimum(least[:-1], phrases[size - 1 :])
+        n = len(least)
+        if not n:
+            break
+        at = np.flatnonzero((window[:n] == size) & (line[:n] == line[size + PHRASE - 2 :][:n]))
+        at = at[np.append(True, (least[at[1:]] != least[at[:-1]]) | (line[at[1:]] != line[at[:-1]]))[: len(at)]]
+        keys.append(least[at])
+        owners.append(line[at])
+    key, owner = np.concatenate(keys), np.concatenate(owners)
+    own, longest = (np.floor(np.log(np.maximum(n, 1)) / np.log(1.5)).astype(np.uint64)[owner] for n in (length, length + length // WORDS_AN_EDIT))
+    both = own != longest
+    classes = np.concatenate([own, longest[both]]) * np.uint64(0xC2B2AE3D27D4EB4F)
+    return np.concatenate([key, key[both]]) ^ classes, np.concatenate([owner, owner[both]])
+
+
 def _keys(max_edits: int):
-    """Keys of every substring a line looks up; its own segments are among them, so similar lines share a key."""
+    """Keys of every line; similar lines share one."""
     places: dict[int, list] = {}
+    # An edited character changes two words at most, so from here on the words alone find all similar lines.
+    enough = 2 * max_edits * WORDS_AN_EDIT + max_edits
 
     def work(_: pa.RecordBatch, texts: list[bytes]) -> list:
-        keys, lines = [], []
-        for line in {line for text in texts for line in text.split(b"\n") if len(line) >= LEAST_CHARS}:
-            chars = line if line.isascii() else line.decode("utf-8", "replace")
+        lines = [x for x in {x for text in texts for x in text.split(b"\n")} if is_long(x)]
+        names = np.array([xxhash.xxh64_intdigest(x, SEED) for x in lines], np.uint64)
+        words, at = _words(lines)
+        by_phrase, owner = phrase_keys(words, at, len(lines))
+        keys, owners = [], []
+        for k in np.flatnonzero(np.bincount(at, minlength=len(lines)) < enough).tolist():
+            chars = lines[k] if lines[k].isascii() else lines[k].decode("utf-8", "replace")
             length = len(chars)
-            if length < LEAST_CHARS:
-                continue
             if length not in places:
                 if len(places) > 20_000:
                     places.clear()
@@ -116,24 +179,55 @@ def _keys(max_edits: int):
                 part = chars[start : start + size]
                 part = part if isinstance(part, bytes) else part.encode("utf-8", "replace")
                 keys.append(xxhash.xxh3_64_intdigest(part, other * 8 + i))
-            lines.extend([xxhash.xxh64_intdigest(line, SEED)] * len(places[length]))
-        return [np.array(keys, np.uint64).view(np.int64), np.array(lines, np.uint64).view(np.int64)]
+            owners.extend([k] * len(places[length]))
+        keys = np.concatenate([np.array(keys, np.uint64), by_phrase])
+        return [keys.view(np.int64), names[np.concatenate([np.array(owners, np.int64), owner])].view(np.int64)]
 
     return work
 
 
+def is_long(line: bytes) -> bool:
+    return len(line) >= LEAST_CHARS and (line.isascii() or len(line.decode("utf-8", "replace")) >= LEAST_CHARS)
+
+
+class Block:
+    """Lines to compare with each other."""
+
+    def __init__(self, texts: list[str], max_edits: int):
+        self.texts, self.max_edits = texts, max_edits
+        words, line = _words([x.encode("utf-8", "replace") for x in texts])
+        self.n_words = np.bincount(line, minlength=len(texts))
+        self.n_chars = np.array([len(x) for x in texts])
+        self.words = np.split(words, np.cumsum(self.n_words)[:-1])
+        bag = (words >> np.uint64(59)).astype(np.int64)
+        self.bags = np.bincount(line * BAGS + bag, minlength=len(texts) * BAGS).reshape(-1, BAGS).astype(np.int32)
+
+    def candidates(self, i: int, others: np.ndarray) -> np.ndarray:
+        """Those of ``others`` whose lengths and words, in any order, don't rule out that they are similar to line i."""
+        differ = np.abs(self.bags[others] - self.bags[i]).sum(axis=1)
+        by_words = differ <= 2 * (np.minimum(self.n_words[others], self.n_words[i]) // WORDS_AN_EDIT)
+        by_chars = (np.abs(self.n_chars[others] - self.n_chars[i]) <= self.max_edits) & (differ <= 4 * self.max_edits)
+        return others[by_words | by_chars]
+
+    def similar(self, i: int, j: int) -> bool:
+        edits = int(min(self.n_words[i], self.n_words[j])) // WORDS_AN_EDIT
+        if edits and within_edits(self.words[i].tolist(), self.words[j].tolist(), edits):
+            return True
+        return within_edits(self.texts[i], self.texts[j], self.max_edits)
+
+
 def _link_blocks(max_edits: int):
     """Pairs that connect the similar lines of each block; lines that hang together already aren't compared again."""
 
     def work(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for (_, low, high), block in rows.groupby(["key", "lo", "hi"], sort=False):
-            names, texts, chunk = block["line"].to_numpy(), block["chars"].to_list(), block["chunk"].to_numpy()
-            group = np.arange(len(block))
-            for i in range(1, len(block)):
+        for (_, low, high), rows_of_block in rows.groupby(["key", "lo", "hi"], sort=False):
+            names, chunk = rows_of_block["line"].to_numpy(), rows_of_block["chunk"].to_numpy()
+            block, group = Block(rows_of_block["chars"].to_list(), max_edits), np.arange(len(names))
+            for i in range(1, len(names)):
                 apart = np.flatnonzero(group[:i] != group[i])
-                for j in apart if low == high else apart[chunk[apart] != chunk[i]]:
-                    if group[j] != group[i] and within_edits(texts[i], texts[j], max_edits):
+                for j in block.candidates(i, apart if low == high else apart[chunk[apart] != chunk[i]]):
+                    if group[j] != group[i] and block.similar(i, j):
                         found.append((names[i], names[j]))
                         group[group == group[i]] = group[j]
         return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
@@ -142,8 +236,8 @@ def _link_blocks(max_edits: int):
 
 
 def similar_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
-    """``(a, b)``: hashes of lines of ``docs(text)`` at most ``max_edits`` edits apart, enough of them to
-    connect all lines that are linked by such steps."""
+    """``(a, b)``: hashes of similar lines of ``docs(text)``, enough of them to connect all lines that are
+    linked by such steps."""
     if max_edits > 7:
         raise ValueError("at most 7 edits")
     spark = docs.sparkSession
@@ -155,7 +249,9 @@ def similar_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     shared.where("line != before or line != after").select("key", "line").distinct().write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
 
-    sizes = shared.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / BLOCK_LINES).cast("int").alias("chunks"))
+    # Near copies share many keys: of the keys with the same lines, one is enough.
+    sizes = shared.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("line")).alias("lines"))
+    sizes = sizes.groupBy("n", "lines").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("n") / BLOCK_LINES).cast("int").alias("chunks"))
     members = shared.join(sizes, "key")
     members = members.withColumn("chunk", F.pmod(F.hash("line"), F.col("chunks")))
     members.write.parquet(f"{folder}/members")
@@ -178,7 +274,7 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, removed:
     """Every row of ``docs``, its ``text`` without lines that an earlier line already says, and their number.
 
     Lines of at least LEAST_CHARS characters belong together if they are equal or linked by steps
-    of at most ``max_edits`` edits; the one that comes first by doc_id and place stays.  No row is
+    of at most ``max_edits`` edited characters or one edited word in WORDS_AN_EDIT; the one that comes first by doc_id and place stays.  No row is
     dropped: a text made of repeated lines only becomes empty.  Null and empty texts stay as they
     are, rows with a null doc_id come first, and repeated rows are treated as one document.
     """

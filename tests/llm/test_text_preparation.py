@@ -151,6 +151,25 @@ def test_repeated_lines_go_but_the_first_stays(spark, odd, monkeypatch):
     assert line_dedup.remove_repeated_lines(odd.limit(0)).count() == 0
 
 
+def test_lines_with_a_few_other_words_are_repeats(spark):
+    rng = random.Random(12)
+    for n in [*range(10, 45), 60, 90, 130, 260]:
+        for _ in range(12):  # every pair within the limit shares a key
+            a = [f"w{rng.randrange(10**6)}" for _ in range(n)]
+            b, step = list(a), n // (n // 10 + 1)
+            for i in range(n // 10):
+                at = min((i + 1) * step + rng.randrange(2), len(b) - 1)
+                b[at : at + 1] = rng.choice([["x"], ["x"], [], [b[at], "x"]])
+            if distance(a, b) <= min(len(a), len(b)) // 10:
+                keys, line = line_dedup.phrase_keys(*line_dedup._words([" ".join(x).encode() for x in (a, b)]), 2)
+                assert set(keys[line == 0]) & set(keys[line == 1])
+    first = [sentence(rng, n) for n in (10, 25, 200)] + ["".join(chr(0x4E00 + rng.randrange(5000)) for _ in range(60))]
+    near = [first[0].replace(first[0].split()[4], "hippopotamus"), "Well " + first[1], first[2].replace("the", "these"), first[3][:20] + "日本語" + first[3][23:]]
+    other = " ".join(["another"] * 4 + first[1].split()[4:])
+    got = line_dedup.remove_repeated_lines(docs_of(spark, [*first, *near, other])).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == [*first, "", "", "", "", other]
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return byte_bpe.load_ranks(os.environ["TOKENIZER_DIR"])

@@ -25,7 +25,7 @@ from forumlake.llm.components import connected_components
 from forumlake.llm.words import from_texts, hash_all_words
 from forumlake.session import new_workspace
 
-#: Shorter lines (list marks, brackets, single words) repeat by nature and stay.
+#: Shorter lines (list marks, brackets, single words) repeat by nature: they only go with the lines around them.
 LEAST_CHARS = 20
 MAX_EDITS = 2
 #: One edited word is allowed for so many words of the shorter line.
@@ -270,12 +270,48 @@ def similar_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     return blocks.groupBy(group.alias("g")).applyInPandas(lambda _, rows: _link_blocks(max_edits)(rows), "a long, b long")
 
 
+def _all_lines(docs: DataFrame) -> DataFrame:
+    """A row for each line of ``docs(doc_id, t, text)`` that isn't empty.
+
+    ``number`` counts the long lines up to this one, ``n_long`` those of the text and ``n_lines``
+    all of its rows.
+    """
+    names = ["place", "number", "n_long", "n_lines"]
+    fields = [docs.schema["doc_id"], docs.schema["t"], T.StructField("line", T.LongType()), T.StructField("long", T.BooleanType())]
+    schema = T.StructType([*fields, *(T.StructField(x, T.IntegerType()) for x in names)])
+
+    def work(part: pa.RecordBatch, texts: list[bytes]) -> list:
+        owner, line, long, counts = [], [], [], []
+        for k, text in enumerate(texts):
+            found = [(place, x, is_long(x)) for place, x in enumerate(text.split(b"\n")) if x]
+            n_long, number = sum(x[2] for x in found), 0
+            for place, x, own in found:
+                number += own
+                owner.append(k)
+                line.append(xxhash.xxh64_intdigest(x, SEED))
+                long.append(own)
+                counts.append((place, number, n_long, len(found)))
+        take = pa.array(owner, pa.int64())
+        columns = np.array(counts, np.int32).reshape(-1, len(names)).T
+        return [part.column("doc_id").take(take), part.column("t").take(take), np.array(line, np.uint64).view(np.int64), long, *columns]
+
+    return from_texts(docs, ["doc_id", "t"], work, schema)
+
+
+def _later(some: DataFrame, lines: DataFrame) -> DataFrame:
+    """Those of ``some`` of the ``lines(group, at, ...)`` that aren't the first of their group."""
+    first = lines.groupBy("group").agg(F.min("at").alias("first"), F.max("at").alias("last"))
+    return some.join(first.where(~F.col("first").eqNullSafe(F.col("last"))), "group").where(~F.col("at").eqNullSafe(F.col("first")))
+
+
 def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, removed: str = "n_removed_lines") -> DataFrame:
     """Every row of ``docs``, its ``text`` without lines that an earlier line already says, and their number.
 
     Lines of at least LEAST_CHARS characters belong together if they are equal or linked by steps
-    of at most ``max_edits`` edited characters or one edited word in WORDS_AN_EDIT; the one that comes first by doc_id and place stays.  No row is
-    dropped: a text made of repeated lines only becomes empty.  Null and empty texts stay as they
+    of at most ``max_edits`` edited characters or one edited word in WORDS_AN_EDIT; the one that comes first by doc_id and place stays.  Shorter
+    lines are repeats if they are equal to an earlier one, and go if the long lines before and
+    after them go, or if every line of the text is a repeat.  No row is dropped: a text made of
+    repeated lines only becomes empty.  Null and empty texts stay as they
     are, rows with a null doc_id come first, and repeated rows are treated as one document.
     """
     spark = docs.sparkSession
@@ -284,20 +320,31 @@ def remove_repeated_lines(docs: DataFrame, max_edits: int = MAX_EDITS, removed:
     classes = spark.read.parquet(f"{folder}/classes")
 
     text = F.xxhash64("text")
-    split = docs.select("doc_id", text.alias("t"), F.posexplode(F.split("text", "\n")).alias("place", "chars"))
-    lines = split.where(F.length("chars") >= LEAST_CHARS).select("doc_id", "t", "place", F.xxhash64("chars").alias("line"))
-    grouped = lines.join(classes, lines["line"] == classes["node"], "left").select(
-        F.coalesce("component", "line").alias("group"), F.struct("doc_id", "t", "place").alias("at")
+    rows = _all_lines(docs.select("doc_id", text.alias("t"), "text"))
+    grouped = rows.join(classes, rows["line"] == classes["node"], "left").select(
+        "long", F.coalesce("component", "line").alias("group"), F.struct("doc_id", "t", "place").alias("at"), "number", "n_long", "n_lines"
     )
-    grouped.write.parquet(f"{folder}/lines")
-    grouped = spark.read.parquet(f"{folder}/lines")
-    first = grouped.groupBy("group").agg(F.min("at").alias("first"), F.max("at").alias("last"))
-    later = grouped.join(first.where(~F.col("first").eqNullSafe(F.col("last"))), "group").where(~F.col("at").eqNullSafe(F.col("first")))
-    gone = later.groupBy(F.col("at.doc_id").alias("_id"), F.col("at.t").alias("_t")).agg(F.collect_set("at.place").alias("_gone"))
+    grouped.write.partitionBy("long").parquet(f"{folder}/lines")
+    lines = spark.read.schema(grouped.schema).parquet(f"{folder}/lines")
+    long, short = lines.where("long"), lines.where("not long")
+    document = [F.col("at.doc_id").alias("_id"), F.col("at.t").alias("_t")]
+    _later(long, long).select(*document, "at.place", "number", "n_lines").write.parquet(f"{folder}/long")
+    long = spark.read.parquet(f"{folder}/long")
+
+    around = long.groupBy("_id", "_t").agg(F.collect_set("number").alias("numbers"))
+    beside = short.join(around, F.col("at.doc_id").eqNullSafe(F.col("_id")) & (F.col("at.t") == F.col("_t")), "left").drop("_id", "_t")
+    between = F.coalesce(F.array_contains("numbers", F.col("number")) & F.array_contains("numbers", F.col("number") + 1), F.lit(False))
+    beside = beside.withColumn("goes", between).where(F.col("goes") | (F.coalesce(F.size("numbers"), F.lit(0)) == F.col("n_long")))
+    short = _later(beside, short).select(*document, "at.place", "n_lines", "goes")
+    repeats = long.select("_id", "_t", "place", "n_lines", F.lit(True).alias("goes")).union(short)
+    gone = repeats.groupBy("_id", "_t").agg(
+        F.collect_set(F.when(F.col("goes"), F.col("place"))).alias("_gone"),
+        (F.size(F.collect_set("place")) == F.max("n_lines")).alias("_all"),
+    ).where("_all or size(_gone) > 0")
 
     joined = docs.join(gone, docs["doc_id"].eqNullSafe(F.col("_id")) & (text == F.col("_t")), "left")
     kept = F.array_join(F.filter(F.split("text", "\n"), lambda _, i: ~F.array_contains("_gone", i)), "\n")
-    new_text = F.when(F.col("_gone").isNull(), F.col("text")).otherwise(kept)
-    number = F.coalesce(F.size("_gone"), F.lit(0))
+    new_text = F.when(F.col("_gone").isNull(), F.col("text")).when(F.col("_all"), F.lit("")).otherwise(kept)
+    number = F.when(F.col("_all"), F.size(F.split("text", "\n"))).otherwise(F.size("_gone"))
     columns = [new_text.alias("text") if c == "text" else docs[c] for c in docs.columns]
     return joined.select(*columns, F.when(F.col("_gone").isNull(), 0).otherwise(number).cast("long").alias(removed))

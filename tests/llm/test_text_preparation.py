@@ -170,6 +170,14 @@ def test_lines_with_a_few_other_words_are_repeats(spark):
     assert [r["text"] for r in got] == [*first, "", "", "", "", other]
 
 
+def test_short_lines_go_with_the_lines_around_them(spark):
+    a, b, own = "The first made-up line of some length.", "Another line, which is as long as that.", "Nobody else has written this sentence."
+    texts = [f"{a}\nYes.\n{b}\nNo.", f"{a}\nYes.\n{b}\n\nNo.", f"{own}\n{a}\nYes.\n{b}\nNo.", f"{a}\nNew.\n{b}", "No.\nYes.", "No.\nMaybe."]
+    got = line_dedup.remove_repeated_lines(docs_of(spark, texts)).orderBy("doc_id").collect()
+    assert [r["text"] for r in got] == [texts[0], "", f"{own}\nNo.", "New.", "", texts[5]]
+    assert [r["n_removed_lines"] for r in got] == [0, 5, 3, 2, 2, 0]
+
+
 @pytest.fixture(scope="module")
 def ranks():
     return byte_bpe.load_ranks(os.environ["TOKENIZER_DIR"])

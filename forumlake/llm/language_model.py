@@ -2,7 +2,8 @@
 
 The filter holds each n-gram of one or two words once for every level of its quantised count.
 A count is read back by asking for level after level until one is missing, and the counts
-give an interpolated, smoothed probability.  The filter has a fixed size and is broadcast.
+give an interpolated, smoothed probability.  The filter grows with its n-grams: it is cut into
+parts of bounded size, and each part gets the questions about its own n-grams by a shuffle.
 """
 
 from __future__ import annotations
@@ -22,15 +23,16 @@ from forumlake.session import new_workspace
 
 #: Counts of one level differ by less than this factor.
 LEVEL_BASE = 1.5
-#: The filter's parts; an n-gram lies in the part that its hash begins with.
-PARTS = 256
-FILTER_BYTES = 64 << 20
+#: Bytes of training text for each part of the filter.
+PART_BYTES = 4 << 20
 BITS_PER_KEY = 12
 #: Word pairs seen less often than this are left to the single-word estimate.
 LEAST_PAIR_COUNT = 2
 PAIR_WEIGHT = 0.2
 #: Words whose exact counts are broadcast at most; the others' counts are joined.
 FREQUENT_WORDS = 1 << 19
+#: Texts whose n-grams are looked up together.
+SLICE_ROWS = 1000
 #: Tokens whose counts a task combines before it passes them on.
 TOKENS_AT_A_TIME = 4_000_000
 
@@ -76,13 +78,18 @@ def _previous(words: np.ndarray) -> np.ndarray:
     return before
 
 
-def count_ngrams(docs: DataFrame) -> DataFrame:
-    """``(h, n)``: how often each word and each pair of neighbouring words occurs in ``docs(text)``."""
+def part_of(h: np.ndarray, parts: int) -> np.ndarray:
+    """The part of the filter that holds each n-gram."""
+    return ((h >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
+
+
+def count_ngrams(docs: DataFrame, parts: int) -> DataFrame:
+    """``(part, h, n)``: how often each word and each pair of neighbouring words occurs in some of ``docs(text)``."""
 
     def combine(waiting: list[np.ndarray]) -> pa.RecordBatch:
         words = np.concatenate(waiting)
         found, n = np.unique(np.concatenate([words, pairs(words, _previous(words))]), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(n, pa.int64())], names=["h", "n"])
+        return pa.RecordBatch.from_arrays([pa.array(part_of(found, parts)), pa.array(found.view(np.int64)), pa.array(n, pa.int64())], names=["part", "h", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -97,11 +104,11 @@ def count_ngrams(docs: DataFrame) -> DataFrame:
         if waiting:
             yield combine(waiting)
 
-    return docs.select("text").mapInArrow(run, "h long, n long").groupBy("h").agg(F.sum("n").alias("n"))
+    return docs.select("text").mapInArrow(run, "part int, h long, n long")
 
 
 def _places(h: np.ndarray, level: int, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """The 64-bit cell of the n-grams' part that holds a level, and the bits set there."""
+    """The 64-bit cell of an n-gram's part that holds a level, and the bits set there."""
     x = (h + np.uint64((level + 1) * int(_B) % 2**64)) * _A
     x ^= x >> np.uint64(29)
     x *= _B
@@ -112,33 +119,47 @@ def _places(h: np.ndarray, level: int, width: int) -> tuple[np.ndarray, np.ndarr
     return (x >> np.uint64(32)) % np.uint64(width), bits
 
 
+def fill_cells(h: np.ndarray, top: np.ndarray) -> np.ndarray:
+    """A part of the filter that holds each n-gram at all levels up to its own."""
+    cells = np.zeros(max(8, -(-int((top + 1).sum()) * BITS_PER_KEY // 64)), np.uint64)
+    for level in range(int(top.max(initial=-1)) + 1):
+        cell, bits = _places(h[top >= level], level, len(cells))
+        np.bitwise_or.at(cells, cell.astype(np.int64), bits)
+    return cells
+
+
+def read_levels(cells: np.ndarray, h: np.ndarray) -> np.ndarray:
+    """The highest level that a part of the filter holds for each n-gram, -1 for none."""
+    out, alive, level = np.full(len(h), -1, np.int32), np.arange(len(h)), 0
+    while len(alive):
+        cell, bits = _places(h[alive], level, len(cells))
+        alive = alive[cells[cell.astype(np.int64)] & bits == bits]
+        out[alive] = level
+        level += 1
+    return out
+
+
 @dataclass
-class CountFilter:
-    """``cells`` by part; ``word_counts`` and ``pair_counts``: the mean count of each level."""
+class Levels:
+    """What the filter holds of some n-grams, ordered by hash."""
 
-    cells: np.ndarray
-    word_counts: np.ndarray
-    pair_counts: np.ndarray
+    h: np.ndarray
+    level: np.ndarray
 
-    def levels(self, h: np.ndarray) -> np.ndarray:
-        """The highest level that the filter holds for each n-gram, -1 for none."""
-        out = np.full(len(h), -1, np.int64)
-        alive = np.arange(len(h))
-        part = (h >> np.uint64(56)).astype(np.int64)
-        for level in range(max(len(self.word_counts), len(self.pair_counts))):
-            cell, bits = _places(h[alive], level, self.cells.shape[1])
-            alive = alive[self.cells[part[alive], cell.astype(np.int64)] & bits == bits]
-            if not len(alive):
-                break
-            out[alive] = level
-        return out
+    def counts(self, h: np.ndarray, by_level: np.ndarray) -> np.ndarray:
+        """The mean count of each n-gram's level, 0 for none."""
+        if not len(self.h):
+            return np.zeros(len(h))
+        place = np.minimum(np.searchsorted(self.h, h), len(self.h) - 1)
+        return np.where(self.h[place] == h, by_level[np.minimum(self.level[place], len(by_level) - 1)], 0.0)
 
 
 @dataclass
 class Model:
-    """What scoring needs.  ``frequent`` and ``frequent_counts``: exact counts of the most frequent words, ordered by hash."""
+    """What scoring needs besides the filter.  ``word_counts`` and ``pair_counts``: the mean count of each level; ``frequent`` and ``frequent_counts``: exact counts of the most frequent words, ordered by hash."""
 
-    filter: CountFilter
+    word_counts: np.ndarray
+    pair_counts: np.ndarray
     frequent: np.ndarray
     frequent_counts: np.ndarray
     train_tokens: int
@@ -153,40 +174,55 @@ class Model:
         place = np.minimum(np.searchsorted(self.frequent, each), len(self.frequent) - 1)
         return np.where(self.frequent[place] == each, self.frequent_counts[place], 0)
 
-    def token_scores(self, found: Tokens) -> np.ndarray:
+    def token_scores(self, found: Tokens, levels: Levels) -> np.ndarray:
         """log10 of each token's probability after the token before it."""
         at, words = found.at, found.each[found.at]
-        level = self.filter.levels(found.each)
-        counts = np.where(level < 0, 0.0, self.filter.word_counts[np.clip(level, 0, len(self.filter.word_counts) - 1)])
+        counts = levels.counts(found.each, self.word_counts)
         alone = np.where(counts > 0, np.maximum(counts - self.discount, 1e-3) / self.train_tokens, self.unseen)
         before = _previous(words)
         texts = counts[np.searchsorted(found.each, END)]  # as many texts start as end
         context = np.where(before == START, texts, np.roll(counts[at], 1))
-        level = self.filter.levels(pairs(words, before))
-        seen = np.where(level < 0, 0.0, self.filter.pair_counts[np.clip(level, 0, len(self.filter.pair_counts) - 1)])
+        seen = levels.counts(pairs(words, before), self.pair_counts)
         after = np.minimum(1.0, seen / np.maximum(context, 1.0))
         return np.log10((1 - PAIR_WEIGHT) * alone[at] + PAIR_WEIGHT * after)
 
 
-def learn(docs: DataFrame) -> tuple[Model, DataFrame]:
-    """The model of ``docs(text)`` and the table ``(h, n)`` of exact word counts.
+def _fill_part(table: pa.Table) -> pa.Table:
+    """The cells of a part, its words with their counts, and how many n-grams and tokens each level has."""
+    h, n = table["h"].to_numpy().view(np.uint64), table["n"].to_numpy()
+    order = np.argsort(h)
+    h, n = h[order], n[order]
+    first = np.flatnonzero(np.append(True, h[1:] != h[:-1]))
+    h, n = h[first], np.add.reduceat(n, first)
+    is_pair = h & np.uint64(1) == 1
+    kept = ~is_pair | (n >= LEAST_PAIR_COUNT)
+    h, n, is_pair = h[kept], n[kept], is_pair[kept]
+    level = np.maximum(np.floor(np.log(n + 1e-9) / np.log(LEVEL_BASE)), 0).astype(np.int32)
+    part = table["part"][0].as_py()
+    rows = [{"kind": "cells", "part": part, "cells": fill_cells(h, level).tobytes()}]
+    for pair in (False, True):
+        types, tokens = np.bincount(level[is_pair == pair]), np.bincount(level[is_pair == pair], n[is_pair == pair])
+        rows += [{"kind": "level", "pair": pair, "level": k, "types": int(types[k]), "n": int(tokens[k])} for k in np.flatnonzero(types).tolist()]
+    words = pa.table({"kind": ["word"] * int((~is_pair).sum()), "h": h[~is_pair].view(np.int64), "n": n[~is_pair], "level": level[~is_pair]})
+    return pa.concat_tables([pa.Table.from_pylist(rows, _MODEL), pa.table({f.name: words[f.name].cast(f.type) if f.name in words.column_names else pa.nulls(len(words), f.type) for f in _MODEL}, _MODEL)])
+
 
-    If the n-grams outgrow the filter, the rarest levels are left out, and words without a level
-    share the probability of unseen ones.
-    """
+_MODEL = pa.schema(
+    [("part", pa.int32()), ("cells", pa.binary()), ("pair", pa.bool_()), ("types", pa.int64()), ("h", pa.int64()), ("n", pa.int64()), ("level", pa.int32()), ("kind", pa.string())]
+)
+
+
+def learn(docs: DataFrame) -> tuple[Model, DataFrame, int, DataFrame]:
+    """The model of ``docs(text)``, its filter ``(part, cells)``, the number of parts, and exact counts ``(h, n)`` of less frequent words."""
     spark = docs.sparkSession
     folder = new_workspace(spark, "ngrams")
-    level = F.floor(F.log(F.col("n") + 1e-9) / F.log(F.lit(LEVEL_BASE))).cast("int")
-    is_pair = F.col("h").bitwiseAND(F.lit(1)) == 1
-    counted = count_ngrams(docs).where(~is_pair | (F.col("n") >= LEAST_PAIR_COUNT))
-    counted.select("h", "n", is_pair.alias("pair"), F.greatest(level, F.lit(0)).alias("level")).write.partitionBy("pair").parquet(folder)
-    table = spark.read.schema("h long, n long, level int, pair boolean").parquet(folder)
+    parts = 1 + (docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // PART_BYTES
+    schema = "part int, cells binary, pair boolean, types long, h long, n long, level int, kind string"
+    count_ngrams(docs, parts).groupBy("part").applyInArrow(_fill_part, schema).write.partitionBy("kind").parquet(folder)
+    table = spark.read.schema(schema).parquet(folder)
     # One row per level and order: a few hundred at most.
-    sizes = table.groupBy("pair", "level").agg(F.count(F.lit(1)).alias("types"), F.sum("n").alias("tokens")).toPandas()
+    sizes = table.where("kind = 'level'").groupBy("pair", "level").agg(F.sum("types").alias("types"), F.sum("n").alias("tokens")).toPandas()
 
-    room, lowest = FILTER_BYTES * 8 // BITS_PER_KEY, 0
-    while ((sizes["level"] + 1) * sizes["types"])[sizes["level"] >= lowest].sum() > room:
-        lowest += 1
     means = {}
     for pair in (False, True):
         some = sizes[(sizes["pair"] == pair)].set_index("level")
@@ -196,34 +232,41 @@ def learn(docs: DataFrame) -> tuple[Model, DataFrame]:
     total, types = int(words["tokens"].sum()), int(words["types"].sum())
     once, twice = (int(words["types"][words["level"] == k].sum()) for k in (0, 1))
     discount = (once + 1) / (once + 2 * twice + 2)
-    kept = words[words["level"] >= lowest]
-    unseen = (discount * kept["types"].sum() + total - kept["tokens"].sum() + 1) / (total + 1)
-
-    keys = int(((sizes["level"] + 1) * sizes["types"])[sizes["level"] >= lowest].sum())
-    width = max(8, -(-keys * BITS_PER_KEY // (64 * PARTS)))
-
-    def fill(rows: pd.DataFrame) -> pd.DataFrame:
-        cells, h, top = np.zeros(width, np.uint64), rows["h"].to_numpy().view(np.uint64), rows["level"].to_numpy()
-        for level in range(top.max() + 1):
-            cell, bits = _places(h[top >= level], level, width)
-            np.bitwise_or.at(cells, cell.astype(np.int64), bits)
-        return pd.DataFrame({"part": [int(h[0] >> np.uint64(56))], "cells": [cells.tobytes()]})
-
-    part = F.shiftrightunsigned("h", 56)
-    filled = table.where(F.col("level") >= lowest).select("h", "level", part.alias("part")).groupBy("part").applyInPandas(fill, "part int, cells binary")
-    cells = np.zeros((PARTS, width), np.uint64)
-    for row in filled.toLocalIterator():  # FILTER_BYTES in all
-        cells[row["part"]] = np.frombuffer(row["cells"], np.uint64)
-
-    exact = table.where("not pair").select("h", "n", "level")
+    unseen = (discount * types + 1) / (total + 1)
+
+    exact = table.where("kind = 'word'").select("h", "n", "level")
     frequent = 0
     while words["types"][words["level"] >= frequent].sum() > FREQUENT_WORDS:
         frequent += 1
     top = exact.where(F.col("level") >= frequent).select("h", "n").toArrow()
     h, n = top["h"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(h)
-    model = Model(CountFilter(cells, means[False], means[True]), h[order], n[order], total, types, discount, float(unseen))
-    return model, exact.where(F.col("level") < frequent).select("h", "n")
+    model = Model(means[False], means[True], h[order], n[order], total, types, discount, float(unseen))
+    return model, table.where("kind = 'cells'").select("part", "cells"), parts, exact.where(F.col("level") < frequent).select("h", "n")
+
+
+def look_up(docs: DataFrame, cells: DataFrame, parts: int) -> DataFrame:
+    """``(slice, h, level)`` of the n-grams in each slice of ``docs(slice, text)`` that the filter holds."""
+
+    def ask(part: pa.RecordBatch, texts: list[bytes]) -> list:
+        of, names, found = part.column("slice").to_numpy(), [], []
+        for name in np.unique(of):
+            words = word_tokens([texts[i] for i in np.flatnonzero(of == name)])[0]
+            found.append(np.unique(np.concatenate([words, pairs(words, _previous(words))])))
+            names.append(np.full(len(found[-1]), name))
+        names, h = np.concatenate([np.zeros(0, np.int64), *names]), np.concatenate([np.zeros(0, np.uint64), *found])
+        return [names, part_of(h, parts), h.view(np.int64)]
+
+    def answer(asked: pa.Table, part: pa.Table) -> pa.Table:
+        h = asked["h"].to_numpy().view(np.uint64)
+        level = np.full(len(h), -1, np.int32)
+        if len(part):
+            level = read_levels(np.frombuffer(part["cells"][0].as_py(), np.uint64), h)
+        return pa.table({"slice": asked["slice"], "h": asked["h"], "level": level}).filter(pa.array(level >= 0))
+
+    schema = T.StructType([T.StructField("slice", T.LongType()), T.StructField("part", T.IntegerType()), T.StructField("h", T.LongType())])
+    asked = from_texts(docs, ["slice"], ask, schema)
+    return asked.groupBy("part").cogroup(cells.groupBy("part")).applyInArrow(answer, "slice long, h long, level int")
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -237,7 +280,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     """
     spark = docs.sparkSession
     marked = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
-    model, others = learn(marked.where("not held_out"))
+    model, cells, parts, others = learn(marked.where("not held_out"))
     shared = spark.sparkContext.broadcast(model)
     folder = new_workspace(spark, "scores")
     schema = T.StructType(
@@ -248,32 +291,39 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         ]
     )
 
-    def work(part: pa.RecordBatch, texts: list[bytes]) -> list:
+    def work(part: pa.Table, found_levels: pa.Table) -> pa.Table:
         """A row of sums for each text, and a row for each of its words that isn't among the frequent ones."""
+        texts = [x or b"" for x in part["text"].cast(pa.binary()).to_pylist()]
         m, found, n = shared.value, Tokens.of(texts), len(texts)
+        h, level = found_levels["h"].to_numpy().view(np.uint64), found_levels["level"].to_numpy()
+        order = np.argsort(h)
         exact = m.exact_counts(found.each)
         known, logs = exact[found.at] > 0, np.log10(exact + 1.0)[found.at]
-        sums = [np.bincount(found.text, x, n) for x in (np.ones(len(known)), known, logs, m.token_scores(found))]
+        sums = [np.bincount(found.text, x, n) for x in (np.ones(len(known)), known, logs, m.token_scores(found, Levels(h[order], level[order])))]
         width = len(found.each)
         rare, times = np.unique(found.text[~known] * width + found.at[~known], return_counts=True)
         owner = np.concatenate([np.arange(n), rare // width])
         none = np.zeros(len(rare))
         hashes = pa.array(np.concatenate([np.zeros(n, np.int64), found.each[rare % width].view(np.int64)]), mask=np.arange(len(owner)) < n)
         take = pa.array(owner)
-        return [
-            *(part.column(x).take(take) for x in ("doc_id", "held_out", "row")), hashes,
+        columns = [
+            *(part[x].take(take) for x in ("doc_id", "held_out", "row")), hashes,
             np.concatenate([sums[0], times]).astype(np.int64), np.concatenate([sums[1], none]).astype(np.int64),
             np.concatenate([sums[2], none]), np.concatenate([sums[3], none]),
         ]
+        return pa.table(columns, schema.names)
 
     numbered = marked.withColumn("row", F.monotonically_increasing_id())
-    from_texts(numbered, ["doc_id", "held_out", "row"], work, schema).write.parquet(folder)
-    parts = spark.read.parquet(folder)
-    rare = parts.where("h is not null").select("row", "h", "times").join(others, "h")
+    numbered.withColumn("slice", F.floor(F.col("row") / SLICE_ROWS)).write.parquet(f"{folder}/texts")
+    texts = spark.read.parquet(f"{folder}/texts")
+    levels = look_up(texts, cells, parts)
+    texts.groupBy("slice").cogroup(levels.groupBy("slice")).applyInArrow(work, schema).write.parquet(f"{folder}/sums")
+    sums = spark.read.parquet(f"{folder}/sums")
+    rare = sums.where("h is not null").select("row", "h", "times").join(others, "h")
     joined = rare.select("row", F.col("times").alias("known"), (F.col("times") * F.log10(F.col("n") + 1)).alias("logs"))
     looked_up = joined.groupBy("row").agg(F.sum("known").alias("more_known"), F.sum("logs").alias("more_logs"))
     every = F.log10(F.lit(float(model.train_tokens + model.train_words + 1)))
-    return parts.where("h is null").join(looked_up, "row", "left").select(
+    return sums.where("h is null").join(looked_up, "row", "left").select(
         "doc_id", "held_out", F.col("times").alias("n_tokens"), (F.col("known") + F.coalesce("more_known", F.lit(0))).alias("n_known"),
         F.lit(model.train_tokens).cast("long").alias("train_tokens"),
         (F.col("logs") + F.coalesce("more_logs", F.lit(0.0)) - F.col("times") * every).alias("base_score"), "score",

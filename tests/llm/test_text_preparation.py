@@ -220,6 +220,20 @@ def test_language_model_base_is_exact_and_model_is_better(spark, odd, monkeypatc
     assert language_model.score_documents(odd.limit(0), F.lit(False)).count() == 0
 
 
+def test_count_filter_grows_with_its_ngrams(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "PART_BYTES", 2000)
+    rng = random.Random(13)
+    docs = docs_of(spark, [sentence(rng, 60) for _ in range(60)] * 2).withColumn("slice", F.col("doc_id") % 3)
+    _, cells, parts, _ = language_model.learn(docs)
+    assert parts > 20 and cells.count() == parts
+    words = language_model.word_tokens([r["text"].encode() for r in docs.collect()])[0]
+    ngrams = np.concatenate([words, language_model.pairs(words, language_model._previous(words))]).view(np.int64)
+    least = {h: math.floor(math.log(n + 1e-9, 1.5)) for h, n in Counter(ngrams.tolist()).items()}
+    found = {r["h"]: r["level"] for r in language_model.look_up(docs, cells, parts).collect()}
+    assert found.keys() == least.keys() and all(found[h] >= least[h] for h in least)
+    assert np.mean([found[h] == least[h] for h in least]) > 0.9
+
+
 def labelled_texts(spark, spoil):
     rng = random.Random(9)
     texts = [sentence(rng, rng.randint(30, 90)).capitalize() + "." for _ in range(300)]

@@ -26,8 +26,6 @@ LEVEL_BASE = 1.5
 #: Bytes of training text for each part of the filter.
 PART_BYTES = 4 << 20
 BITS_PER_KEY = 12
-#: Word pairs seen less often than this are left to the single-word estimate.
-LEAST_PAIR_COUNT = 2
 PAIR_WEIGHT = 0.2
 #: Words whose exact counts are broadcast at most; the others' counts are joined.
 FREQUENT_WORDS = 1 << 19
@@ -195,8 +193,6 @@ def _fill_part(table: pa.Table) -> pa.Table:
     first = np.flatnonzero(np.append(True, h[1:] != h[:-1]))
     h, n = h[first], np.add.reduceat(n, first)
     is_pair = h & np.uint64(1) == 1
-    kept = ~is_pair | (n >= LEAST_PAIR_COUNT)
-    h, n, is_pair = h[kept], n[kept], is_pair[kept]
     level = np.maximum(np.floor(np.log(n + 1e-9) / np.log(LEVEL_BASE)), 0).astype(np.int32)
     part = table["part"][0].as_py()
     rows = [{"kind": "cells", "part": part, "cells": fill_cells(h, level).tobytes()}]

@@ -203,7 +203,7 @@ def test_tree_encoding_equals_plain_encoding(spark, odd, ranks, monkeypatch):
 def test_language_model_base_is_exact_and_model_is_better(spark, odd, monkeypatch):
     monkeypatch.setattr(language_model, "FREQUENT_WORDS", 20)  # so that most words are joined
     rng = random.Random(8)
-    texts = [sentence(rng, 40) for _ in range(30)] * 2  # pairs of words count from their second occurrence
+    texts = [sentence(rng, 40) for _ in range(30)] * 2
     docs = docs_of(spark, texts + texts[:10] + [None, "Zebra zebra", ""])
     got = {r["doc_id"]: r for r in language_model.score_documents(docs, F.col("doc_id") >= 60).collect()}
     counts = Counter(w for t in texts for w in [*t.lower().split(), None])
@@ -223,7 +223,7 @@ def test_language_model_base_is_exact_and_model_is_better(spark, odd, monkeypatc
 def test_count_filter_grows_with_its_ngrams(spark, monkeypatch):
     monkeypatch.setattr(language_model, "PART_BYTES", 2000)
     rng = random.Random(13)
-    docs = docs_of(spark, [sentence(rng, 60) for _ in range(60)] * 2).withColumn("slice", F.col("doc_id") % 3)
+    docs = docs_of(spark, [sentence(rng, 60) for _ in range(60)]).withColumn("slice", F.col("doc_id") % 3)
     _, cells, parts, _ = language_model.learn(docs)
     assert parts > 20 and cells.count() == parts
     words = language_model.word_tokens([r["text"].encode() for r in docs.collect()])[0]
@@ -234,6 +234,12 @@ def test_count_filter_grows_with_its_ngrams(spark, monkeypatch):
     assert np.mean([found[h] == least[h] for h in least]) > 0.9
 
 
+def test_word_pairs_seen_once_count(spark):
+    docs = docs_of(spark, ["red fish swim", "blue birds sing", "red fish", "red birds"])
+    got = {r["doc_id"]: r for r in language_model.score_documents(docs, F.col("doc_id") >= 2).collect()}
+    assert got[2]["base_score"] == pytest.approx(got[3]["base_score"]) and got[2]["score"] > got[3]["score"] + 0.1
+
+
 def labelled_texts(spark, spoil):
     rng = random.Random(9)
     texts = [sentence(rng, rng.randint(30, 90)).capitalize() + "." for _ in range(300)]

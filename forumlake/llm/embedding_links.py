@@ -139,6 +139,11 @@ def near_duplicates(vectors: DataFrame, least: float = 0.93, bits: int = 64, tab
     return linked.union(alone).withColumn("kept", F.coalesce(F.col("vec_id") == F.col("component_id"), F.lit(True)))
 
 
+def number_of_groups(entries: DataFrame, block: int) -> int:
+    """Groups of about ``block`` rows for ``entries(n, chunks)``: each of n rows meets every chunk of its entry."""
+    return max(1, (entries.agg(F.sum(F.col("n") * F.col("chunks"))).first()[0] or 0) // block)
+
+
 def _links(distinct: DataFrame, seen: pd.DataFrame, least: float, bits: int, tables: int) -> DataFrame:
     """Per compared vector and table entry: links found, and the smallest id it hangs together with there."""
     size = int(seen["size"].mode()[0])
@@ -159,13 +164,15 @@ def _links(distinct: DataFrame, seen: pd.DataFrame, least: float, bits: int, tab
     coded = distinct.mapInPandas(encode, schema)
     entries = coded.select("*", F.posexplode("code").alias("t", "part"))
     # One row per table entry: at most tables * 2^(bits / tables) rows.
-    counted = entries.groupBy("t", "part").agg(F.ceil(F.count(F.lit(1)) / BLOCK_ROWS).cast("int").alias("chunks"))
-    dealt = entries.join(counted, ["t", "part"]).withColumn("chunk", F.pmod(F.xxhash64("rep_id"), F.col("chunks")).cast("int"))
+    folder = new_workspace(distinct.sparkSession, "table-entries")
+    entries.groupBy("t", "part").agg(F.count(F.lit(1)).alias("n")).withColumn("chunks", F.ceil(F.col("n") / BLOCK_ROWS).cast("int")).write.parquet(folder)
+    counted = distinct.sparkSession.read.parquet(folder)
+    dealt = entries.join(counted.drop("n"), ["t", "part"]).withColumn("chunk", F.pmod(F.xxhash64("rep_id"), F.col("chunks")).cast("int"))
     blocks = dealt.select("*", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other")).select(
         "rep_id", "label", "size", "v", "copies", "code", "t", "part", "chunk",
         F.least("chunk", "other").alias("lo"), F.greatest("chunk", "other").alias("hi"),
     )
-    groups = max(1, distinct.count() * tables // BLOCK_ROWS)
+    groups = number_of_groups(counted, BLOCK_ROWS)
     group = F.pmod(F.xxhash64("t", "part", "lo", "hi"), F.lit(groups))
     return blocks.groupBy(group.alias("g")).applyInPandas(
         lambda _, rows: _compare_blocks(least)(rows), "rep_id long, links long, nearest long"

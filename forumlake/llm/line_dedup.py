@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from forumlake.llm.components import connected_components
+from forumlake.llm.embedding_links import number_of_groups
 from forumlake.llm.words import from_texts, hash_all_words
 from forumlake.session import new_workspace
 
@@ -265,7 +266,7 @@ def similar_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     blocks = members.join(lines, "line").select("*", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other")).select(
         "key", "line", "chars", "chunk", F.least("chunk", "other").alias("lo"), F.greatest("chunk", "other").alias("hi")
     )
-    groups = max(1, members.count() // BLOCK_LINES)
+    groups = number_of_groups(members.select(F.lit(1).alias("n"), "chunks"), BLOCK_LINES)
     group = F.pmod(F.xxhash64("key", "lo", "hi"), F.lit(groups))
     return blocks.groupBy(group.alias("g")).applyInPandas(lambda _, rows: _link_blocks(max_edits)(rows), "a long, b long")
 

@@ -86,6 +86,12 @@ def test_embeddings_match_brute_force(spark, monkeypatch):
     assert np.mean([got[i]["component_id"] == same[i] for i in range(len(x))]) > 0.95
 
 
+def test_groups_count_rows_as_often_as_they_are_compared(spark):
+    entries = spark.createDataFrame([(9000, 9), (1000, 1)], "n long, chunks int")
+    assert embedding_links.number_of_groups(entries, 1000) == 82
+    assert embedding_links.number_of_groups(entries.limit(0), 1000) == 1
+
+
 def test_simhash_matches_brute_force(spark, odd):
     rng = random.Random(4)
     texts = [sentence(rng, 60) for _ in range(80)]

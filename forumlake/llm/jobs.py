@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlake.llm import byte_bpe, chat_trees, embedding_links, language_model, line_dedup, mixing
-from forumlake.llm import quality_classifier, quality_rules, simhash, toxicity
+from forumlake.llm import quality_classifier, quality_rules, simhash, source_divergence, toxicity
 from forumlake.llm.labels import fold, labelled
 from forumlake.sources.tables import read_table
 
@@ -88,3 +88,8 @@ def chat_digests(turns: DataFrame) -> DataFrame:
         F.length("learned").cast("long").alias("loss_chars"), F.sha2("learned", 256).alias("loss_sha256"),
         F.length("formatted").cast("long").alias("formatted_chars"),
     )
+
+
+def source_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the words of each source are from those of other sources and of its language, and by which terms."""
+    return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))

@@ -7,8 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forumlake.llm import byte_bpe, chat_trees, embedding_links, language_model, line_dedup, mixing
-from forumlake.llm import quality_classifier, quality_rules, simhash, source_divergence, toxicity
+from forumlake.llm import byte_bpe, chat_trees, embedding_links, exact_search, language_model, line_dedup, mixing
+from forumlake.llm import quality_classifier, quality_rules, simhash, source_divergence, toxicity, whitening
 from forumlake.llm.labels import fold, labelled
 from forumlake.sources.tables import read_table
 
@@ -93,3 +93,14 @@ def chat_digests(turns: DataFrame) -> DataFrame:
 def source_vocabularies(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the words of each source are from those of other sources and of its language, and by which terms."""
     return source_divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every vector along the 16 main axes of all distinct ones, with unit variance on each."""
+    return whitening.whiten(read_table(spark, data_dir, "embeddings"), components=16)
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every twentieth vector the 20 others with the largest inner products."""
+    vectors = read_table(spark, data_dir, "embeddings")
+    return exact_search.top_matches(vectors, vectors.where("vec_id % 20 = 0"), k=20)

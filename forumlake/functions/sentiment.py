@@ -3,10 +3,13 @@
 A scorer adds two columns to a DataFrame: ``sentiment_label`` ('negative',
 'neutral' or 'positive', null when scoring failed) and ``sentiment_error``
 (why it failed, null otherwise).  Any object with a ``score(df, text_col)``
-method can be passed where a scorer is expected; three are provided:
+method can be passed where a scorer is expected; four are provided:
 
-* ``LexiconScorer`` (the default) counts positive and negative words with
-  built-in array functions, so it stays inside the JVM;
+* ``WordWeightScorer`` adds up learned weights of words and word pairs with
+  built-in array functions, so it stays inside the JVM.  Jobs learn one from
+  the emotion texts beside their input (see ``learning.learn_word_weights``);
+* ``LexiconScorer`` counts positive and negative words of fixed lists, for
+  where there are no labelled texts;
 * ``ModelScorer`` applies a fitted MLlib ``PipelineModel`` whose prediction
   is a class code (0 negative, 1 neutral, 2 positive);
 * ``BatchFunctionScorer`` calls a Python function once per Arrow batch of
@@ -94,6 +97,47 @@ class LexiconScorer:
         )
 
 
+def word_features(text: Column) -> Column:
+    """The different words of a text and the different pairs of words in a row."""
+    tokens = words(text)
+    following = F.slice(tokens, F.lit(2), F.greatest(F.size(tokens), F.lit(1)))
+    pairs = F.zip_with(F.slice(tokens, F.lit(1), F.size(following)), following, lambda a, b: F.concat_ws(" ", a, b))
+    return F.array_distinct(F.concat(tokens, pairs))
+
+
+def feature_slots(text: Column, slots: int) -> Column:
+    """A number below ``slots`` for each word and pair of words of a text."""
+    return F.transform(word_features(text), lambda f: F.pmod(F.xxhash64(f), F.lit(slots)).cast("int"))
+
+
+class WordWeightScorer:
+    """Label by the sum of the weights of a text's words and word pairs.
+
+    ``negative`` and ``positive`` hold, per feature slot, how much the feature speaks for that label rather than for
+    'neutral', as log odds; ``priors`` holds the same for a text without any.
+    """
+
+    def __init__(self, negative: list[float], positive: list[float], priors: tuple[float, float]):
+        self.negative, self.positive, self.priors = negative, positive, priors
+
+    def label(self, text: Column) -> Column:
+        # Written as text, a long list of weights is one literal, which Spark reads once while planning.
+        negative, positive = (F.split(F.lit(",".join(f"{w:.4g}" for w in ws)), ",").cast("array<double>") for ws in (self.negative, self.positive))
+        start = F.struct(F.lit(float(self.priors[0])).alias("negative"), F.lit(float(self.priors[1])).alias("positive"))
+        return F.aggregate(
+            feature_slots(text, len(self.negative)), start,
+            lambda sums, slot: F.struct(
+                (sums["negative"] + F.get(negative, slot)).alias("negative"), (sums["positive"] + F.get(positive, slot)).alias("positive")
+            ),
+            lambda sums: F.when((sums["negative"] > 0) & (sums["negative"] >= sums["positive"]), F.lit("negative"))
+            .when(sums["positive"] > 0, F.lit("positive")).otherwise(F.lit("neutral")),
+        )
+
+    def score(self, df: DataFrame, text_col: str) -> DataFrame:
+        text = F.col(text_col)
+        return df.withColumns({"sentiment_label": self.label(text), "sentiment_error": F.when(text.isNull(), F.lit("no text to score"))})
+
+
 class ModelScorer:
     """Apply a fitted ``PipelineModel`` that reads ``input_col`` and predicts a code."""
 

@@ -9,6 +9,8 @@ broadcast, adaptive execution decides from their measured size.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -80,6 +82,19 @@ def dim_author(*sources: DataFrame, existing: DataFrame | None = None) -> DataFr
     return only_new(dim, existing, "author_key")
 
 
+def shared_keys(*sources: DataFrame) -> DataFrame:
+    """``(dimension, key, name)`` of the dimensions that posts and comments share: each row's second and its account.
+
+    Keys repeat as often as rows name them.  The sources may be streams.
+    """
+    nothing = F.lit(None).cast("string")
+    both = F.array(
+        F.struct(F.lit("time").alias("dimension"), F.col("created_utc").cast("string").alias("key"), nothing.alias("name")),
+        F.struct(F.lit("author").alias("dimension"), F.col("author_fullname").alias("key"), F.col("author").alias("name")),
+    )
+    return reduce(DataFrame.unionByName, [rows.select(F.inline(both)) for rows in sources]).where("key is not null")
+
+
 def dim_subreddit(posts: DataFrame, existing: DataFrame | None = None) -> DataFrame:
     """One row per subreddit id seen on posts, described by its earliest post."""
     pick = F.min(

@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 from concurrent.futures import ThreadPoolExecutor
 
+import numpy as np
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
@@ -20,6 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlake.functions import text as textfn
+from forumlake.functions.sentiment import WordWeightScorer, feature_slots
 
 # Emotion names whose texts count as negative (code 0) and as positive (code 2); all others are neutral (1).
 NEGATIVE_EMOTIONS = ["anger", "annoyance", "disapproval", "disgust", "fear", "sadness"]
@@ -31,6 +33,8 @@ HOLDOUT_SEED = 42
 TEST_FRACTION = 0.2
 #: Slots that words are hashed to.  Fitting keeps a few dozen vectors of this length on the driver per model.
 FEATURES = 1 << 16
+#: Slots for the weights of words and word pairs, which every scoring task holds.
+WORD_SLOTS = 1 << 16
 
 
 # ---------------------------------------------------------------- preparation
@@ -88,6 +92,27 @@ def _features(size: int) -> list:
 
 # ---------------------------------------------------------------- sentiment
 
+def learn_word_weights(labelled: DataFrame, slots: int = WORD_SLOTS, least_texts: int = 5, shrinkage: float = 5.0) -> WordWeightScorer:
+    """A sentiment scorer from ``(text, sentiment)``, by how often each word and word pair occurs with each class.
+
+    Features of fewer than ``least_texts`` texts get no weight; the shares of the others are drawn towards those of
+    all texts as if ``shrinkage`` more texts held them.  One pass counts everything; ``slots`` rows at most reach
+    the driver.
+    """
+    per_class = [F.count_if(F.col("sentiment") == code).alias(str(code)) for code in range(3)]
+    rows = labelled.where("text is not null")
+    totals = np.array(rows.agg(*per_class).first(), float) + 1
+    shares = totals / totals.sum()
+    each = rows.select("sentiment", F.explode(feature_slots(F.col("text"), slots)).alias("slot"))
+    counts = each.groupBy("slot").agg(*per_class).where(F.col("0") + F.col("1") + F.col("2") >= least_texts).toPandas()
+    seen = counts[["0", "1", "2"]].to_numpy(float)
+    odds = np.log((seen + shrinkage * shares) / shares)
+    weights = np.zeros((slots, 3))
+    weights[counts["slot"].to_numpy(int)] = odds - odds[:, 1:2]
+    priors = np.log(shares / shares[1])
+    return WordWeightScorer(weights[:, 0].tolist(), weights[:, 2].tolist(), (priors[0], priors[2]))
+
+
 def train_sentiment(labelled: DataFrame, model_path: str, reg_param: float = 0.01, max_iter: int = 60,
                     features: int = FEATURES):
     """Fit a 3-class model on the train rows of ``(text_id, text, sentiment)``.

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -55,13 +57,13 @@ def post_status(dim_post_rows: DataFrame, moderated: DataFrame) -> DataFrame:
     return with_status(dim_post_rows, moderated, key="post_key").select("post_key", "postStatus")
 
 
-def status_evidence(silver_posts: DataFrame, silver_comments: DataFrame) -> DataFrame:
+def status_evidence(silver_posts: DataFrame, silver_comments: DataFrame, columns: Sequence[str] = ("accDeleted", "postDeleted")) -> DataFrame:
     """Per post id, what its status rests on: the deletion flags of its first delivery and its moderators' comments.
 
-    ``first`` is null while only comments are known.  All parts are minima and ORs, so rows may
+    ``first`` holds ``columns`` of that delivery; it is null while only comments are known.  All parts are minima and ORs, so rows may
     come in any order, in any batches and repeatedly; the inputs may be streams.
     """
-    delivery = F.struct(F.col("retrieved_on").isNull().alias("late"), "retrieved_on", "accDeleted", "postDeleted")
+    delivery = F.struct(F.col("retrieved_on").isNull().alias("late"), "retrieved_on", *columns)
     posts = silver_posts.where(F.col("id").isNotNull()).select(F.col("id").alias("post_key"), delivery.alias("first"))
     mod = F.coalesce(F.col("deleted_by_mod"), F.lit(False))
     auto = F.coalesce(F.col("deleted_by_auto"), F.lit(False))

@@ -19,6 +19,7 @@ from forumlake.operators import facts, moderation
 from forumlake.operators.dedup import first_delivery
 from forumlake.operators.silver import silver_comments, silver_posts
 from forumlake.plans.lake import Lake
+from forumlake.plans.scoring import folder_scorer
 from forumlake.sources.tables import read_comments, read_posts, table_path
 
 LAYERS = ["bronze", "silver", "gold"]
@@ -192,13 +193,13 @@ def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Entry point: set up a fresh lake and build silver, dimensions and facts
     from the bronze tables; rows per written table."""
     lake = lake_with_catalog(spark, "refresh")
-    return refresh(lake, read_posts(spark, data_dir), read_comments(spark, data_dir))
+    return refresh(lake, read_posts(spark, data_dir), read_comments(spark, data_dir), scorer=folder_scorer(spark, data_dir))
 
 
 def publish_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill a lake and publish one view per gold table with its column listing."""
     lake = lake_with_catalog(spark, "views")
-    refresh(lake, read_posts(spark, data_dir), read_comments(spark, data_dir))
+    refresh(lake, read_posts(spark, data_dir), read_comments(spark, data_dir), scorer=folder_scorer(spark, data_dir))
     return publish_views(lake)
 
 
@@ -213,5 +214,5 @@ GROUP BY s.subreddit, f.postStatus
 def gold_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the lake, then answer an analyst question with SQL over the gold views."""
     lake = lake_with_catalog(spark, "gold-sql")
-    refresh(lake, read_posts(spark, data_dir), read_comments(spark, data_dir))
+    refresh(lake, read_posts(spark, data_dir), read_comments(spark, data_dir), scorer=folder_scorer(spark, data_dir))
     return gold_sql(lake, STATUS_BY_SUBREDDIT_SQL)

@@ -9,6 +9,7 @@ from forumlake.functions.flags import post_text
 from forumlake.functions.sentiment import DEFAULT_SCORER, LABEL_CODES
 from forumlake.operators import learning as ml
 from forumlake.operators.dedup import first_delivery
+from forumlake.plans.scoring import folder_scorer, labelled_emotions
 from forumlake.session import new_workspace
 from forumlake.sources.tables import read_posts, read_table
 
@@ -34,9 +35,7 @@ def encode_text(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _labelled_emotions(spark: SparkSession, data_dir: str) -> DataFrame:
-    texts = read_table(spark, data_dir, "emotion_texts")
-    codes = ml.emotion_to_sentiment(texts, read_table(spark, data_dir, "emotion_names"))
-    return texts.select("text_id", "text").join(codes, "text_id")
+    return labelled_emotions(read_table(spark, data_dir, "emotion_texts"), read_table(spark, data_dir, "emotion_names"))
 
 
 def train_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,7 +99,7 @@ def predict_topics(spark: SparkSession, data_dir: str, model_path: str | None =
 
 def label_posts(spark: SparkSession, data_dir: str, scorer=None, model_path: str | None = None) -> DataFrame:
     """Sentiment label and topic names for every post, written as the labelled post table."""
-    scorer = scorer or DEFAULT_SCORER
+    scorer = scorer or folder_scorer(spark, data_dir)
     model = _topic_model(spark, data_dir, model_path)
     names = _topic_names(spark, data_dir)
     scored = scorer.score(model.probabilities(_post_texts(spark, data_dir)), "text")

@@ -6,13 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlake.functions.flags import post_text
-from forumlake.functions.sentiment import DEFAULT_SCORER
 from forumlake.operators import dimensions as dims
 from forumlake.operators import facts, moderation, reports, threads
 from forumlake.operators.dedup import first_delivery
 from forumlake.operators.silver import silver_comments as enrich_comments
 from forumlake.operators.silver import silver_posts as enrich_posts
 from forumlake.plans.lake import Lake
+from forumlake.plans.scoring import folder_scorer
 from forumlake.sources.tables import read_comments, read_posts
 
 
@@ -158,25 +158,27 @@ def status_by_subreddit_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 def _fact_posts_rows(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
     posts = read_posts(spark, data_dir)
     moderated = moderation.moderated_posts(silver_comment_rows(spark, data_dir))
-    return facts.fact_posts(fact_post_rows(spark, data_dir, POST_FACT_INPUT), dims.dim_subreddit(posts), moderated, scorer)
+    return facts.fact_posts(fact_post_rows(spark, data_dir, POST_FACT_INPUT), dims.dim_subreddit(posts), moderated,
+                            scorer or folder_scorer(spark, data_dir))
 
 
 def _fact_comments_rows(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
     posts = read_posts(spark, data_dir)
     post_keys = posts.select(F.col("id").alias("post_key"))
-    return facts.fact_comments(fact_comment_rows(spark, data_dir, COMMENT_FACT_INPUT), dims.dim_subreddit(posts), post_keys, scorer)
+    return facts.fact_comments(fact_comment_rows(spark, data_dir, COMMENT_FACT_INPUT), dims.dim_subreddit(posts), post_keys,
+                               scorer or folder_scorer(spark, data_dir))
 
 
-def fact_posts(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_posts(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
     """Append the post fact rows to an empty fact table and return it."""
     lake = Lake.fresh(spark, "fact-posts")
-    lake.append_new("fact_posts", _fact_posts_rows(spark, data_dir), "post_key", 0)
+    lake.append_new("fact_posts", _fact_posts_rows(spark, data_dir, scorer), "post_key", 0)
     return lake.read("gold", "fact_posts")
 
 
-def fact_comments(spark: SparkSession, data_dir: str) -> DataFrame:
+def fact_comments(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
     lake = Lake.fresh(spark, "fact-comments")
-    lake.append_new("fact_comments", _fact_comments_rows(spark, data_dir), "comment_key", 0)
+    lake.append_new("fact_comments", _fact_comments_rows(spark, data_dir, scorer), "comment_key", 0)
     return lake.read("gold", "fact_comments")
 
 
@@ -205,7 +207,7 @@ def top_level_comments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_sentiment(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
     """Sentiment of every post (title and body) and comment (body) fact row."""
-    scorer = scorer or DEFAULT_SCORER
+    scorer = scorer or folder_scorer(spark, data_dir)
     posts = fact_post_rows(spark, data_dir, ["title", "selftext"]).select(
         F.lit("post").alias("kind"), F.col("id"), post_text(F.col("title"), F.col("selftext")).alias("text")
     )

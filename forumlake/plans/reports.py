@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlake.functions.flags import post_text
-from forumlake.functions.sentiment import DEFAULT_SCORER
 from forumlake.operators import approx, reports
 from forumlake.operators.dedup import first_delivery
 from forumlake.plans.refine import fact_comment_rows, fact_post_rows, posts_with_status, silver_post_rows
+from forumlake.plans.scoring import folder_scorer
 from forumlake.sources.tables import read_comments, read_posts
 
 
@@ -42,7 +42,7 @@ def hourly_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sentiment_trend(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
-    scorer = scorer or DEFAULT_SCORER
+    scorer = scorer or folder_scorer(spark, data_dir)
     posts = first_delivery(read_posts(spark, data_dir), columns=["title", "selftext", "subreddit", "created_utc"]).select(
         "subreddit", "created_utc", post_text(F.col("title"), F.col("selftext")).alias("text")
     )

@@ -14,6 +14,7 @@ from forumlake.functions.timeparts import utc_text
 from forumlake.operators.moderation import newest_status
 from forumlake.operators.silver import silver_comments as enrich_comments
 from forumlake.plans.lake import Lake
+from forumlake.plans.scoring import folder_scorer
 from forumlake.schemas import COMMENT_SCHEMA, COMMENT_TOPIC, POST_SCHEMA, POST_TOPIC
 from forumlake.sources.tables import read_comments, table_path
 from forumlake.streaming import jobs
@@ -71,21 +72,22 @@ def stream_silver_comments(spark: SparkSession, data_dir: str) -> DataFrame:
     return lake.read("silver", "comments")
 
 
+def run_shared_dimensions(lake: Lake, *feeds: DataFrame) -> None:
+    _run(jobs.start_shared_dimensions(list(feeds), lake, f"{lake.root}/_checkpoints/shared_dimensions"))
+
+
 def run_post_gold(spark: SparkSession, data_dir: str, lake: Lake, with_facts: bool = True) -> None:
-    _run(jobs.start_batches(_posts_stream(spark, data_dir), jobs.post_gold_writer(lake, with_facts),
+    _run(jobs.start_batches(_posts_stream(spark, data_dir), jobs.post_gold_writer(lake, with_facts, with_facts and folder_scorer(spark, data_dir)),
                             f"{lake.root}/_checkpoints/gold_posts"))
 
 
 def run_comment_gold(spark: SparkSession, data_dir: str, lake: Lake, with_facts: bool = True) -> None:
-    _run(jobs.start_batches(_comments_stream(spark, data_dir), jobs.comment_gold_writer(lake, with_facts),
+    _run(jobs.start_batches(_comments_stream(spark, data_dir), jobs.comment_gold_writer(lake, with_facts, with_facts and folder_scorer(spark, data_dir)),
                             f"{lake.root}/_checkpoints/gold_comments"))
 
 
-def _keys(lake: Lake, table: str, dimension: str, key_expr, origin: str | None) -> DataFrame:
-    stored = lake.stored("gold", table)
-    if origin is not None:
-        stored = stored.where(F.col("origin") == F.lit(origin))
-    return stored.select(F.lit(dimension).alias("dimension"), key_expr.alias("natural_key"))
+def _keys(lake: Lake, table: str, dimension: str, key_expr) -> DataFrame:
+    return lake.stored("gold", table).select(F.lit(dimension).alias("dimension"), key_expr.alias("natural_key"))
 
 
 def _time_text():
@@ -95,13 +97,14 @@ def _time_text():
 def stream_post_dims(spark: SparkSession, data_dir: str) -> DataFrame:
     """Extend the five post dimensions from a post stream; the keys stored from posts."""
     lake = Lake.fresh(spark, "stream-post-dims")
+    run_shared_dimensions(lake, _posts_stream(spark, data_dir))
     run_post_gold(spark, data_dir, lake, with_facts=False)
     parts = [
-        _keys(lake, "dim_time", "time", _time_text(), "posts"),
-        _keys(lake, "dim_author", "author", F.col("author_key"), "posts"),
-        _keys(lake, "dim_subreddit", "subreddit", F.col("subreddit_key"), "posts"),
-        _keys(lake, "dim_post_type", "post_type", F.col("post_hint"), "posts"),
-        _keys(lake, "dim_post", "post", F.col("post_key"), "posts"),
+        _keys(lake, "dim_time", "time", _time_text()),
+        _keys(lake, "dim_author", "author", F.col("author_key")),
+        _keys(lake, "dim_subreddit", "subreddit", F.col("subreddit_key")),
+        _keys(lake, "dim_post_type", "post_type", F.col("post_hint")),
+        _keys(lake, "dim_post", "post", F.col("post_key")),
     ]
     out = parts[0]
     for p in parts[1:]:
@@ -110,10 +113,10 @@ def stream_post_dims(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_comment_dims(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Extend time, author and comment dimensions from a comment stream, after
-    the post stream has stored its keys; the keys comments contribute."""
+    """Extend time, author and comment dimensions from a comment stream, while posts
+    extend the shared ones too; the keys comments contribute."""
     lake = Lake.fresh(spark, "stream-comment-dims")
-    run_post_gold(spark, data_dir, lake, with_facts=False)
+    run_shared_dimensions(lake, _posts_stream(spark, data_dir), _comments_stream(spark, data_dir))
     run_comment_gold(spark, data_dir, lake, with_facts=False)
     comments = enrich_comments(read_comments(spark, data_dir))
     wanted = [
@@ -124,7 +127,7 @@ def stream_comment_dims(spark: SparkSession, data_dir: str) -> DataFrame:
     ]
     out = None
     for dimension, table, key_expr, contributed in wanted:
-        stored = _keys(lake, table, dimension, key_expr, None)
+        stored = _keys(lake, table, dimension, key_expr)
         part = stored.join(contributed.where(F.col("k").isNotNull()).distinct(), F.col("natural_key") == F.col("k"), "left_semi")
         out = part if out is None else out.unionByName(part)
     return out

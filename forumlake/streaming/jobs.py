@@ -16,6 +16,10 @@ from forumlake.plans.lake import Lake
 from forumlake.sources.messages import decode_messages
 
 
+#: Origin of the rows that posts and comments add together.
+SHARED = "shared"
+
+
 def _trigger(writer, available_now: bool, interval: str):
     return writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime=interval)
 
@@ -35,6 +39,28 @@ def start_batches(stream: DataFrame, fn: Callable[[DataFrame, int], None], check
     return _trigger(writer, available_now, interval).start()
 
 
+def start_shared_dimensions(feeds: list[DataFrame], lake: Lake, checkpoint: str, available_now: bool = True, interval: str = "5 seconds"):
+    """Extend the time and author dimensions from streams of bronze posts and comments.
+
+    One query reads all feeds and remembers every key it has stored, so no key is stored twice, whichever feed names it
+    first, and no batch has to read the stored dimensions.  Only keys that other jobs loaded are looked up.  For more
+    keys than executors can hold in memory, set ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB store.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        new = batch.persist()
+        try:
+            times = new.where("dimension = 'time'").select(*dims.time_row(F.col("key").cast("long")))
+            authors = new.where("dimension = 'author'").select(F.col("name").alias("author"), F.col("key").alias("author_key"))
+            for table, rows, key in (("dim_time", times, "time_key"), ("dim_author", authors, "author_key")):
+                stored = lake.stored("gold", table)
+                loaded = None if stored is None else stored.where(F.col("origin") != SHARED)
+                lake.write_batch("gold", table, dims.only_new(rows, loaded, key), batch_id, SHARED)
+        finally:
+            new.unpersist()
+
+    return start_batches(dims.shared_keys(*feeds).dropDuplicates(["dimension", "key"]), write, checkpoint, available_now, interval)
+
+
 def silver_writer(lake: Lake, kind: str) -> Callable[[DataFrame, int], None]:
     """Batch function appending a micro-batch's silver rows to the silver table."""
     enrich = silver_posts if kind == "posts" else silver_comments
@@ -46,7 +72,7 @@ def silver_writer(lake: Lake, kind: str) -> Callable[[DataFrame, int], None]:
 
 
 def post_gold_writer(lake: Lake, with_facts: bool = True, scorer=None) -> Callable[[DataFrame, int], None]:
-    """Batch function for posts: extend the five post dimensions, then append facts.
+    """Batch function for posts: extend the dimensions that only posts have, then append facts.
 
     Facts see the dimensions and moderation flags as stored when the batch
     runs; a post id already in the fact table adds nothing.
@@ -56,8 +82,6 @@ def post_gold_writer(lake: Lake, with_facts: bool = True, scorer=None) -> Callab
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = silver_posts(batch).persist()
         try:
-            lake.extend("dim_time", dims.dim_time(rows), "time_key", batch_id, "posts")
-            lake.extend("dim_author", dims.dim_author(rows), "author_key", batch_id, "posts")
             lake.extend("dim_subreddit", dims.dim_subreddit(rows), "subreddit_key", batch_id, "posts")
             lake.extend("dim_post_type", dims.dim_post_type(rows), "post_hint", batch_id, "posts")
             chosen = first_delivery(rows)
@@ -74,15 +98,12 @@ def post_gold_writer(lake: Lake, with_facts: bool = True, scorer=None) -> Callab
 
 
 def comment_gold_writer(lake: Lake, with_facts: bool = True, scorer=None) -> Callable[[DataFrame, int], None]:
-    """Batch function for comments: extend time, author and comment dimensions,
-    record moderation flags, then append facts."""
+    """Batch function for comments: extend the comment dimension, record moderation flags, then append facts."""
     scorer = scorer or DEFAULT_SCORER
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = silver_comments(batch).persist()
         try:
-            lake.extend("dim_time", dims.dim_time(rows), "time_key", batch_id, "comments")
-            lake.extend("dim_author", dims.dim_author(rows), "author_key", batch_id, "comments")
             chosen = first_delivery(rows)
             lake.extend("dim_comment", dims.dim_comment(chosen, chosen=True), "comment_key", batch_id, "comments")
             lake.write_batch("gold", "moderation", moderation.moderated_posts(rows), batch_id, "comments")

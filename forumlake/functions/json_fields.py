@@ -25,12 +25,18 @@ def accept_repeated_keys(spark: SparkSession) -> None:
 
 
 def parse_variant(text: Column) -> Column:
-    """The text as a VARIANT, or null when it is not valid JSON."""
-    return F.try_parse_json(text)
+    """The text as a VARIANT, or null when it is not valid JSON.
+
+    The parser ignores what follows a whole value, so the text is parsed as the one field of an object.
+    """
+    return F.try_variant_get(F.try_parse_json(F.concat(F.lit('{"v":'), text, F.lit("}"))), "$.v", "variant")
 
 
 def is_json_object(text: Column, parsed: Column | None = None) -> Column:
-    """True when the text is exactly one JSON object; false otherwise (also for null)."""
+    """True when the text is exactly one JSON object; false otherwise (also for null).
+
+    Text after the object is valid neither inside another object nor as part of a list of one element.
+    """
     parsed = parse_variant(text) if parsed is None else parsed
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
     return F.coalesce(text.rlike(_OBJECT_SHAPE) & parsed.isNotNull() & alone, F.lit(False))

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from forumlake.functions.flags import post_text
 from forumlake.operators import approx, reports
 from forumlake.operators.dedup import first_delivery
-from forumlake.plans.refine import fact_comment_rows, fact_post_rows, posts_with_status, silver_post_rows
+from forumlake.plans import rollup
+from forumlake.plans.lake import Lake
+from forumlake.plans.refine import fact_comment_rows, fact_post_rows, silver_post_rows
 from forumlake.plans.scoring import folder_scorer
 from forumlake.sources.tables import read_comments, read_posts
 
@@ -115,10 +117,10 @@ def author_first_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def subreddit_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily figures of each subreddit, from all rows of the folder: the same whatever batches they came in."""
-    columns = ["subreddit", "created_utc", "author_fullname"]
-    comments = first_delivery(read_comments(spark, data_dir), columns=columns)
-    return reports.subreddit_daily_rollup(posts_with_status(spark, data_dir, *columns, "isPostSpam"), comments)
+    """The stored daily figures of each subreddit, after the folder's rows were merged into them as a batch."""
+    lake = Lake.fresh(spark, "daily-rollup")
+    rollup.add_batch(lake, read_posts(spark, data_dir), read_comments(spark, data_dir), 0)
+    return rollup.stored_rollup(lake)
 
 
 def subreddit_overlap(spark: SparkSession, data_dir: str) -> DataFrame:

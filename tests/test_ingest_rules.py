@@ -12,7 +12,8 @@ from forumlake.sources.messages import decode_messages, quarantine
 from tests.compare import rows_of_spark
 
 LINES = ['{"id":"a","created_utc":1704067200.0,"score":3}', '{"id":"b"} {"id":"c"}', '{"id":"d"} x}', '{"id":"e","id":"f"}',
-         '{"id":"g","created_utc":12345678901234567890}']
+         '{"id":"g","created_utc":12345678901234567890}',
+         '{"id":"h"}] junk }', '{"id":"i"}] [{"id":"j"}', '{"id":"k"}} junk }', '{"id":"l"}, "w":{"id":"m"}']
 
 
 def test_only_one_whole_object_counts_and_values_stay(spark):
@@ -21,11 +22,11 @@ def test_only_one_whole_object_counts_and_values_stay(spark):
     assert set(got) == {0, 3, 4} and '"created_utc":1704067200.0' in got[0] and '"created_utc":12345678901234567890' in got[4]
     assert json.loads(got[3])["id"] == "f" and json.loads(got[0])["body"] is None
     corrupt = {r["line_id"] for r in scan_dump(lines, "comments").where("corrupt is not null").collect()}
-    assert corrupt == {1, 2}
+    assert corrupt == {1, 2, 5, 6, 7, 8}
     messages = spark.createDataFrame([("forum_comments", 0, i, x) for i, x in enumerate([*LINES, got[0]])], "topic string, partition int, offset long, value string")
-    assert decode_messages(messages, "forum_comments").where("id is null").count() == 2
+    assert decode_messages(messages, "forum_comments").where("id is null").count() == 6
     bad = {r["offset"]: r["reason"] for r in quarantine(messages).collect()}
-    assert bad == {0: "mistyped", 1: "malformed", 2: "malformed", 4: "mistyped", 5: "mistyped"}
+    assert bad == {0: "mistyped", 4: "mistyped", 9: "mistyped"} | dict.fromkeys((1, 2, 5, 6, 7, 8), "malformed")
 
 
 def test_row_ids_differ_in_any_partition(spark):
@@ -37,7 +38,7 @@ def test_row_ids_differ_in_any_partition(spark):
 @pytest.fixture(scope="module")
 def folders(spark, data_root, tmp_path_factory):
     root = str(tmp_path_factory.mktemp("folders"))
-    for name in ("posts", "comments", "topic_log"):
+    for name in ("posts", "comments", "topic_log", "emotion_texts", "emotion_names"):
         spark.read.parquet(f"{data_root}/sf0.001/{name}.parquet").repartition(3).write.parquet(f"{root}/{name}.parquet")
     return root
 

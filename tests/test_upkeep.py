@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from forumlake.operators.moderation import newest_status
 from forumlake.operators.silver import silver_comments
-from forumlake.plans import refine, streams, upkeep
+from forumlake.plans import refine, rollup, streams, upkeep
 from forumlake.plans.lake import Lake
 from forumlake.schemas import COMMENT_SCHEMA, POST_SCHEMA
 from forumlake.sources.dumps import typed_records
@@ -116,3 +116,31 @@ def test_merging_files_keeps_every_row(spark, data_root, tmp_path):
         assert (r["row_count"], r["files_before"], r["files_after"]) == (sum(before.values()), 8, 2)
     for r in upkeep.compact_lake(merged, again).collect():
         assert r["files_after"] == 2
+
+
+def test_batches_go_on_after_merging(spark, data_root, tmp_path):
+    """Comments and figures that are added to a merged lake come out as in the one it was copied from."""
+    data_dir = f"{data_root}/odd"
+    posts, comments = read_posts(spark, data_dir), read_comments(spark, data_dir)
+    parts = comments.randomSplit([1.0] * 4, seed=4)
+    lake, merged = (Lake(spark, str(tmp_path / name)) for name in ("small", "merged"))
+
+    def add(to, batch_id):
+        for write in (jobs.silver_writer(to, "comments"), jobs.comment_gold_writer(to)):
+            write(parts[batch_id], batch_id)
+        rollup.add_batch(to, posts.limit(0), parts[batch_id], batch_id)
+
+    jobs.silver_writer(lake, "posts")(posts, 0)
+    jobs.post_gold_writer(lake)(posts, 0)
+    for batch_id, status in enumerate(["Active", "ModDeleted", "AutoDeleted", "Active"]):
+        lake.write_batch("gold", "post_status", spark.createDataFrame([("p", status), (status, "Active")], "post_key string, postStatus string"), batch_id)
+        if batch_id < 3:
+            add(lake, batch_id)
+    upkeep.compact_lake(lake, merged)
+    for to in (lake, merged):
+        add(to, 3)
+    assert merged.read("gold", "fact_comments").where("post_key is not null and subreddit_key is not null").count() > 1000
+    for table in ("fact_comments", "fact_posts", "dim_comment", "dim_post", "dim_subreddit"):
+        assert rows_of_spark(merged.read("gold", table)) == rows_of_spark(lake.read("gold", table))
+    assert rows_of_spark(rollup.stored_rollup(merged)) == rows_of_spark(rollup.stored_rollup(lake))
+    assert dict(newest_status(merged.stored("gold", "post_status")).collect()) == dict.fromkeys(["p", "Active", "ModDeleted", "AutoDeleted"], "Active")

@@ -1,27 +1,26 @@
 """Text models: sentiment from emotion-labelled text, topics from multi-label text.
 
 Training data are prepared with built-in functions (label mapping, seeded
-hash split, multi-hot targets), features with MLlib's tokenizer, feature
-hashing and IDF, and models with MLlib's logistic regression, so fitting and
-scoring are distributed Spark jobs.  Fitted models are saved with ML
-persistence and reloaded for scoring.
+hash split, multi-hot targets).  Topics and the default sentiment scorer are
+learned by counting words per class in one pass and applied as column
+expressions; a second sentiment model is MLlib's logistic regression over
+hashed words.  Fitted models are saved and reloaded for scoring.
 """
 
 from __future__ import annotations
 
-import json
-from concurrent.futures import ThreadPoolExecutor
-
 import numpy as np
+import pandas as pd
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import IDF, HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlake.functions import text as textfn
-from forumlake.functions.sentiment import WordWeightScorer, feature_slots
+from forumlake.functions.lookup import lookup_table
+from forumlake.functions.sentiment import WordWeightScorer, feature_slots, words
 
 # Emotion names whose texts count as negative (code 0) and as positive (code 2); all others are neutral (1).
 NEGATIVE_EMOTIONS = ["anger", "annoyance", "disapproval", "disgust", "fear", "sadness"]
@@ -143,37 +142,32 @@ def train_sentiment(labelled: DataFrame, model_path: str, reg_param: float = 0.0
 # ---------------------------------------------------------------- topics
 
 class TopicModel:
-    """Feature pipeline plus one binary logistic regression per topic."""
+    """Topic probabilities from the words that set a topic's texts apart.
+
+    ``base`` holds the log odds of each topic in a text without such words, ``odds`` what each of them adds.
+    """
 
-    def __init__(self, features: PipelineModel, per_topic: list[LogisticRegressionModel], reg_param: float):
-        self.features = features
-        self.per_topic = per_topic
-        self.reg_param = reg_param
+    def __init__(self, base: list[float], odds: dict[str, list[float]]):
+        self.base = base
+        self.odds = odds
 
     def probabilities(self, df: DataFrame, text_col: str = "text") -> DataFrame:
         """Add ``probs``: one probability per topic, in topic order."""
-        out = self.features.transform(df.withColumn(MODEL_TEXT, F.coalesce(F.col(text_col), F.lit(""))))
-        cols = []
-        for i, model in enumerate(self.per_topic):
-            m = model.copy()
-            m.setFeaturesCol("features").setProbabilityCol(f"_p{i}").setRawPredictionCol(f"_r{i}").setPredictionCol(f"_y{i}")
-            out = m.transform(out)
-            cols.append(vector_to_array(F.col(f"_p{i}"))[1])
-        return out.select(*[F.col(c) for c in df.columns], F.array(*cols).alias("probs"))
+        look_up = lookup_table(self.odds)
+        found = F.filter(F.transform(F.array_distinct(words(F.coalesce(F.col(text_col), F.lit("")))), look_up), lambda x: x.isNotNull())
+        start = F.array(*(F.lit(float(x)) for x in self.base))
+        total = F.aggregate(found, start, lambda sums, more: F.zip_with(sums, more, lambda x, y: x + y))
+        return df.withColumn("probs", F.transform(total, lambda x: 1 / (1 + F.exp(-x))))
 
     def save(self, path: str) -> None:
-        self.features.write().overwrite().save(f"{path}/features")
-        for i, model in enumerate(self.per_topic):
-            model.write().overwrite().save(f"{path}/topic_{i:02d}")
-        meta = json.dumps({"topics": len(self.per_topic), "reg_param": self.reg_param})
-        SparkSession.active().createDataFrame([(meta,)], "meta string").write.mode("overwrite").json(f"{path}/meta")
+        """One row per word; the row without a word holds ``base``."""
+        rows = [(None, self.base), *self.odds.items()]
+        SparkSession.active().createDataFrame(rows, "word string, odds array<double>").coalesce(1).write.mode("overwrite").parquet(path)
 
     @classmethod
     def load(cls, path: str) -> "TopicModel":
-        meta = json.loads(SparkSession.active().read.json(f"{path}/meta").first()["meta"])
-        features = PipelineModel.load(f"{path}/features")
-        per_topic = [LogisticRegressionModel.load(f"{path}/topic_{i:02d}") for i in range(meta["topics"])]
-        return cls(features, per_topic, meta["reg_param"])
+        odds = {r["word"]: list(r["odds"]) for r in SparkSession.active().read.parquet(path).collect()}
+        return cls(odds.pop(None), odds)
 
 
 def selected_topics(probs: Column, threshold: float = TOPIC_THRESHOLD) -> Column:
@@ -205,37 +199,46 @@ def f1_scores(predicted: DataFrame, n: int = N_TOPICS) -> DataFrame:
     )
 
 
-def train_topics(texts: DataFrame, model_path: str, reg_params=(0.003, 0.03), max_iter: int = 25,
-                 parallelism: int = 4, features: int = FEATURES):
-    """Fit one binary model per topic for each candidate regularisation, keep the
-    candidate with the best held-out micro-F1, save it and reload it.
+def _topic_words(train: DataFrame, strictness: float, least_texts: int) -> tuple[pd.DataFrame, np.ndarray]:
+    """In one pass for all topics: the words much more frequent in some topic's texts, with ``texts`` that hold them and
+    ``per_topic`` those of each topic; and each topic's share of all texts."""
+    per_topic = F.array(*(F.sum(F.col("target")[i]) for i in range(N_TOPICS))).alias("per_topic")
+    n, totals = train.agg(F.count(F.lit(1)), per_topic).first()
+    shares = (np.array([x or 0 for x in totals]) + 0.5) / (n + 1)
+    each = train.select("target", F.explode(F.array_distinct(words(F.col("text")))).alias("word"))
+    counts = each.groupBy("word").agg(F.count(F.lit(1)).alias("texts"), per_topic).where(F.col("texts") >= least_texts)
+    expected = F.array(*(F.lit(float(x)) for x in shares))
+    apart = F.exists(
+        F.zip_with("per_topic", expected, lambda seen, p: (seen - F.col("texts") * p) / F.sqrt(F.col("texts") * p * (1 - p))), lambda z: z > strictness
+    )
+    return counts.where(apart).orderBy("word").toPandas(), shares
+
+
+def train_topics(texts: DataFrame, model_path: str, strictness: tuple[float, ...] = (3, 5, 8), least_texts: int = 5, shrinkage: float = 5.0):
+    """Fit all topics together on the train rows, save the candidate with the best held-out micro-F1 and reload it.
+
+    A word speaks for a topic if its texts have the topic more often than chance explains: by more than
+    ``strictness`` standard deviations, of which each value gives a candidate.  Its log odds come from the share of
+    those texts, drawn towards the share of all texts as if ``shrinkage`` more held the word.  Only words that
+    speak for a topic reach the driver.
 
-    Returns ``(test_predictions, kept_model)``; predictions have ``text_id``,
-    ``probs``, ``topics`` and ``target``.
+    Returns ``(test_predictions, kept_model)``; predictions have ``text_id``, ``probs``, ``topics`` and ``target``.
     """
-    rows = split_holdout(texts).withColumns(
-        {"target": multi_hot(F.col("label")), MODEL_TEXT: F.coalesce(F.col("text"), F.lit(""))}
-    )
-    train = rows.where(F.col("split") == "train")
-    test = rows.where(F.col("split") == "test")
-    extractor = Pipeline(stages=_features(features)).fit(train)
-    train_features = extractor.transform(train).select("features", "target").persist()
+    rows = split_holdout(texts).withColumn("target", multi_hot(F.col("label")))
+    found, shares = _topic_words(rows.where("split = 'train'"), min(strictness), least_texts)
+    test = rows.where("split = 'test'")
+    seen = np.stack(found["per_topic"].to_numpy()) if len(found) else np.zeros((0, N_TOPICS))
+    held = found["texts"].to_numpy(float)[:, None]
+    z = (seen - held * shares) / np.sqrt(held * shares * (1 - shares))
+    share = (seen + shrinkage * shares) / (held + shrinkage)
+    base = np.log(shares / (1 - shares))
     best = None
-    try:
-        for reg in reg_params:
-            def fit(i: int, reg: float = reg) -> LogisticRegressionModel:
-                data = train_features.select("features", F.col("target")[i].cast("double").alias("label"))
-                return LogisticRegression(regParam=reg, maxIter=max_iter, family="binomial").fit(data)
-
-            with ThreadPoolExecutor(max_workers=parallelism) as pool:
-                models = list(pool.map(fit, range(N_TOPICS)))
-            candidate = TopicModel(extractor, models, reg)
-            scored = candidate.probabilities(test).withColumn("topics", selected_topics(F.col("probs")))
-            micro = f1_scores(scored).first()["micro_f1"]
-            if best is None or micro > best[0]:
-                best = (micro, candidate)
-    finally:
-        train_features.unpersist()
+    for least in strictness:
+        odds = np.where(z > least, np.log(share / (1 - share)) - base, 0)
+        candidate = TopicModel(base.tolist(), {w: x.tolist() for w, x in zip(found["word"], odds, strict=True) if x.any()})
+        micro = f1_scores(candidate.probabilities(test).withColumn("topics", selected_topics(F.col("probs")))).first()["micro_f1"]
+        if best is None or micro > best[0]:
+            best = (micro, candidate)
     best[1].save(model_path)
     kept = TopicModel.load(model_path)
     predictions = kept.probabilities(test).withColumn("topics", selected_topics(F.col("probs")))

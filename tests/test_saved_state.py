@@ -17,7 +17,7 @@ def test_stored_status_is_kept_current(spark, data_root):
 
 def test_scoring_with_a_saved_model_fits_nothing(spark, data_root, tmp_path, monkeypatch):
     data_dir, path = f"{data_root}/sf0.001", str(tmp_path / "topics")
-    predictions, _ = ml.train_topics(spark.read.parquet(f"{data_dir}/topic_texts.parquet"), path, reg_params=(0.03,), max_iter=3)
+    predictions, _ = ml.train_topics(spark.read.parquet(f"{data_dir}/topic_texts.parquet"), path)
     wanted = ml.f1_scores(predictions).first()
     monkeypatch.setattr(ml, "train_topics", None)
     assert learning.multilabel_f1(spark, data_dir, path).first() == wanted

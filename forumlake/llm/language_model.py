@@ -3,7 +3,8 @@
 The filter holds each n-gram of one or two words once for every level of its quantised count.
 A count is read back by asking for level after level until one is missing, and the counts
 give an interpolated, smoothed probability.  The filter grows with its n-grams: it is cut into
-parts of bounded size, and each part gets the questions about its own n-grams by a shuffle.
+parts of bounded size, and each part gets the questions about its own n-grams by a shuffle, one packed
+row for each slice of the texts.  The levels of the most frequent n-grams are broadcast instead.
 """
 
 from __future__ import annotations
@@ -14,11 +15,12 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.core.broadcast import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from forumlake.llm.words import ROWS_AT_A_TIME, from_texts, hash_all_words
+from forumlake.llm.words import ROWS_AT_A_TIME, hash_all_words
 from forumlake.session import new_workspace
 
 #: Counts of one level differ by less than this factor.
@@ -29,8 +31,12 @@ BITS_PER_KEY = 12
 PAIR_WEIGHT = 0.2
 #: Words whose exact counts are broadcast at most; the others' counts are joined.
 FREQUENT_WORDS = 1 << 19
-#: Texts whose n-grams are looked up together.
-SLICE_ROWS = 1000
+#: N-grams whose levels are broadcast at most; only the others are looked up.
+FREQUENT_NGRAMS = 1 << 20
+#: Least level of a pair that may be among them.
+FREQUENT_LEVEL = 3
+#: Bytes of the texts whose n-grams are looked up together, on average.
+SLICE_BYTES = 8 << 20
 #: Tokens whose counts a task combines before it passes them on.
 TOKENS_AT_A_TIME = 4_000_000
 
@@ -81,13 +87,33 @@ def part_of(h: np.ndarray, parts: int) -> np.ndarray:
     return ((h >> np.uint64(32)) % np.uint64(parts)).astype(np.int32)
 
 
+def by_part(h: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(order, part, starts)``: an order of the n-grams by part, the parts that occur, and where each starts in it."""
+    part = part_of(h, parts)
+    order = np.argsort(part, kind="stable")
+    each, starts = np.unique(part[order], return_index=True)
+    return order, each, starts
+
+
+def _packed(values: np.ndarray, starts: np.ndarray) -> pa.Array:
+    return pa.array([x.tobytes() for x in np.split(values, starts[1:])] if len(starts) else [], pa.binary())
+
+
+def _unpacked(column: pa.ChunkedArray, dtype: type) -> np.ndarray:
+    return np.frombuffer(b"".join(column.to_pylist()), dtype)
+
+
 def count_ngrams(docs: DataFrame, parts: int) -> DataFrame:
-    """``(part, h, n)``: how often each word and each pair of neighbouring words occurs in some of ``docs(text)``."""
+    """``(part, h, n)``: how often each word and each pair of neighbouring words occurs in some of ``docs(text)``.
+
+    A row holds n-grams of one part as packed 64-bit hashes and counts.
+    """
 
     def combine(waiting: list[np.ndarray]) -> pa.RecordBatch:
         words = np.concatenate(waiting)
         found, n = np.unique(np.concatenate([words, pairs(words, _previous(words))]), return_counts=True)
-        return pa.RecordBatch.from_arrays([pa.array(part_of(found, parts)), pa.array(found.view(np.int64)), pa.array(n, pa.int64())], names=["part", "h", "n"])
+        order, part, starts = by_part(found, parts)
+        return pa.RecordBatch.from_arrays([pa.array(part), _packed(found[order], starts), _packed(n[order].astype(np.int64), starts)], names=["part", "h", "n"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting, size = [], 0
@@ -102,7 +128,7 @@ def count_ngrams(docs: DataFrame, parts: int) -> DataFrame:
         if waiting:
             yield combine(waiting)
 
-    return docs.select("text").mapInArrow(run, "part int, h long, n long")
+    return docs.select("text").mapInArrow(run, "part int, h binary, n binary")
 
 
 def _places(h: np.ndarray, level: int, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -154,12 +180,17 @@ class Levels:
 
 @dataclass
 class Model:
-    """What scoring needs besides the filter.  ``word_counts`` and ``pair_counts``: the mean count of each level; ``frequent`` and ``frequent_counts``: exact counts of the most frequent words, ordered by hash."""
+    """What scoring needs besides the filter.
+
+    ``word_counts`` and ``pair_counts``: the mean count of each level; ``frequent`` and ``frequent_counts``: exact counts of
+    the most frequent words, ordered by hash; ``common``: the levels of the most frequent words and pairs.
+    """
 
     word_counts: np.ndarray
     pair_counts: np.ndarray
     frequent: np.ndarray
     frequent_counts: np.ndarray
+    common: Levels
     train_tokens: int
     train_words: int
     discount: float
@@ -186,8 +217,8 @@ class Model:
 
 
 def _fill_part(table: pa.Table) -> pa.Table:
-    """The cells of a part, its words with their counts, and how many n-grams and tokens each level has."""
-    h, n = table["h"].to_numpy().view(np.uint64), table["n"].to_numpy()
+    """The cells of a part, its words and frequent pairs with their counts, and how many n-grams and tokens each level has."""
+    h, n = _unpacked(table["h"], np.uint64), _unpacked(table["n"], np.int64)
     order = np.argsort(h)
     h, n = h[order], n[order]
     first = np.flatnonzero(np.append(True, h[1:] != h[:-1]))
@@ -199,7 +230,9 @@ def _fill_part(table: pa.Table) -> pa.Table:
     for pair in (False, True):
         types, tokens = np.bincount(level[is_pair == pair]), np.bincount(level[is_pair == pair], n[is_pair == pair])
         rows += [{"kind": "level", "pair": pair, "level": k, "types": int(types[k]), "n": int(tokens[k])} for k in np.flatnonzero(types).tolist()]
-    words = pa.table({"kind": ["word"] * int((~is_pair).sum()), "h": h[~is_pair].view(np.int64), "n": n[~is_pair], "level": level[~is_pair]})
+    known = ~is_pair | (level >= FREQUENT_LEVEL)
+    kind = np.where(is_pair[known], "pair", "word")
+    words = pa.table({"kind": kind.tolist(), "h": h[known].view(np.int64), "n": n[known], "level": level[known]})
     return pa.concat_tables([pa.Table.from_pylist(rows, _MODEL), pa.table({f.name: words[f.name].cast(f.type) if f.name in words.column_names else pa.nulls(len(words), f.type) for f in _MODEL}, _MODEL)])
 
 
@@ -237,32 +270,48 @@ def learn(docs: DataFrame) -> tuple[Model, DataFrame, int, DataFrame]:
     top = exact.where(F.col("level") >= frequent).select("h", "n").toArrow()
     h, n = top["h"].to_numpy().view(np.uint64), top["n"].to_numpy()
     order = np.argsort(h)
-    model = Model(means[False], means[True], h[order], n[order], total, types, discount, float(unseen))
+    lowest = FREQUENT_LEVEL
+    while sizes["types"][sizes["level"] >= lowest].sum() > FREQUENT_NGRAMS:
+        lowest += 1
+    often = table.where(F.col("kind").isin("word", "pair") & (F.col("level") >= lowest)).select("h", "level").toArrow()
+    common, level = often["h"].to_numpy().view(np.uint64), often["level"].to_numpy()
+    by_hash = np.argsort(common)
+    common = Levels(common[by_hash], level[by_hash])
+    model = Model(means[False], means[True], h[order], n[order], common, total, types, discount, float(unseen))
     return model, table.where("kind = 'cells'").select("part", "cells"), parts, exact.where(F.col("level") < frequent).select("h", "n")
 
 
-def look_up(docs: DataFrame, cells: DataFrame, parts: int) -> DataFrame:
-    """``(slice, h, level)`` of the n-grams in each slice of ``docs(slice, text)`` that the filter holds."""
+def questions(words: np.ndarray, common: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(h, part, starts)``: the different n-grams of some tokens that aren't ``common``, by part, and where each part starts."""
+    h = np.unique(np.concatenate([words, pairs(words, _previous(words))]))
+    if len(common):
+        h = h[common[np.minimum(np.searchsorted(common, h), len(common) - 1)] != h]
+    order, part, starts = by_part(h, parts)
+    return h[order], part, starts
+
 
-    def ask(part: pa.RecordBatch, texts: list[bytes]) -> list:
-        of, names, found = part.column("slice").to_numpy(), [], []
-        for name in np.unique(of):
-            words = word_tokens([texts[i] for i in np.flatnonzero(of == name)])[0]
-            found.append(np.unique(np.concatenate([words, pairs(words, _previous(words))])))
-            names.append(np.full(len(found[-1]), name))
-        names, h = np.concatenate([np.zeros(0, np.int64), *names]), np.concatenate([np.zeros(0, np.uint64), *found])
-        return [names, part_of(h, parts), h.view(np.int64)]
+def look_up(texts: DataFrame, cells: DataFrame, parts: int, common: Broadcast) -> DataFrame:
+    """``(slice, part, levels)``: the level that the filter holds of each of the ``questions`` of a slice of
+    ``texts(slice, text)``, packed in their order, -1 for none."""
+
+    def ask(rows: pa.Table) -> pa.Table:
+        h, part, starts = questions(word_tokens(_texts(rows))[0], common.value, parts)
+        return pa.table({"slice": pa.repeat(rows["slice"][0], len(part)), "part": part, "h": _packed(h, starts)})
 
     def answer(asked: pa.Table, part: pa.Table) -> pa.Table:
-        h = asked["h"].to_numpy().view(np.uint64)
-        level = np.full(len(h), -1, np.int32)
+        h = _unpacked(asked["h"], np.uint64)
+        level = np.full(len(h), -1, np.int8)
         if len(part):
-            level = read_levels(np.frombuffer(part["cells"][0].as_py(), np.uint64), h)
-        return pa.table({"slice": asked["slice"], "h": asked["h"], "level": level}).filter(pa.array(level >= 0))
+            level = read_levels(np.frombuffer(part["cells"][0].as_py(), np.uint64), h).astype(np.int8)
+        sizes = [len(x) // 8 for x in asked["h"].to_pylist()]
+        return pa.table({"slice": asked["slice"], "part": asked["part"], "levels": _packed(level, np.cumsum([0, *sizes[:-1]]) if sizes else np.zeros(0, int))})
+
+    asked = texts.groupBy("slice").applyInArrow(ask, "slice long, part int, h binary")
+    return asked.groupBy("part").cogroup(cells.groupBy("part")).applyInArrow(answer, "slice long, part int, levels binary")
+
 
-    schema = T.StructType([T.StructField("slice", T.LongType()), T.StructField("part", T.IntegerType()), T.StructField("h", T.LongType())])
-    asked = from_texts(docs, ["slice"], ask, schema)
-    return asked.groupBy("part").cogroup(cells.groupBy("part")).applyInArrow(answer, "slice long, h long, level int")
+def _texts(rows: pa.Table) -> list[bytes]:
+    return [x or b"" for x in rows["text"].cast(pa.binary()).to_pylist()]
 
 
 def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
@@ -277,7 +326,7 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
     spark = docs.sparkSession
     marked = docs.select("doc_id", "text", F.coalesce(held_out, F.lit(False)).alias("held_out"))
     model, cells, parts, others = learn(marked.where("not held_out"))
-    shared = spark.sparkContext.broadcast(model)
+    shared, common = (spark.sparkContext.broadcast(x) for x in (model, model.common.h))
     folder = new_workspace(spark, "scores")
     schema = T.StructType(
         [
@@ -287,11 +336,13 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         ]
     )
 
-    def work(part: pa.Table, found_levels: pa.Table) -> pa.Table:
+    def work(part: pa.Table, answers: pa.Table) -> pa.Table:
         """A row of sums for each text, and a row for each of its words that isn't among the frequent ones."""
-        texts = [x or b"" for x in part["text"].cast(pa.binary()).to_pylist()]
-        m, found, n = shared.value, Tokens.of(texts), len(texts)
-        h, level = found_levels["h"].to_numpy().view(np.uint64), found_levels["level"].to_numpy()
+        m, texts = shared.value, _texts(part)
+        found, n = Tokens.of(texts), len(texts)
+        asked = questions(found.each[found.at], common.value, parts)[0]
+        level = _unpacked(answers.sort_by("part")["levels"], np.int8)
+        h, level = np.concatenate([m.common.h, asked[level >= 0]]), np.concatenate([m.common.level, level[level >= 0]])
         order = np.argsort(h)
         exact = m.exact_counts(found.each)
         known, logs = exact[found.at] > 0, np.log10(exact + 1.0)[found.at]
@@ -303,16 +354,15 @@ def score_documents(docs: DataFrame, held_out: Column) -> DataFrame:
         hashes = pa.array(np.concatenate([np.zeros(n, np.int64), found.each[rare % width].view(np.int64)]), mask=np.arange(len(owner)) < n)
         take = pa.array(owner)
         columns = [
-            *(part[x].take(take) for x in ("doc_id", "held_out", "row")), hashes,
+            *(part[x].take(take) for x in ("doc_id", "held_out")), (part["slice"][0].as_py() << 32) + owner, hashes,
             np.concatenate([sums[0], times]).astype(np.int64), np.concatenate([sums[1], none]).astype(np.int64),
             np.concatenate([sums[2], none]), np.concatenate([sums[3], none]),
         ]
         return pa.table(columns, schema.names)
 
-    numbered = marked.withColumn("row", F.monotonically_increasing_id())
-    numbered.withColumn("slice", F.floor(F.col("row") / SLICE_ROWS)).write.parquet(f"{folder}/texts")
-    texts = spark.read.parquet(f"{folder}/texts")
-    levels = look_up(texts, cells, parts)
+    slices = 1 + (marked.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SLICE_BYTES
+    texts = marked.withColumn("slice", F.pmod(F.xxhash64("doc_id", "text"), F.lit(slices)))
+    levels = look_up(texts, cells, parts, common)
     texts.groupBy("slice").cogroup(levels.groupBy("slice")).applyInArrow(work, schema).write.parquet(f"{folder}/sums")
     sums = spark.read.parquet(f"{folder}/sums")
     rare = sums.where("h is not null").select("row", "h", "times").join(others, "h")

@@ -227,19 +227,53 @@ def test_language_model_base_is_exact_and_model_is_better(spark, odd, monkeypatc
 
 
 def test_count_filter_grows_with_its_ngrams(spark, monkeypatch):
-    monkeypatch.setattr(language_model, "PART_BYTES", 2000)
+    monkeypatch.setattr(language_model, "PART_BYTES", 1000)
     rng = random.Random(13)
     docs = docs_of(spark, [sentence(rng, 60) for _ in range(60)]).withColumn("slice", F.col("doc_id") % 3)
-    _, cells, parts, _ = language_model.learn(docs)
+    model, cells, parts, _ = language_model.learn(docs)
     assert parts > 20 and cells.count() == parts
     words = language_model.word_tokens([r["text"].encode() for r in docs.collect()])[0]
     ngrams = np.concatenate([words, language_model.pairs(words, language_model._previous(words))]).view(np.int64)
     least = {h: math.floor(math.log(n + 1e-9, 1.5)) for h, n in Counter(ngrams.tolist()).items()}
-    found = {r["h"]: r["level"] for r in language_model.look_up(docs, cells, parts).collect()}
+    common = model.common.h
+    found = dict(zip(common.view(np.int64).tolist(), model.common.level.tolist(), strict=True))
+    assert 0 < len(found) < len(least) and all(found[h] == least[h] for h in found)
+    rows = language_model.look_up(docs, cells, parts, spark.sparkContext.broadcast(common)).orderBy("part").collect()
+    for name in range(3):
+        tokens = language_model.word_tokens([r["text"].encode() for r in docs.where(F.col("slice") == name).collect()])[0]
+        asked = language_model.questions(tokens, common, parts)[0].view(np.int64).tolist()
+        found |= zip(asked, np.frombuffer(b"".join(r["levels"] for r in rows if r["slice"] == name), np.int8).tolist(), strict=True)
     assert found.keys() == least.keys() and all(found[h] >= least[h] for h in least)
     assert np.mean([found[h] == least[h] for h in least]) > 0.9
 
 
+def test_scores_equal_a_direct_computation(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "BITS_PER_KEY", 60)  # so that the filter is never wrong
+    monkeypatch.setattr(language_model, "SLICE_BYTES", 3000)
+    rng = random.Random(14)
+    texts = [" ".join(rng.choice(WORDS[: rng.randint(3, 20)]) for _ in range(30)) for _ in range(60)] + ["unheard words", ""]
+    got = {r["doc_id"]: r["score"] for r in language_model.score_documents(docs_of(spark, texts), F.col("doc_id") >= 40).collect()}
+    lines = [[None, *t.split(), "</s>"] for t in texts]
+    words = Counter(w for x in lines[:40] for w in x[1:])
+    pairs = Counter(p for x in lines[:40] for p in zip(x, x[1:], strict=False))
+
+    def rounded(counts):
+        """Each count as the mean of its level."""
+        level = {k: math.floor(math.log(n + 1e-9, 1.5)) for k, n in counts.items()}
+        return {k: np.mean([counts[x] for x in counts if level[x] == level[k]]) for k in counts}, level
+
+    (alone, levels), (beside, _) = rounded(words), rounded(pairs)
+    total, (once, twice) = sum(words.values()), [list(levels.values()).count(k) for k in (0, 1)]
+    discount = (once + 1) / (once + 2 * twice + 2)
+    for i, line in enumerate(lines):
+        score = 0
+        for a, b in zip(line, line[1:], strict=False):
+            single = max(alone[b] - discount, 1e-3) / total if b in alone else (discount * len(words) + 1) / (total + 1)
+            after = min(1, beside.get((a, b), 0) / max(alone.get("</s>" if a is None else a, 0), 1))
+            score += math.log10(0.8 * single + 0.2 * after)
+        assert got[i] == pytest.approx(score)
+
+
 def test_word_pairs_seen_once_count(spark):
     docs = docs_of(spark, ["red fish swim", "blue birds sing", "red fish", "red birds"])
     got = {r["doc_id"]: r for r in language_model.score_documents(docs, F.col("doc_id") >= 2).collect()}

@@ -57,6 +57,31 @@ def post_status(dim_post_rows: DataFrame, moderated: DataFrame) -> DataFrame:
     return with_status(dim_post_rows, moderated, key="post_key").select("post_key", "postStatus")
 
 
+def status_name(acc_deleted: bool, post_deleted: bool, by_mod: bool, by_auto: bool) -> str:
+    """``status`` of one post whose flags aren't null."""
+    flags = {AUTHOR_DELETED: acc_deleted, SELF_DELETED: post_deleted, MOD_DELETED: by_mod, AUTO_DELETED: by_auto}
+    return next((name for name, applies in flags.items() if applies), ACTIVE)
+
+
+def status_signals(silver_posts: DataFrame, silver_comments: DataFrame) -> DataFrame:
+    """What bears on the status of posts, one row per delivery of a post (``is_post``) and per moderator's comment.
+
+    No column is null; the inputs may be streams.
+    """
+    def yes(column: str) -> Column:
+        return F.coalesce(F.col(column), F.lit(False)).alias(column)
+
+    no = F.lit(False)
+    posts = silver_posts.where("id is not null").select(
+        F.col("id").alias("post_key"), F.lit(True).alias("is_post"), F.col("retrieved_on").isNull().alias("late"),
+        F.coalesce("retrieved_on", F.lit(0)).alias("retrieved_on"), yes("accDeleted"),
+        F.coalesce(F.col("postDeleted") & ~F.col("accDeleted"), no).alias("postDeleted"), no.alias("by_mod"), no.alias("by_auto"))
+    marks = silver_comments.where("(deleted_by_mod or deleted_by_auto) and link_clean is not null").select(
+        F.col("link_clean").alias("post_key"), no.alias("is_post"), no.alias("late"), F.lit(0).cast("long").alias("retrieved_on"), no.alias("accDeleted"),
+        no.alias("postDeleted"), yes("deleted_by_mod").alias("by_mod"), yes("deleted_by_auto").alias("by_auto"))
+    return posts.unionByName(marks)
+
+
 def status_evidence(silver_posts: DataFrame, silver_comments: DataFrame, columns: Sequence[str] = ("accDeleted", "postDeleted")) -> DataFrame:
     """Per post id, what its status rests on: the deletion flags of its first delivery and its moderators' comments.
 

@@ -18,6 +18,7 @@ from forumlake.operators import dimensions as dims
 from forumlake.operators import facts, moderation
 from forumlake.operators.dedup import first_delivery
 from forumlake.operators.silver import silver_comments, silver_posts
+from forumlake.plans import refine
 from forumlake.plans.lake import Lake
 from forumlake.plans.scoring import folder_scorer
 from forumlake.sources.tables import read_comments, read_posts, table_path
@@ -156,21 +157,33 @@ def publish_views(lake: Lake) -> DataFrame:
 
 
 def gold_sql(lake: Lake, sql: str) -> DataFrame:
-    """Run analyst SQL with every lake table available by its plain name
+    """Run analyst SQL with every table of an existing lake available by its plain name
     (``bronze_posts``, ``silver_comments`` and so on, gold tables and ``<table>_view``)."""
-    spark = lake.spark
-    for layer in ("bronze", "silver"):
-        for table in ("posts", "comments"):
-            if lake.stored(layer, table) is not None:
-                lake.read(layer, table).createOrReplaceTempView(f"{layer}_{table}")
-    for table in GOLD_TABLES:
-        if lake.stored("gold", table) is not None:
-            view = lake.read("gold", table)
-            view.createOrReplaceTempView(table)
-            view.createOrReplaceTempView(f"{table}_view")
+    names = {f"{layer}_{table}": (layer, table) for layer in ("bronze", "silver") for table in ("posts", "comments")}
+    names |= {table: ("gold", table) for table in GOLD_TABLES}
+    return _ask(lake.spark, {name: lake.read(*place) for name, place in names.items() if lake.stored(*place) is not None}, sql)
+
+
+def _ask(spark: SparkSession, tables: dict[str, DataFrame], sql: str) -> DataFrame:
+    for name, rows in tables.items():
+        rows.createOrReplaceTempView(name)
+        if name in GOLD_TABLES:
+            rows.createOrReplaceTempView(f"{name}_view")
     return spark.sql(sql)
 
 
+def folder_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The tables of all layers over a folder's posts and comments, none of them computed before a query needs it."""
+    posts, comments = read_posts(spark, data_dir), read_comments(spark, data_dir)
+    sp, sc = silver_posts(posts), silver_comments(comments)
+    return {
+        "bronze_posts": posts, "bronze_comments": comments, "silver_posts": sp, "silver_comments": sc,
+        "dim_time": dims.dim_time(sp, sc), "dim_author": dims.dim_author(sp, sc), "dim_subreddit": dims.dim_subreddit(sp),
+        "dim_post_type": dims.dim_post_type(sp), "dim_sentiment": dims.dim_sentiment(spark), "dim_post": dims.dim_post(sp),
+        "dim_comment": dims.dim_comment(sc), "fact_posts": refine.fact_post_table(spark, data_dir), "fact_comments": refine.fact_comment_table(spark, data_dir),
+    }
+
+
 def lake_with_catalog(spark: SparkSession, name: str) -> Lake:
     lake = Lake.fresh(spark, name)
     lake.database_prefix = "fl_" + lake.root.rsplit("-", 1)[-1] + "_"
@@ -197,9 +210,9 @@ def refresh_all_layers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def publish_views_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fill a lake and publish one view per gold table with its column listing."""
+    """Publish one view per gold table of a new lake, with its column listing; the tables may be filled later."""
     lake = lake_with_catalog(spark, "views")
-    refresh(lake, read_posts(spark, data_dir), read_comments(spark, data_dir), scorer=folder_scorer(spark, data_dir))
+    create_layers(lake)
     return publish_views(lake)
 
 
@@ -211,8 +224,9 @@ GROUP BY s.subreddit, f.postStatus
 """
 
 
-def gold_sql_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Build the lake, then answer an analyst question with SQL over the gold views."""
-    lake = lake_with_catalog(spark, "gold-sql")
-    refresh(lake, read_posts(spark, data_dir), read_comments(spark, data_dir), scorer=folder_scorer(spark, data_dir))
-    return gold_sql(lake, STATUS_BY_SUBREDDIT_SQL)
+def gold_sql_job(spark: SparkSession, data_dir: str, sql: str = STATUS_BY_SUBREDDIT_SQL) -> DataFrame:
+    """Answer an analyst question with SQL over all layers of a folder; only what it asks for is computed.
+
+    Use ``gold_sql`` for a lake that is stored already.
+    """
+    return _ask(spark, folder_tables(spark, data_dir), sql)

@@ -155,14 +155,14 @@ def status_by_subreddit_hour(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # ---------------------------------------------------------------- facts
 
-def _fact_posts_rows(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
+def fact_post_table(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
     posts = read_posts(spark, data_dir)
     moderated = moderation.moderated_posts(silver_comment_rows(spark, data_dir))
     return facts.fact_posts(fact_post_rows(spark, data_dir, POST_FACT_INPUT), dims.dim_subreddit(posts), moderated,
                             scorer or folder_scorer(spark, data_dir))
 
 
-def _fact_comments_rows(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
+def fact_comment_table(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
     posts = read_posts(spark, data_dir)
     post_keys = posts.select(F.col("id").alias("post_key"))
     return facts.fact_comments(fact_comment_rows(spark, data_dir, COMMENT_FACT_INPUT), dims.dim_subreddit(posts), post_keys,
@@ -172,13 +172,13 @@ def _fact_comments_rows(spark: SparkSession, data_dir: str, scorer=None) -> Data
 def fact_posts(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
     """Append the post fact rows to an empty fact table and return it."""
     lake = Lake.fresh(spark, "fact-posts")
-    lake.append_new("fact_posts", _fact_posts_rows(spark, data_dir, scorer), "post_key", 0)
+    lake.append_new("fact_posts", fact_post_table(spark, data_dir, scorer), "post_key", 0)
     return lake.read("gold", "fact_posts")
 
 
 def fact_comments(spark: SparkSession, data_dir: str, scorer=None) -> DataFrame:
     lake = Lake.fresh(spark, "fact-comments")
-    lake.append_new("fact_comments", _fact_comments_rows(spark, data_dir, scorer), "comment_key", 0)
+    lake.append_new("fact_comments", fact_comment_table(spark, data_dir, scorer), "comment_key", 0)
     return lake.read("gold", "fact_comments")
 
 

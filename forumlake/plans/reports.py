@@ -6,10 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forumlake.functions.flags import post_text
-from forumlake.operators import approx, reports
+from forumlake.operators import approx, reports, trends
 from forumlake.operators.dedup import first_delivery
 from forumlake.plans import rollup
 from forumlake.plans.lake import Lake
+from forumlake.plans.learning import predict_topics
 from forumlake.plans.refine import fact_comment_rows, fact_post_rows, silver_post_rows
 from forumlake.plans.scoring import folder_scorer
 from forumlake.sources.tables import read_comments, read_posts
@@ -125,3 +126,21 @@ def subreddit_daily_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def subreddit_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.subreddit_overlap(read_posts(spark, data_dir), read_comments(spark, data_dir))
+
+
+def trending_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Words that a subreddit uses far more in a week than in the four weeks before."""
+    columns = ["subreddit", "created_utc"]
+    posts = first_delivery(read_posts(spark, data_dir), columns=[*columns, "title", "selftext"]).select(*columns, trends.said("title", "selftext").alias("text"))
+    comments = first_delivery(read_comments(spark, data_dir), columns=[*columns, "body"]).select(*columns, trends.said("body").alias("text"))
+    return trends.trending_terms(posts.unionByName(comments))
+
+
+def topic_mood(spark: SparkSession, data_dir: str, scorer=None, model_path: str | None = None) -> DataFrame:
+    """Per topic and week, its new posts and the mood of the comments beneath its posts."""
+    posts = read_posts(spark, data_dir)
+    made = first_delivery(posts, columns=["created_utc"]).select(F.col("id").alias("post_key"), "created_utc")
+    topics = predict_topics(spark, data_dir, model_path).select("post_key", "topics").join(made, "post_key")
+    told = fact_comment_rows(spark, data_dir, ["body", "link_clean", "created_utc"])
+    scored = (scorer or folder_scorer(spark, data_dir)).score(told, "body")
+    return trends.topic_mood(topics, scored.select(F.col("link_clean").alias("post_key"), "created_utc", "sentiment_label"))

@@ -17,7 +17,7 @@ from forumlake.plans.lake import Lake
 from forumlake.plans.scoring import folder_scorer
 from forumlake.schemas import COMMENT_SCHEMA, COMMENT_TOPIC, POST_SCHEMA, POST_TOPIC
 from forumlake.sources.tables import read_comments, table_path
-from forumlake.streaming import jobs
+from forumlake.streaming import alerts, jobs
 from forumlake.streaming.sources import TopicSource, table_stream
 
 
@@ -157,3 +157,10 @@ def maintain_post_status(spark: SparkSession, data_dir: str) -> DataFrame:
     _run(jobs.start_post_status(_posts_stream(spark, data_dir), _comments_stream(spark, data_dir), lake,
                                 f"{lake.root}/_checkpoints/post_status"))
     return newest_status(lake.stored("gold", "post_status"))
+
+
+def alert_activity_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which a subreddit was far busier than in its week before, as they stand after both streams."""
+    lake = Lake.fresh(spark, "activity-alerts")
+    _run(alerts.start_activity_alerts(_posts_stream(spark, data_dir), _comments_stream(spark, data_dir), lake, f"{lake.root}/_checkpoints/alerts"))
+    return alerts.standing_alerts(lake)

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from forumlake.functions.sentiment import DEFAULT_SCORER
 from forumlake.operators import dimensions as dims
@@ -118,32 +120,40 @@ def comment_gold_writer(lake: Lake, with_facts: bool = True, scorer=None) -> Cal
     return write
 
 
-def post_status_writer(lake: Lake) -> Callable[[DataFrame, int], None]:
-    """Batch function for updated ``status_evidence``: stores the statuses that are new or have changed.
-
-    A retried batch is compared with earlier batches only and replaces its first attempt.
-    """
-    def write(batch: DataFrame, batch_id: int) -> None:
-        status = moderation.status(F.col("first.accDeleted"), F.col("first.postDeleted"), F.col("by_mod"), F.col("by_auto"))
-        now = batch.where(F.col("first").isNotNull()).select("post_key", status.alias("postStatus"))
-        stored = lake.stored("gold", "post_status")
-        if stored is not None:
-            earlier = moderation.newest_status(stored.where(F.col("batch_id") < F.lit(batch_id)))
-            now = now.join(earlier, ["post_key", "postStatus"], "left_anti")
-        lake.write_batch("gold", "post_status", now, batch_id, "stream")
-
-    return write
+def _status_changes(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """The status of one post if it isn't the one last written, from all that is known of it by now."""
+    first, by_mod, by_auto, written = state.get if state.exists else (None, False, False, None)
+    first = None if first is None else tuple(first)
+    for part in rows:
+        by_mod, by_auto = by_mod or bool(part["by_mod"].any()), by_auto or bool(part["by_auto"].any())
+        for late, retrieved_on, acc_deleted, post_deleted in part.loc[part["is_post"], ["late", "retrieved_on", "accDeleted", "postDeleted"]].itertuples(index=False):
+            delivery = (bool(late), int(retrieved_on), bool(acc_deleted), bool(post_deleted))
+            first = delivery if first is None else min(first, delivery)
+    status = None if first is None else moderation.status_name(first[2], first[3], by_mod, by_auto)
+    state.update((first, by_mod, by_auto, status))
+    if status != written:
+        yield pd.DataFrame({"post_key": [key[0]], "postStatus": [status]})
 
 
 def start_post_status(posts: DataFrame, comments: DataFrame, lake: Lake, checkpoint: str,
                       available_now: bool = True, interval: str = "5 seconds"):
     """Keep the lake's post statuses current from streams of bronze posts and comments.
 
-    The state holds a few flags per post.  For more posts than executors can hold in memory, set
-    ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB store.
+    The state holds a few flags per post and the status last written, so a batch stores changes only and reads
+    nothing stored; a retried batch replaces its first attempt.  Of the comments, only moderators' take part.  For more
+    posts than executors can hold in memory, set ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB store.
     """
-    evidence = moderation.status_evidence(silver_posts(posts), silver_comments(comments))
-    writer = evidence.writeStream.outputMode("update").foreachBatch(post_status_writer(lake)).option("checkpointLocation", checkpoint)
+    signals = moderation.status_signals(silver_posts(posts), silver_comments(comments))
+    changes = signals.groupBy("post_key").applyInPandasWithState(
+        _status_changes, "post_key string, postStatus string",
+        "first struct<late: boolean, retrieved_on: long, accDeleted: boolean, postDeleted: boolean>, by_mod boolean, by_auto boolean, written string",
+        "update", GroupStateTimeout.NoTimeout,
+    )
+
+    def write(batch: DataFrame, batch_id: int) -> None:
+        lake.write_batch("gold", "post_status", batch, batch_id, "stream")
+
+    writer = changes.writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, interval).start()
 
 

@@ -4,10 +4,10 @@ on the regular tables and on the small tables with nulls and repeats."""
 import pytest
 
 from forumlake import plans
-from forumlake.plans import ingest, learning, refine, reports, state_jobs, streams
+from forumlake.plans import history, ingest, learning, refine, reports, state_jobs, streams
 from tests.compare import assert_same, duck
 
-MODULES = [refine, reports, ingest, learning, state_jobs, streams]
+MODULES = [refine, reports, ingest, learning, state_jobs, streams, history]
 
 
 def job(name):

@@ -37,6 +37,8 @@ PHRASE = 5
 BROADCAST_IDS = 2_000_000
 #: Lines that share a segment are compared in blocks of about this many.
 BLOCK_LINES = 1000
+#: Lines in a small block.
+FEW_LINES = 64
 SEED = 42  # of Spark's xxhash64
 #: Characters of scripts written without spaces (Thai, Lao, Burmese, Khmer, kana, Han) in UTF-8: each is a word.
 UNSPACED = re.compile(rb"(?:\xe0[\xb8-\xbb]|\xe1[\x80\x81\x9e\x9f]|[\xe3-\xe9][\x80-\xbf])[\x80-\xbf]")
@@ -204,11 +206,11 @@ class Block:
         self.bags = np.bincount(line * BAGS + bag, minlength=len(texts) * BAGS).reshape(-1, BAGS).astype(np.int32)
 
     def candidates(self, i: int, others: np.ndarray) -> np.ndarray:
-        """Those of ``others`` whose lengths and words, in any order, don't rule out that they are similar to line i."""
+        """Marks those of ``others`` whose lengths and words, in any order, don't rule out that they are similar to line i."""
         differ = np.abs(self.bags[others] - self.bags[i]).sum(axis=1)
         by_words = differ <= 2 * (np.minimum(self.n_words[others], self.n_words[i]) // WORDS_AN_EDIT)
         by_chars = (np.abs(self.n_chars[others] - self.n_chars[i]) <= self.max_edits) & (differ <= 4 * self.max_edits)
-        return others[by_words | by_chars]
+        return by_words | by_chars
 
     def similar(self, i: int, j: int) -> bool:
         edits = int(min(self.n_words[i], self.n_words[j])) // WORDS_AN_EDIT
@@ -218,18 +220,30 @@ class Block:
 
 
 def _link_blocks(max_edits: int):
-    """Pairs that connect the similar lines of each block; lines that hang together already aren't compared again."""
+    """Pairs that connect the similar lines of each block.
+
+    Lines that hang together already aren't compared again.  A small block also leaves pairs that share a lesser key
+    to that key's block; in a large one, comparing is cheaper than looking for such a key.
+    """
 
     def work(rows: pd.DataFrame) -> pd.DataFrame:
-        found = []
-        for (_, low, high), rows_of_block in rows.groupby(["key", "lo", "hi"], sort=False):
-            names, chunk = rows_of_block["line"].to_numpy(), rows_of_block["chunk"].to_numpy()
-            block, group = Block(rows_of_block["chars"].to_list(), max_edits), np.arange(len(names))
-            for i in range(1, len(names)):
+        names, first, line = np.unique(rows["line"].to_numpy(), return_index=True, return_inverse=True)
+        lines = Block(rows["chars"].iloc[first].to_list(), max_edits)
+        keys = [set(x) for x in rows["keys"].iloc[first]]
+        blocks, chunk, found = rows[["key", "lo", "hi"]].to_numpy(np.int64), rows["chunk"].to_numpy(), []
+        order = np.lexsort((line, *blocks.T))
+        ends = np.flatnonzero((np.diff(blocks[order], axis=0) != 0).any(axis=1)) + 1
+        for at in np.split(order, ends):
+            key, low, high = blocks[at[0]].tolist() if len(at) else (0, 0, 0)
+            own, group, few = line[at], np.arange(len(at)), len(at) <= FEW_LINES
+            for i in range(1, len(at)):
                 apart = np.flatnonzero(group[:i] != group[i])
-                for j in block.candidates(i, apart if low == high else apart[chunk[apart] != chunk[i]]):
-                    if group[j] != group[i] and block.similar(i, j):
-                        found.append((names[i], names[j]))
+                if low != high:
+                    apart = apart[chunk[at[apart]] != chunk[at[i]]]
+                for j in apart[lines.candidates(own[i], own[apart])]:
+                    elsewhere = group[j] == group[i] or few and min(keys[own[i]] & keys[own[j]]) != key
+                    if not elsewhere and lines.similar(own[i], own[j]):
+                        found.append((names[own[i]], names[own[j]]))
                         group[group == group[i]] = group[j]
         return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
@@ -258,13 +272,14 @@ def similar_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     members.write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
-    wanted = members.select("line").distinct()
+    owned = members.groupBy("line").agg(F.collect_set("key").alias("keys"))
+    wanted = owned.select("line")
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
     lines = docs.select(F.explode(F.split("text", "\n")).alias("chars")).select(F.xxhash64("chars").alias("line"), "chars")
     lines = lines.join(wanted, "line", "left_semi").dropDuplicates(["line"])
-    blocks = members.join(lines, "line").select("*", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other")).select(
-        "key", "line", "chars", "chunk", F.least("chunk", "other").alias("lo"), F.greatest("chunk", "other").alias("hi")
+    blocks = members.join(lines.join(owned, "line"), "line").select("*", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other")).select(
+        "key", "line", "chars", "keys", "chunk", F.least("chunk", "other").alias("lo"), F.greatest("chunk", "other").alias("hi")
     )
     groups = number_of_groups(members.select(F.lit(1).alias("n"), "chunks"), BLOCK_LINES)
     group = F.pmod(F.xxhash64("key", "lo", "hi"), F.lit(groups))

@@ -37,8 +37,10 @@ FREQUENT_NGRAMS = 1 << 20
 FREQUENT_LEVEL = 3
 #: Bytes of the texts whose n-grams are looked up together, on average.
 SLICE_BYTES = 8 << 20
+#: Bytes of text hashed at a time.
+HASHED_BYTES = 1 << 20
 #: Tokens whose counts a task combines before it passes them on.
-TOKENS_AT_A_TIME = 4_000_000
+TOKENS_AT_A_TIME = 3_000_000
 
 END, START = np.uint64(0x2545F4914F6CDD1C), np.uint64(0x9E6C63D0876A9A62)
 _A, _B = np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F)
@@ -65,6 +67,15 @@ class Tokens:
 
 def word_tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of all tokens in order, and the number of the text that each is from."""
+    # Hashing takes many times a text's size for a moment, so only some texts are hashed at once.
+    ends = np.cumsum([len(x) for x in texts]) // HASHED_BYTES
+    starts = np.flatnonzero(np.diff(ends, prepend=-1)).tolist() or [0]
+    parts = [_hash_tokens(texts[a:b]) for a, b in zip(starts, [*starts[1:], len(texts)], strict=True)]
+    words = np.concatenate([np.zeros(0, np.uint64), *(words for words, _ in parts)])
+    return words, np.concatenate([np.zeros(0, np.int64), *(text + a for a, (_, text) in zip(starts, parts, strict=True))])
+
+
+def _hash_tokens(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     words, text = hash_all_words([x.lower() for x in texts])
     out = np.full(len(words) + len(texts), END)
     out[np.arange(len(words)) + text] = words & ~np.uint64(1)

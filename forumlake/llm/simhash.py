@@ -139,7 +139,8 @@ def close_pairs(distinct: DataFrame, max_distance: int) -> DataFrame:
         indexed = index if indexed is None else indexed.union(index)
         probed = probe if probed is None else probed.union(probe)
     near = (F.col("fp") < F.col("other")) & (F.bit_count(F.col("fp").bitwiseXOR(F.col("other"))) <= max_distance)
-    return probed.join(indexed, ["g", "key"]).where(near).select("fp", "other").distinct()
+    # Spark sizes the probes by the file that they are made from, which holds hundreds of times fewer rows, and would broadcast them.
+    return probed.hint("merge").join(indexed, ["g", "key"]).where(near).select("fp", "other").distinct()
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int = 4) -> DataFrame:
@@ -159,14 +160,15 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 4, max_distance: int =
     first.write.parquet(f"{folder}-first")
     first = spark.read.parquet(f"{folder}-first")
     pairs = close_pairs(first.select("fp"), max_distance)
-    ids = pairs.join(first, "fp").select("other", F.col("first_id").alias("a"))
-    ids = ids.join(first.withColumnRenamed("fp", "other"), "other").select("a", F.col("first_id").alias("b"))
+    # ``first`` grows with the documents and its files are small for its rows, so it isn't left to be broadcast.
+    ids = pairs.join(first.hint("merge"), "fp").select("other", F.col("first_id").alias("a"))
+    ids = ids.join(first.withColumnRenamed("fp", "other").hint("merge"), "other").select("a", F.col("first_id").alias("b"))
     groups = connected_components(ids)
     classes = first.join(groups, first["first_id"] == groups["node"], "left").select(
         "fp", F.coalesce("component", "first_id").alias("component_id")
     )
     component = F.when(F.col("doc_id").isNotNull(), F.col("component_id"))
-    return marked.join(classes, "fp", "left").select(
+    return marked.join(classes.hint("merge"), "fp", "left").select(
         "doc_id",
         F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"),
         component.alias("component_id"),

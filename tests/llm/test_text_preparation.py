@@ -92,6 +92,12 @@ def test_groups_count_rows_as_often_as_they_are_compared(spark):
     assert embedding_links.number_of_groups(entries.limit(0), 1000) == 1
 
 
+def test_fingerprints_to_look_up_are_not_broadcast(spark, tmp_path):
+    spark.range(2000).select(F.xxhash64("id").alias("fp")).write.parquet(str(tmp_path / "prints"))
+    pairs = simhash.close_pairs(spark.read.parquet(str(tmp_path / "prints")), 4)
+    assert "BroadcastHashJoin" not in pairs._jdf.queryExecution().executedPlan().toString()
+
+
 def test_simhash_matches_brute_force(spark, odd):
     rng = random.Random(4)
     texts = [sentence(rng, 60) for _ in range(80)]

@@ -12,7 +12,7 @@ from forumlake.functions.flags import post_text
 from forumlake.functions.sentiment import ModelScorer, WordWeightScorer, code_label, label_code
 from forumlake.operators import learning as ml
 from forumlake.operators.dedup import first_delivery
-from forumlake.plans.lake import PARTITION_COLUMNS, Lake
+from forumlake.plans.lake import PARTITION_COLUMNS, Lake, in_same_batches
 from forumlake.plans.layers import lake_with_catalog, refresh
 from forumlake.plans.scoring import folder_scorer, labelled_emotions
 from forumlake.session import new_workspace
@@ -85,8 +85,8 @@ def relabel(lake: Lake, scorer) -> DataFrame:
         both = stored.join(labels, key).select(*stored.columns, "_new").checkpoint()
         counts.append(both.groupBy("sentiment_key", "_new").agg(F.count(F.lit(1)).alias("n")).select(
             F.lit(kind).alias("kind"), code_label(F.col("sentiment_key")).alias("old_label"), code_label(F.col("_new")).alias("new_label"), "n"))
-        touched = both.where(~F.col("sentiment_key").eqNullSafe(F.col("_new"))).select(*PARTITION_COLUMNS).distinct()
-        rows = both.join(touched, PARTITION_COLUMNS, "left_semi").withColumn("sentiment_key", F.col("_new")).select(*stored.columns)
+        touched = both.where(~F.col("sentiment_key").eqNullSafe(F.col("_new")))
+        rows = in_same_batches(both, touched).withColumn("sentiment_key", F.col("_new")).select(*stored.columns)
         rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*PARTITION_COLUMNS).parquet(lake.path("gold", table))
     return counts[0].unionByName(counts[1])
 

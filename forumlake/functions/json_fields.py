@@ -15,8 +15,8 @@ from pyspark.sql import types as T
 
 from forumlake.schemas import struct_of
 
-# One JSON object, with white space around it allowed.
-_OBJECT_SHAPE = r"^\s*\{[\s\S]*\}\s*$"
+# How a JSON value that is an object begins; a pattern for the whole text would take far longer than parsing it.
+_OBJECT_START = r"^\s*\{"
 
 
 def accept_repeated_keys(spark: SparkSession) -> None:
@@ -39,7 +39,7 @@ def is_json_object(text: Column, parsed: Column | None = None) -> Column:
     """
     parsed = parse_variant(text) if parsed is None else parsed
     alone = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
-    return F.coalesce(text.rlike(_OBJECT_SHAPE) & parsed.isNotNull() & alone, F.lit(False))
+    return F.coalesce(text.rlike(_OBJECT_START) & parsed.isNotNull() & alone, F.lit(False))
 
 
 def decode_record(text: Column, fields: list[tuple[str, T.DataType]], parsed: Column | None = None) -> Column:

@@ -1,10 +1,12 @@
 """Rules of reading raw records, and tables stored as several files.  All records here are made up."""
 
 import json
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
+from forumlake.functions.json_fields import is_json_object, parse_variant
 from forumlake.plans import refine, reports, streams
 from forumlake.plans.lake import Lake
 from forumlake.sources.dumps import object_id, scan_dump, trim_dump
@@ -16,6 +18,21 @@ LINES = ['{"id":"a","created_utc":1704067200.0,"score":3}', '{"id":"b"} {"id":"c
          '{"id":"h"}] junk }', '{"id":"i"}] [{"id":"j"}', '{"id":"k"}} junk }', '{"id":"l"}, "w":{"id":"m"}']
 
 
+def test_telling_objects_apart_costs_no_more_than_parsing_them(spark):
+    text = F.concat(F.lit('{"id":"a","body":"'), F.repeat(F.lit("word "), F.lit(100_000) + F.col("id").cast("int") % 2), F.lit('"}'))
+    rows = spark.range(0, 400, 1, 4).select(text.alias("text"))
+
+    def seconds(column):
+        best = []
+        for _ in range(3):
+            start = time.perf_counter()
+            rows.select(column.alias("x")).write.format("noop").mode("overwrite").save()
+            best.append(time.perf_counter() - start)
+        return min(best)
+
+    assert seconds(is_json_object(F.col("text"))) < 5 * seconds(parse_variant(F.col("text")).isNotNull())
+
+
 def test_only_one_whole_object_counts_and_values_stay(spark):
     lines = spark.createDataFrame([(i, "RC_2024-01", x) for i, x in enumerate(LINES)], "line_id long, file string, line string")
     got = {r["line_id"]: r["record"] for r in trim_dump(lines, "comments").collect()}

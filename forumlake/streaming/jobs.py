@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
@@ -20,6 +21,8 @@ from forumlake.sources.messages import decode_messages
 
 #: Origin of the rows that posts and comments add together.
 SHARED = "shared"
+#: Flags of the signals that a post's status rests on.
+SIGNAL_FLAGS = ["is_post", "late", "accDeleted", "postDeleted", "by_mod", "by_auto"]
 
 
 def _trigger(writer, available_now: bool, interval: str):
@@ -125,10 +128,12 @@ def _status_changes(key: tuple, rows: Iterator[pd.DataFrame], state: GroupState)
     first, by_mod, by_auto, written = state.get if state.exists else (None, False, False, None)
     first = None if first is None else tuple(first)
     for part in rows:
-        by_mod, by_auto = by_mod or bool(part["by_mod"].any()), by_auto or bool(part["by_auto"].any())
-        for late, retrieved_on, acc_deleted, post_deleted in part.loc[part["is_post"], ["late", "retrieved_on", "accDeleted", "postDeleted"]].itertuples(index=False):
-            delivery = (bool(late), int(retrieved_on), bool(acc_deleted), bool(post_deleted))
-            first = delivery if first is None else min(first, delivery)
+        for flags, retrieved_on in zip(part["flags"].tolist(), part["retrieved_on"].tolist(), strict=True):
+            is_post, late, acc_deleted, post_deleted, mod, auto = (bool(flags >> i & 1) for i in range(len(SIGNAL_FLAGS)))
+            by_mod, by_auto = by_mod or mod, by_auto or auto
+            if is_post:
+                delivery = (late, retrieved_on, acc_deleted, post_deleted)
+                first = delivery if first is None else min(first, delivery)
     status = None if first is None else moderation.status_name(first[2], first[3], by_mod, by_auto)
     state.update((first, by_mod, by_auto, status))
     if status != written:
@@ -144,6 +149,9 @@ def start_post_status(posts: DataFrame, comments: DataFrame, lake: Lake, checkpo
     posts than executors can hold in memory, set ``spark.sql.streaming.stateStore.providerClass`` to Spark's RocksDB store.
     """
     signals = moderation.status_signals(silver_posts(posts), silver_comments(comments))
+    # Most posts have a row or two, so the time goes by columns: the flags travel as the bits of one.
+    bits = [F.col(c).cast("int") * (1 << i) for i, c in enumerate(SIGNAL_FLAGS)]
+    signals = signals.select("post_key", "retrieved_on", reduce(Column.__add__, bits).alias("flags"))
     changes = signals.groupBy("post_key").applyInPandasWithState(
         _status_changes, "post_key string, postStatus string",
         "first struct<late: boolean, retrieved_on: long, accDeleted: boolean, postDeleted: boolean>, by_mod boolean, by_auto boolean, written string",

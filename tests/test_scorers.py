@@ -3,7 +3,7 @@
 import pandas as pd
 from pyspark.sql import functions as F
 
-from forumlake.functions.sentiment import DEFAULT_SCORER, BatchFunctionScorer, LexiconScorer, label_code
+from forumlake.functions.sentiment import DEFAULT_SCORER, BatchFunctionScorer, LexiconScorer, WordWeightScorer, label_code
 from forumlake.operators.learning import learn_word_weights, split_holdout
 from forumlake.plans.scoring import folder_scorer, labelled_emotions
 from forumlake.sources.tables import read_table
@@ -55,5 +55,11 @@ def test_learned_scorer_reads_pairs_of_words(spark):
     assert [r["sentiment_error"] for r in got] == [None] * 5 + ["no text to score"]
 
 
+def test_learned_scorer_searches_a_text_for_words_once(spark):
+    scorer = WordWeightScorer([0.5, 0.0], [0.0, 0.5], (0.0, 0.0))
+    label = str(spark.range(1).select(scorer.label(F.lit("a made-up text")).alias("label"))._jdf.queryExecution().analyzed())
+    assert label.count("regexp_extract_all") == 1
+
+
 def test_scorer_of_a_folder_without_labelled_texts(spark, tmp_path):
     assert folder_scorer(spark, str(tmp_path)) is DEFAULT_SCORER

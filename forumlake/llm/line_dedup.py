@@ -40,6 +40,11 @@ BLOCK_LINES = 1000
 #: Lines in a small block.
 FEW_LINES = 64
 SEED = 42  # of Spark's xxhash64
+#: Keys are dealt into parts that a task sorts in memory: for each part so many characters of text, about 4 million keys.
+PART_CHARS = 48_000_000
+LEAST_PARTS = 256
+#: Bytes of a key or line that are sent on.  Lines that only seem to share them are told apart by their text later.
+SENT_BYTES = 5
 #: Characters of scripts written without spaces (Thai, Lao, Burmese, Khmer, kana, Han) in UTF-8: each is a word.
 UNSPACED = re.compile(rb"(?:\xe0[\xb8-\xbb]|\xe1[\x80\x81\x9e\x9f]|[\xe3-\xe9][\x80-\xbf])[\x80-\xbf]")
 BAGS = 32
@@ -159,36 +164,85 @@ def phrase_keys(words: np.ndarray, line: np.ndarray, lines: int) -> tuple[np.nda
     return np.concatenate([key, key[both]]) ^ classes, np.concatenate([owner, owner[both]])
 
 
+def _pack(values: np.ndarray) -> np.ndarray:
+    """The upper SENT_BYTES bytes of each 64-bit number."""
+    return values.astype("<u8").view(np.uint8).reshape(-1, 8)[:, 8 - SENT_BYTES :]
+
+
+def _unpack(sent: pd.Series) -> np.ndarray:
+    packed = np.frombuffer(b"".join(sent), np.uint8).reshape(-1, SENT_BYTES)
+    out = np.zeros((len(packed), 8), np.uint8)
+    out[:, :SENT_BYTES] = packed
+    return out.view("<i8").ravel()
+
+
 def _keys(max_edits: int):
-    """Keys of every line; similar lines share one."""
+    """Keys of every line, and the hash of each key's line; similar lines share a key."""
     places: dict[int, list] = {}
     # An edited character changes two words at most, so from here on the words alone find all similar lines.
     enough = 2 * max_edits * WORDS_AN_EDIT + max_edits
 
-    def work(_: pa.RecordBatch, texts: list[bytes]) -> list:
+    def work(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         lines = [x for x in {x for text in texts for x in text.split(b"\n")} if is_long(x)]
         names = np.array([xxhash.xxh64_intdigest(x, SEED) for x in lines], np.uint64)
         words, at = _words(lines)
         by_phrase, owner = phrase_keys(words, at, len(lines))
-        keys, owners = [], []
-        for k in np.flatnonzero(np.bincount(at, minlength=len(lines)) < enough).tolist():
+        keys, owners, digest = [], [], xxhash.xxh3_64_intdigest
+        few = np.flatnonzero(np.bincount(at, minlength=len(lines)) < enough)
+        for k in few.tolist():
             chars = lines[k] if lines[k].isascii() else lines[k].decode("utf-8", "replace")
             length = len(chars)
             if length not in places:
                 if len(places) > 20_000:
                     places.clear()
-                places[length] = probes(length, max_edits)
-            for other, i, start, size in places[length]:
-                part = chars[start : start + size]
-                part = part if isinstance(part, bytes) else part.encode("utf-8", "replace")
-                keys.append(xxhash.xxh3_64_intdigest(part, other * 8 + i))
-            owners.extend([k] * len(places[length]))
-        keys = np.concatenate([np.array(keys, np.uint64), by_phrase])
-        return [keys.view(np.int64), names[np.concatenate([np.array(owners, np.int64), owner])].view(np.int64)]
+                places[length] = [(start, start + size, other * 8 + i) for other, i, start, size in probes(length, max_edits)]
+            if isinstance(chars, bytes):
+                keys += [digest(chars[start:end], seed) for start, end, seed in places[length]]
+            else:
+                keys += [digest(chars[start:end].encode("utf-8", "replace"), seed) for start, end, seed in places[length]]
+            owners.append(len(places[length]))
+        owners = np.repeat(few, np.array(owners, np.int64))
+        return np.concatenate([np.array(keys, np.uint64), by_phrase]), names[np.concatenate([owners, owner])]
+
+    return work
+
+
+def _dealt_keys(max_edits: int, parts: int):
+    """The keys of a slice of texts and their lines, packed into one row for each part."""
+    find = _keys(max_edits)
+
+    def work(_: pa.RecordBatch, texts: list[bytes]) -> list:
+        keys, lines = find(texts)
+        part = (keys % np.uint64(parts)).astype(np.int32)
+        order = np.argsort(part, kind="stable")
+        ends = np.cumsum(np.bincount(part, minlength=parts)) * SENT_BYTES
+        used = np.flatnonzero(np.diff(ends, prepend=0))
+        packed = [_pack(x[order]).tobytes() for x in (keys, lines)]
+        starts = np.append(0, ends)[used]
+        return [used.astype(np.int32), *([x[a:b] for a, b in zip(starts.tolist(), ends[used].tolist())] for x in packed)]
 
     return work
 
 
+def _shared_keys(rows: pd.DataFrame) -> pd.DataFrame:
+    """The keys of one part that several lines have, with each of the lines, their number and a hash of them all."""
+    key, line = _unpack(rows["keys"]), _unpack(rows["lines"])
+    order = np.argsort(key)
+    again = np.diff(key[order]) == 0
+    order = order[np.append(again, False) | np.append(False, again)] if len(key) else order
+    order = order[np.lexsort((line[order], key[order]))]
+    key, line = key[order], line[order]
+    new = np.append(True, (np.diff(key) != 0) | (np.diff(line) != 0))[: len(key)]
+    key, line = key[new], line[new]
+    first = np.flatnonzero(np.append(True, np.diff(key) != 0)[: len(key)])
+    n = np.diff(first, append=len(key))
+    mixed = line.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+    mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
+    all_lines = np.add.reduceat(mixed ^ mixed >> np.uint64(32), first).view(np.int64) if len(first) else n
+    out = pd.DataFrame({"key": key << 23 | int(rows["part"].iloc[0]), "line": line, "n": np.repeat(n, n), "lines": np.repeat(all_lines, n)})
+    return out[out["n"] > 1]
+
+
 def is_long(line: bytes) -> bool:
     return len(line) >= LEAST_CHARS and (line.isascii() or len(line.decode("utf-8", "replace")) >= LEAST_CHARS)
 
@@ -205,8 +259,11 @@ class Block:
         bag = (words >> np.uint64(59)).astype(np.int64)
         self.bags = np.bincount(line * BAGS + bag, minlength=len(texts) * BAGS).reshape(-1, BAGS).astype(np.int32)
 
-    def candidates(self, i: int, others: np.ndarray) -> np.ndarray:
-        """Marks those of ``others`` whose lengths and words, in any order, don't rule out that they are similar to line i."""
+    def candidates(self, i: int | np.ndarray, others: np.ndarray) -> np.ndarray:
+        """Marks those of ``others`` whose lengths and words, in any order, don't rule out that they are similar to line i.
+
+        ``i`` is one line for all of them or one for each.
+        """
         differ = np.abs(self.bags[others] - self.bags[i]).sum(axis=1)
         by_words = differ <= 2 * (np.minimum(self.n_words[others], self.n_words[i]) // WORDS_AN_EDIT)
         by_chars = (np.abs(self.n_chars[others] - self.n_chars[i]) <= self.max_edits) & (differ <= 4 * self.max_edits)
@@ -229,20 +286,39 @@ def _link_blocks(max_edits: int):
     def work(rows: pd.DataFrame) -> pd.DataFrame:
         names, first, line = np.unique(rows["line"].to_numpy(), return_index=True, return_inverse=True)
         lines = Block(rows["chars"].iloc[first].to_list(), max_edits)
-        keys = [set(x) for x in rows["keys"].iloc[first]]
         blocks, chunk, found = rows[["key", "lo", "hi"]].to_numpy(np.int64), rows["chunk"].to_numpy(), []
         order = np.lexsort((line, *blocks.T))
-        ends = np.flatnonzero((np.diff(blocks[order], axis=0) != 0).any(axis=1)) + 1
-        for at in np.split(order, ends):
-            key, low, high = blocks[at[0]].tolist() if len(at) else (0, 0, 0)
-            own, group, few = line[at], np.arange(len(at)), len(at) <= FEW_LINES
-            for i in range(1, len(at)):
+        blocks, chunk, line = blocks[order], chunk[order], line[order]
+        starts = np.flatnonzero(np.append(True, (np.diff(blocks, axis=0) != 0).any(axis=1))[: len(blocks)])
+        sizes = np.diff(starts, append=len(blocks))
+
+        # All pairs of the small blocks at once: each line with those before it in its block.
+        before = np.arange(len(blocks)) - np.repeat(starts, sizes)
+        before[np.repeat(sizes > FEW_LINES, sizes)] = 0
+        later = np.repeat(np.arange(len(blocks)), before)
+        earlier = later - 1 - (np.arange(len(later)) - np.repeat(np.cumsum(before) - before, before))
+        met = (blocks[later, 1] == blocks[later, 2]) | (chunk[later] != chunk[earlier])
+        later, earlier = later[met], earlier[met]
+        near = lines.candidates(line[later], line[earlier])
+        group, keys, all_keys = list(range(len(blocks))), {}, rows["keys"].to_numpy()
+        for i, j in zip(later[near].tolist(), earlier[near].tolist()):
+            a, b = int(line[i]), int(line[j])
+            for x in (a, b):
+                if x not in keys:
+                    keys[x] = set(all_keys[first[x]])
+            of_i, of_j = _root(group, i), _root(group, j)
+            if of_i != of_j and min(keys[a] & keys[b]) == blocks[i, 0] and lines.similar(a, b):
+                found.append((names[a], names[b]))
+                group[of_i] = of_j
+
+        for start, size in zip(starts[sizes > FEW_LINES].tolist(), sizes[sizes > FEW_LINES].tolist()):
+            own, chunks, group = line[start : start + size], chunk[start : start + size], np.arange(size)
+            for i in range(1, size):
                 apart = np.flatnonzero(group[:i] != group[i])
-                if low != high:
-                    apart = apart[chunk[at[apart]] != chunk[at[i]]]
+                if blocks[start, 1] != blocks[start, 2]:
+                    apart = apart[chunks[apart] != chunks[i]]
                 for j in apart[lines.candidates(own[i], own[apart])]:
-                    elsewhere = group[j] == group[i] or few and min(keys[own[i]] & keys[own[j]]) != key
-                    if not elsewhere and lines.similar(own[i], own[j]):
+                    if group[j] != group[i] and lines.similar(own[i], own[j]):
                         found.append((names[own[i]], names[own[j]]))
                         group[group == group[i]] = group[j]
         return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
@@ -250,6 +326,12 @@ def _link_blocks(max_edits: int):
     return work
 
 
+def _root(group: list[int], i: int) -> int:
+    while group[i] != i:
+        group[i] = i = group[group[i]]
+    return i
+
+
 def similar_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     """``(a, b)``: hashes of similar lines of ``docs(text)``, enough of them to connect all lines that are
     linked by such steps."""
@@ -257,28 +339,28 @@ def similar_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
         raise ValueError("at most 7 edits")
     spark = docs.sparkSession
     folder = new_workspace(spark, "lines")
-    schema = T.StructType([T.StructField("key", T.LongType()), T.StructField("line", T.LongType())])
-    keys = from_texts(docs, [], _keys(max_edits), schema)
-    beside = Window.partitionBy("key").orderBy("line")
-    shared = keys.withColumn("before", F.lag("line").over(beside)).withColumn("after", F.lead("line").over(beside))
-    shared.where("line != before or line != after").select("key", "line").distinct().write.parquet(f"{folder}/shared")
+    parts = max(LEAST_PARTS, (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS)
+    schema = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("keys", T.BinaryType()), T.StructField("lines", T.BinaryType())])
+    dealt = from_texts(docs, [], _dealt_keys(max_edits, parts), schema)
+    dealt.groupBy("part").applyInPandas(_shared_keys, "key long, line long, n long, lines long").write.parquet(f"{folder}/shared")
     shared = spark.read.parquet(f"{folder}/shared")
 
     # Near copies share many keys: of the keys with the same lines, one is enough.
-    sizes = shared.groupBy("key").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("line")).alias("lines"))
-    sizes = sizes.groupBy("n", "lines").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("n") / BLOCK_LINES).cast("int").alias("chunks"))
+    sizes = shared.groupBy("n", "lines").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("n") / BLOCK_LINES).cast("int").alias("chunks"))
+    shared = shared.select("key", F.col("line").alias("sent"))
     members = shared.join(sizes, "key")
-    members = members.withColumn("chunk", F.pmod(F.hash("line"), F.col("chunks")))
+    members = members.withColumn("chunk", F.pmod(F.hash("sent"), F.col("chunks")))
     members.write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
-    owned = members.groupBy("line").agg(F.collect_set("key").alias("keys"))
-    wanted = owned.select("line")
+    owned = members.groupBy("sent").agg(F.collect_set("key").alias("keys"))
+    wanted = owned.select("sent")
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
     lines = docs.select(F.explode(F.split("text", "\n")).alias("chars")).select(F.xxhash64("chars").alias("line"), "chars")
-    lines = lines.join(wanted, "line", "left_semi").dropDuplicates(["line"])
-    blocks = members.join(lines.join(owned, "line"), "line").select("*", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other")).select(
+    lines = lines.withColumn("sent", F.shiftrightunsigned("line", 64 - 8 * SENT_BYTES))
+    lines = lines.join(wanted, "sent", "left_semi").dropDuplicates(["line"])
+    blocks = members.join(lines.join(owned, "sent"), "sent").select("*", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other")).select(
         "key", "line", "chars", "keys", "chunk", F.least("chunk", "other").alias("lo"), F.greatest("chunk", "other").alias("hi")
     )
     groups = number_of_groups(members.select(F.lit(1).alias("n"), "chunks"), BLOCK_LINES)

@@ -10,6 +10,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pandas as pd
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -182,6 +183,23 @@ def test_lines_with_a_few_other_words_are_repeats(spark):
     assert [r["text"] for r in got] == [*first, "", "", "", "", other]
 
 
+def test_keys_of_lines_are_sent_in_few_bytes_and_none_is_lost():
+    rng = random.Random(5)
+    common = [sentence(rng, n) for n in (8, 30, 70)]
+    slices = [["\n".join([sentence(rng, 12), *rng.sample(common, 2)]).encode() for _ in range(4)] for _ in range(3)]
+    owners = {}
+    for texts in slices:
+        for key, line in zip(*(x.tolist() for x in line_dedup._keys(2)(texts))):
+            owners.setdefault(key, set()).add(line >> 24)
+    dealt = [pd.DataFrame(dict(zip(["part", "keys", "lines"], line_dedup._dealt_keys(2, 7)(None, texts)))) for texts in slices]
+    sent = sum(map(len, [x for rows in dealt for name in ("keys", "lines") for x in rows[name]]))
+    assert sent == 10 * sum(len(line_dedup._keys(2)(texts)[0]) for texts in slices)
+    found = pd.concat([line_dedup._shared_keys(rows) for _, rows in pd.concat(dealt).groupby("part")])
+    got = sorted(sorted(x) for x in found.groupby("key")["line"].agg(list))
+    assert got == sorted(sorted(x) for x in owners.values() if len(x) > 1)
+    assert (found["n"] == found.groupby("key")["line"].transform("size")).all()
+
+
 def test_short_lines_go_with_the_lines_around_them(spark):
     a, b, own = "The first made-up line of some length.", "Another line, which is as long as that.", "Nobody else has written this sentence."
     texts = [f"{a}\nYes.\n{b}\nNo.", f"{a}\nYes.\n{b}\n\nNo.", f"{own}\n{a}\nYes.\n{b}\nNo.", f"{a}\nNew.\n{b}", "No.\nYes.", "No.\nMaybe."]

@@ -11,7 +11,7 @@ edit distance, over characters or over words.
 
 from __future__ import annotations
 
-import re
+from math import isqrt
 
 import numpy as np
 import pandas as pd
@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from forumlake.llm.components import connected_components
 from forumlake.llm.embedding_links import number_of_groups
-from forumlake.llm.words import from_texts, hash_all_words
+from forumlake.llm.words import from_texts
 from forumlake.session import new_workspace
 
 #: Shorter lines (list marks, brackets, single words) repeat by nature: they only go with the lines around them.
@@ -45,9 +45,16 @@ PART_CHARS = 48_000_000
 LEAST_PARTS = 256
 #: Bytes of a key or line that are sent on.  Lines that only seem to share them are told apart by their text later.
 SENT_BYTES = 5
-#: Characters of scripts written without spaces (Thai, Lao, Burmese, Khmer, kana, Han) in UTF-8: each is a word.
-UNSPACED = re.compile(rb"(?:\xe0[\xb8-\xbb]|\xe1[\x80\x81\x9e\x9f]|[\xe3-\xe9][\x80-\xbf])[\x80-\xbf]")
-BAGS = 32
+#: First two bytes of characters of scripts written without spaces (Thai, Lao, Burmese, Khmer, kana, Han) in UTF-8: each is a word.
+_UNSPACED = np.zeros(1 << 16, bool)
+for _first, _second in [(0xE0, range(0xB8, 0xBC)), (0xE1, (0x80, 0x81, 0x9E, 0x9F)), *((x, range(0x80, 0xC0)) for x in range(0xE3, 0xEA))]:
+    _UNSPACED[[_first << 8 | x for x in _second]] = True
+#: A random number for each byte, zero for white space.
+_BYTES = np.random.default_rng(17).integers(1, 2**64, 256, np.uint64)
+_BYTES[list(b" \t\n\x0b\x0c\r")] = 0
+_BASE = 0x9E3779B97F4A7C15
+#: Words of a line are counted by the upper 7 bits of their hashes.
+BAGS = 128
 
 
 def segments(length: int, max_edits: int) -> list[tuple[int, int]]:
@@ -85,10 +92,35 @@ def _shared_start(a: str, b: str) -> int:
     return low
 
 
+def _within_few_edits(a: str, b: str, most: int) -> bool:
+    """As ``within_edits`` for ``a`` not shorter than ``b``: how far each diagonal of the distance table gets with 0, 1, 2... edits."""
+    n, m, middle = len(a), len(b), most + 1
+    gap = n - m
+    reached = [-2 - n] * (2 * most + 3)
+    reached[middle] = -1
+    for edits in range(most + 1):
+        left = most - edits
+        before = reached.copy()
+        for d in range(max(-edits, gap - left), min(edits, gap + left) + 1):
+            k = middle + d
+            i = before[k] if before[k] > before[k - 1] else before[k - 1]
+            i = i + 1 if i >= before[k + 1] else before[k + 1]
+            i = min(i, n, m + d)
+            j = i - d
+            while i < n and j < m and a[i] == b[j]:
+                i += 1
+                j += 1
+            if i == n and j == m:
+                return True
+            reached[k] = i
+    return False
+
+
 def within_edits(a: str, b: str, most: int) -> bool:
     """Whether two strings are at most ``most`` insertions, deletions and replacements apart.
 
-    Each column of the distance table is one integer of ``2 * most + 1`` bits around the diagonal.
+    A few edits are tried first.  For more, each column of the distance table is one integer of ``2 * most + 1`` bits
+    around the diagonal.
     """
     if len(a) < len(b):
         a, b = b, a
@@ -97,6 +129,11 @@ def within_edits(a: str, b: str, most: int) -> bool:
         return False
     start = _shared_start(a, b)
     a, b = a[start:], b[start:]
+    few = min(most, isqrt(4 * len(a)))
+    if _within_few_edits(a, b, few):
+        return True
+    if few == most:
+        return False
     where: dict[str, int] = {}
     for i, c in enumerate(a[:most]):
         where[c] = where.get(c, 0) | 1 << i
@@ -128,9 +165,33 @@ def _shared_run(words: int) -> int:
 _WINDOWS = np.array([_shared_run(n) - PHRASE + 1 for n in range(20 * WORDS_AN_EDIT)])
 
 
+def _powers(base: int, n: int, step: int = 4096) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of ``base`` up to ``step``, and those of ``base**step`` that it takes to reach n in all."""
+    return np.cumprod(np.full(step, base, np.uint64)), np.cumprod(np.full(n // step + 1, pow(base, step, 2**64), np.uint64))
+
+
 def _words(lines: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of all lines, and the number of the line that each is from."""
-    return hash_all_words([x if x.isascii() else UNSPACED.sub(rb" \g<0> ", x) for x in lines])
+    data = np.frombuffer(b"\n".join([*lines, b"", b""]), np.uint8)
+    values = _BYTES[data]
+    start = values != 0
+    start[1:] &= ~start[:-1]
+    high = np.flatnonzero(data >= 0xE0)
+    if len(high):
+        high = high[_UNSPACED[data[high].astype(np.int64) << 8 | data[high + 1]] & (data[np.minimum(high + 2, len(data) - 1)] >> 6 == 2)]
+        start[high] = True
+        start[high + 3] = values[high + 3] != 0
+    first = np.flatnonzero(start)
+    if not len(first):
+        return np.zeros(0, np.uint64), np.zeros(0, np.int64)
+    # A word's hash is a polynomial of its bytes, divided by the power at which the word begins.
+    few, many = _powers(_BASE, len(data))
+    values *= np.multiply.outer(many, few).ravel()[: len(data)]
+    few, many = _powers(pow(_BASE, -1, 2**64), len(data))
+    hashes = np.add.reduceat(values, first) * few[first % len(few)] * many[first // len(few)]
+    hashes = (hashes ^ hashes >> np.uint64(32)) * np.uint64(0xBF58476D1CE4E5B9)
+    ends = np.cumsum([len(x) + 1 for x in lines])
+    return hashes ^ hashes >> np.uint64(29), np.repeat(np.arange(len(lines)), np.diff(np.searchsorted(first, ends), prepend=0))
 
 
 def phrase_keys(words: np.ndarray, line: np.ndarray, lines: int) -> tuple[np.ndarray, np.ndarray]:
@@ -225,7 +286,7 @@ def _dealt_keys(max_edits: int, parts: int):
 
 
 def _shared_keys(rows: pd.DataFrame) -> pd.DataFrame:
-    """The keys of one part that several lines have, with each of the lines, their number and a hash of them all."""
+    """The keys of one part that several lines have, with each of the lines, their number and the least of them."""
     key, line = _unpack(rows["keys"]), _unpack(rows["lines"])
     order = np.argsort(key)
     again = np.diff(key[order]) == 0
@@ -236,13 +297,20 @@ def _shared_keys(rows: pd.DataFrame) -> pd.DataFrame:
     key, line = key[new], line[new]
     first = np.flatnonzero(np.append(True, np.diff(key) != 0)[: len(key)])
     n = np.diff(first, append=len(key))
-    mixed = line.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    mixed = (mixed ^ mixed >> np.uint64(29)) * np.uint64(0xBF58476D1CE4E5B9)
-    all_lines = np.add.reduceat(mixed ^ mixed >> np.uint64(32), first).view(np.int64) if len(first) else n
-    out = pd.DataFrame({"key": key << 23 | int(rows["part"].iloc[0]), "line": line, "n": np.repeat(n, n), "lines": np.repeat(all_lines, n)})
+    out = pd.DataFrame({"key": key << 23 | int(rows["part"].iloc[0]), "line": line, "n": np.repeat(n, n), "least": np.repeat(line[first], n)})
     return out[out["n"] > 1]
 
 
+def _shared_blocks(rows: pd.DataFrame) -> pd.DataFrame:
+    """The lines of one part to compare with each other.
+
+    Near copies share many keys.  Keys with the same least line make one block, unless many lines have the key.
+    """
+    found = _shared_keys(rows)
+    block = np.where(found["n"] > BLOCK_LINES, ~found["key"], found["least"])
+    return pd.DataFrame({"block": block, "sent": found["line"]}).drop_duplicates()
+
+
 def is_long(line: bytes) -> bool:
     return len(line) >= LEAST_CHARS and (line.isascii() or len(line.decode("utf-8", "replace")) >= LEAST_CHARS)
 
@@ -256,18 +324,24 @@ class Block:
         self.n_words = np.bincount(line, minlength=len(texts))
         self.n_chars = np.array([len(x) for x in texts])
         self.words = np.split(words, np.cumsum(self.n_words)[:-1])
-        bag = (words >> np.uint64(59)).astype(np.int64)
-        self.bags = np.bincount(line * BAGS + bag, minlength=len(texts) * BAGS).reshape(-1, BAGS).astype(np.int32)
+        bag = (words >> np.uint64(57)).astype(np.int64)
+        self.bags = np.minimum(np.bincount(line * BAGS + bag, minlength=len(texts) * BAGS), 255).reshape(-1, BAGS).astype(np.uint8)
 
     def candidates(self, i: int | np.ndarray, others: np.ndarray) -> np.ndarray:
         """Marks those of ``others`` whose lengths and words, in any order, don't rule out that they are similar to line i.
 
         ``i`` is one line for all of them or one for each.
         """
-        differ = np.abs(self.bags[others] - self.bags[i]).sum(axis=1)
-        by_words = differ <= 2 * (np.minimum(self.n_words[others], self.n_words[i]) // WORDS_AN_EDIT)
-        by_chars = (np.abs(self.n_chars[others] - self.n_chars[i]) <= self.max_edits) & (differ <= 4 * self.max_edits)
-        return by_words | by_chars
+        i = np.broadcast_to(i, others.shape)
+        more_words = np.abs(self.n_words[others] - self.n_words[i])
+        edits = np.minimum(self.n_words[others], self.n_words[i]) // WORDS_AN_EDIT
+        about_as_long = np.abs(self.n_chars[others] - self.n_chars[i]) <= self.max_edits
+        out = (more_words <= edits) | about_as_long
+        at = np.flatnonzero(out)
+        a, b = self.bags[others[at]], self.bags[i[at]]
+        differ = (np.maximum(a, b) - np.minimum(a, b)).sum(axis=1, dtype=np.int64)
+        out[at] = (differ + more_words[at] <= 2 * edits[at]) | (about_as_long[at] & (differ <= 4 * self.max_edits))
+        return out
 
     def similar(self, i: int, j: int) -> bool:
         edits = int(min(self.n_words[i], self.n_words[j])) // WORDS_AN_EDIT
@@ -279,14 +353,13 @@ class Block:
 def _link_blocks(max_edits: int):
     """Pairs that connect the similar lines of each block.
 
-    Lines that hang together already aren't compared again.  A small block also leaves pairs that share a lesser key
-    to that key's block; in a large one, comparing is cheaper than looking for such a key.
+    Lines that hang together already aren't compared again.
     """
 
     def work(rows: pd.DataFrame) -> pd.DataFrame:
         names, first, line = np.unique(rows["line"].to_numpy(), return_index=True, return_inverse=True)
         lines = Block(rows["chars"].iloc[first].to_list(), max_edits)
-        blocks, chunk, found = rows[["key", "lo", "hi"]].to_numpy(np.int64), rows["chunk"].to_numpy(), []
+        blocks, chunk, found = rows[["block", "lo", "hi"]].to_numpy(np.int64), rows["chunk"].to_numpy(), []
         order = np.lexsort((line, *blocks.T))
         blocks, chunk, line = blocks[order], chunk[order], line[order]
         starts = np.flatnonzero(np.append(True, (np.diff(blocks, axis=0) != 0).any(axis=1))[: len(blocks)])
@@ -298,29 +371,27 @@ def _link_blocks(max_edits: int):
         later = np.repeat(np.arange(len(blocks)), before)
         earlier = later - 1 - (np.arange(len(later)) - np.repeat(np.cumsum(before) - before, before))
         met = (blocks[later, 1] == blocks[later, 2]) | (chunk[later] != chunk[earlier])
-        later, earlier = later[met], earlier[met]
-        near = lines.candidates(line[later], line[earlier])
-        group, keys, all_keys = list(range(len(blocks))), {}, rows["keys"].to_numpy()
+        later, earlier = line[later[met]], line[earlier[met]]
+        near = lines.candidates(later, earlier)
+        group = list(range(len(names)))
         for i, j in zip(later[near].tolist(), earlier[near].tolist()):
-            a, b = int(line[i]), int(line[j])
-            for x in (a, b):
-                if x not in keys:
-                    keys[x] = set(all_keys[first[x]])
             of_i, of_j = _root(group, i), _root(group, j)
-            if of_i != of_j and min(keys[a] & keys[b]) == blocks[i, 0] and lines.similar(a, b):
-                found.append((names[a], names[b]))
+            if of_i != of_j and lines.similar(i, j):
+                found.append((names[i], names[j]))
                 group[of_i] = of_j
 
         for start, size in zip(starts[sizes > FEW_LINES].tolist(), sizes[sizes > FEW_LINES].tolist()):
-            own, chunks, group = line[start : start + size], chunk[start : start + size], np.arange(size)
+            own, chunks = line[start : start + size], chunk[start : start + size]
+            together = np.array([_root(group, i) for i in own.tolist()])
             for i in range(1, size):
-                apart = np.flatnonzero(group[:i] != group[i])
+                apart = np.flatnonzero(together[:i] != together[i])
                 if blocks[start, 1] != blocks[start, 2]:
                     apart = apart[chunks[apart] != chunks[i]]
                 for j in apart[lines.candidates(own[i], own[apart])]:
-                    if group[j] != group[i] and lines.similar(own[i], own[j]):
+                    if together[j] != together[i] and lines.similar(own[i], own[j]):
                         found.append((names[own[i]], names[own[j]]))
-                        group[group == group[i]] = group[j]
+                        group[together[i]] = int(together[j])
+                        together[together == together[i]] = together[j]
         return pd.DataFrame(found, columns=["a", "b"], dtype=np.int64)
 
     return work
@@ -342,29 +413,26 @@ def similar_lines(docs: DataFrame, max_edits: int = MAX_EDITS) -> DataFrame:
     parts = max(LEAST_PARTS, (docs.agg(F.sum(F.length("text"))).first()[0] or 0) // PART_CHARS)
     schema = T.StructType([T.StructField("part", T.IntegerType()), T.StructField("keys", T.BinaryType()), T.StructField("lines", T.BinaryType())])
     dealt = from_texts(docs, [], _dealt_keys(max_edits, parts), schema)
-    dealt.groupBy("part").applyInPandas(_shared_keys, "key long, line long, n long, lines long").write.parquet(f"{folder}/shared")
-    shared = spark.read.parquet(f"{folder}/shared")
-
-    # Near copies share many keys: of the keys with the same lines, one is enough.
-    sizes = shared.groupBy("n", "lines").agg(F.min("key").alias("key")).select("key", F.ceil(F.col("n") / BLOCK_LINES).cast("int").alias("chunks"))
-    shared = shared.select("key", F.col("line").alias("sent"))
-    members = shared.join(sizes, "key")
-    members = members.withColumn("chunk", F.pmod(F.hash("sent"), F.col("chunks")))
-    members.write.parquet(f"{folder}/members")
+    dealt.groupBy("part").applyInPandas(_shared_blocks, "block long, sent long").write.parquet(f"{folder}/shared")
+    spark.read.parquet(f"{folder}/shared").distinct().write.parquet(f"{folder}/members")
     members = spark.read.parquet(f"{folder}/members")
 
-    owned = members.groupBy("sent").agg(F.collect_set("key").alias("keys"))
-    wanted = owned.select("sent")
+    # Few blocks have more than BLOCK_LINES lines; these are compared chunk by chunk.
+    large = members.groupBy("block").count().where(F.col("count") > BLOCK_LINES)
+    large = large.select("block", F.ceil(F.col("count") / BLOCK_LINES).cast("int").alias("chunks"))
+    wanted = members.select("sent").distinct()
     if wanted.count() <= BROADCAST_IDS:
         wanted = F.broadcast(wanted)
+    members = members.join(F.broadcast(large), "block", "left").withColumn("chunks", F.coalesce("chunks", F.lit(1)))
+    members = members.withColumn("chunk", F.pmod(F.hash("sent"), F.col("chunks")))
     lines = docs.select(F.explode(F.split("text", "\n")).alias("chars")).select(F.xxhash64("chars").alias("line"), "chars")
     lines = lines.withColumn("sent", F.shiftrightunsigned("line", 64 - 8 * SENT_BYTES))
     lines = lines.join(wanted, "sent", "left_semi").dropDuplicates(["line"])
-    blocks = members.join(lines.join(owned, "sent"), "sent").select("*", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other")).select(
-        "key", "line", "chars", "keys", "chunk", F.least("chunk", "other").alias("lo"), F.greatest("chunk", "other").alias("hi")
+    blocks = members.join(lines, "sent").select("*", F.explode(F.sequence(F.lit(0), F.col("chunks") - 1)).alias("other")).select(
+        "block", "line", "chars", "chunk", F.least("chunk", "other").alias("lo"), F.greatest("chunk", "other").alias("hi")
     )
     groups = number_of_groups(members.select(F.lit(1).alias("n"), "chunks"), BLOCK_LINES)
-    group = F.pmod(F.xxhash64("key", "lo", "hi"), F.lit(groups))
+    group = F.pmod(F.xxhash64("block", "lo", "hi"), F.lit(groups))
     return blocks.groupBy(group.alias("g")).applyInPandas(lambda _, rows: _link_blocks(max_edits)(rows), "a long, b long")
 
 

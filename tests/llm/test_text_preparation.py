@@ -200,6 +200,31 @@ def test_keys_of_lines_are_sent_in_few_bytes_and_none_is_lost():
     assert (found["n"] == found.groupby("key")["line"].transform("size")).all()
 
 
+def test_near_copies_are_compared_in_one_block_however_many_keys_they_share(monkeypatch):
+    rng = random.Random(9)
+    line = sentence(rng, 60).split()
+    copies = [" ".join([*line[:i], "other", *line[i + 1 :]]) for i in range(0, 60, 6)]
+    dealt = pd.DataFrame(dict(zip(["part", "keys", "lines"], line_dedup._dealt_keys(2, 1)(None, ["\n".join(copies).encode()]))))
+    keys, blocks = line_dedup._shared_keys(dealt), line_dedup._shared_blocks(dealt)
+    assert len(blocks) < len(keys) / 2 and not blocks.duplicated().any()
+    together = {frozenset(x) for x in blocks.groupby("block")["sent"].agg(list)}
+    assert all(any(set(x) <= block for block in together) for x in keys.groupby("key")["line"].agg(list))
+    monkeypatch.setattr(line_dedup, "BLOCK_LINES", 1)  # common keys keep a block of their own
+    assert line_dedup._shared_blocks(dealt)["block"].nunique() == keys["key"].nunique()
+
+
+def test_many_edits_are_counted_as_exactly_as_few():
+    rng = random.Random(10)
+    for _ in range(300):
+        a = [rng.randrange(40) for _ in range(rng.randint(20, 60))]
+        b = list(a)
+        for _ in range(rng.randrange(30)):
+            at = rng.randrange(len(b))
+            b[at : at + rng.randrange(2)] = [rng.randrange(40)] * rng.randrange(1, 2)
+        edits = distance(a, b)
+        assert [line_dedup.within_edits(a, b, most) for most in (edits - 1, edits, edits + 9) if most >= 0] == [False, True, True][-3 if edits else -2 :]
+
+
 def test_short_lines_go_with_the_lines_around_them(spark):
     a, b, own = "The first made-up line of some length.", "Another line, which is as long as that.", "Nobody else has written this sentence."
     texts = [f"{a}\nYes.\n{b}\nNo.", f"{a}\nYes.\n{b}\n\nNo.", f"{own}\n{a}\nYes.\n{b}\nNo.", f"{a}\nNew.\n{b}", "No.\nYes.", "No.\nMaybe."]

@@ -304,11 +304,10 @@ def _shared_keys(rows: pd.DataFrame) -> pd.DataFrame:
 def _shared_blocks(rows: pd.DataFrame) -> pd.DataFrame:
     """The lines of one part to compare with each other.
 
-    Near copies share many keys.  Keys with the same least line make one block, unless many lines have the key.
+    Near copies share many keys, so keys with the same least line make one block.
     """
     found = _shared_keys(rows)
-    block = np.where(found["n"] > BLOCK_LINES, ~found["key"], found["least"])
-    return pd.DataFrame({"block": block, "sent": found["line"]}).drop_duplicates()
+    return pd.DataFrame({"block": found["least"], "sent": found["line"]}).drop_duplicates()
 
 
 def is_long(line: bytes) -> bool:

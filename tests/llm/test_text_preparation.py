@@ -200,7 +200,7 @@ def test_keys_of_lines_are_sent_in_few_bytes_and_none_is_lost():
     assert (found["n"] == found.groupby("key")["line"].transform("size")).all()
 
 
-def test_near_copies_are_compared_in_one_block_however_many_keys_they_share(monkeypatch):
+def test_near_copies_are_compared_in_one_block_however_many_keys_they_share():
     rng = random.Random(9)
     line = sentence(rng, 60).split()
     copies = [" ".join([*line[:i], "other", *line[i + 1 :]]) for i in range(0, 60, 6)]
@@ -209,8 +209,7 @@ def test_near_copies_are_compared_in_one_block_however_many_keys_they_share(monk
     assert len(blocks) < len(keys) / 2 and not blocks.duplicated().any()
     together = {frozenset(x) for x in blocks.groupby("block")["sent"].agg(list)}
     assert all(any(set(x) <= block for block in together) for x in keys.groupby("key")["line"].agg(list))
-    monkeypatch.setattr(line_dedup, "BLOCK_LINES", 1)  # common keys keep a block of their own
-    assert line_dedup._shared_blocks(dealt)["block"].nunique() == keys["key"].nunique()
+    assert set(blocks["block"]) == set(keys.groupby("key")["line"].min())
 
 
 def test_many_edits_are_counted_as_exactly_as_few():
